@@ -37,3 +37,26 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
         .withColumn(name, F.col("__offset") + F.col(_LOCAL))
         .drop(_PID, _LOCAL, "__offset")
     )
+
+
+def with_neighbour(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], carry: dict[str, str], offset: int
+) -> DataFrame:
+    """Attach, for every row, the columns `carry` (source -> new name) of the
+    row `offset` places before it (negative: after it) in (partition_by,
+    order_by) order, or NULL when that row is in another partition or does
+    not exist."""
+    order = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
+    numbered = global_row_number(df, order, "__rn")
+    other = numbered.select(
+        (F.col("__rn") + offset).alias("__rn_other"),
+        *[F.col(c).alias(f"__nb_{c}") for c in partition_by],
+        *[F.col(src).alias(f"__carry_{dst}") for src, dst in carry.items()],
+    )
+    same = F.lit(True)
+    for c in partition_by:
+        same = same & numbered[c].eqNullSafe(other[f"__nb_{c}"])
+    joined = numbered.join(other, (numbered["__rn"] == other["__rn_other"]) & same, "left")
+    return joined.select(
+        *numbered.columns, *[F.col(f"__carry_{dst}").alias(dst) for dst in carry.values()]
+    ).drop("__rn")
