@@ -103,3 +103,47 @@ def load_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_row_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_row_report(read_raw(spark, source_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+_SYNC_SQL = "TRY_CAST(json_extract_string(_meta, '$.sync_id') AS BIGINT)"
+
+
+def _load_audit_sql(name: str) -> str:
+    key = RAW_TABLES[name].key
+    return (
+        f"SELECT '{name}' AS table_name, {_SYNC_SQL} AS sync_id, _generation_id AS generation, count(*) AS rows, "
+        f"count(DISTINCT {key}) AS distinct_keys, count(*) FILTER (WHERE {key} IS NULL) AS null_keys, "
+        f"min(_extracted_at) AS first_extracted_at, max(_extracted_at) AS last_extracted_at FROM {name} GROUP BY 2, 3"
+    )
+
+
+LOAD_AUDIT_SQL = "\nUNION ALL\n".join(_load_audit_sql(n) for n in RAW_TABLES)
+
+
+def _late_sql(name: str) -> str:
+    cursor = RAW_TABLES[name].cursor
+    return f"""
+SELECT '{name}' AS table_name, r.sync_id, r.generation,
+       count(*) FILTER (WHERE r.c IS NOT NULL AND m.before IS NOT NULL AND r.c < m.before) AS late_rows, count(*) AS total_rows
+FROM (SELECT {_SYNC_SQL} AS sync_id, _generation_id AS generation, {cursor} AS c FROM {name}) r
+LEFT JOIN (
+  SELECT generation, sync_id, max(hi) OVER (PARTITION BY generation ORDER BY sync_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM (SELECT _generation_id AS generation, {_SYNC_SQL} AS sync_id, max({cursor}) AS hi FROM {name} GROUP BY 1, 2)
+  WHERE sync_id IS NOT NULL) m
+ON r.generation IS NOT DISTINCT FROM m.generation AND r.sync_id = m.sync_id
+GROUP BY r.sync_id, r.generation
+HAVING late_rows > 0"""
+
+
+LATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(_late_sql(n) for n in RAW_TABLES)
+
+CHECK_MUTUALLY_EXCLUSIVE_RANGES_SQL = f"""
+SELECT table_name, sync_id, lower_bound, upper_bound, next_lower_bound FROM (
+  SELECT table_name, sync_id, first_extracted_at AS lower_bound, last_extracted_at AS upper_bound,
+         lead(first_extracted_at) OVER (PARTITION BY table_name ORDER BY first_extracted_at, last_extracted_at) AS next_lower_bound
+  FROM ({LOAD_AUDIT_SQL}))
+WHERE lower_bound IS NULL OR upper_bound IS NULL OR lower_bound > upper_bound
+   OR (next_lower_bound IS NOT NULL AND upper_bound > next_lower_bound)
+"""

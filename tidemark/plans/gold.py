@@ -165,3 +165,67 @@ def star_from(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Silver and Gold tables, lazily, from the landed tables."""
     stg = silver.silver_tables(read_raw(spark, source_dir))
     return {**stg, **gold_tables(stg)}
+
+
+# Reference SQL (DuckDB dialect) of the Gold tables over the raw tables.
+
+NULL_KEY_SQL = "'_dbt_utils_surrogate_key_null_'"
+
+
+def _key_sql(col: str) -> str:
+    return f"md5(coalesce(CAST({col} AS VARCHAR), {NULL_KEY_SQL}))"
+
+
+DIM_CUSTOMER_BODY = f"""
+SELECT {_key_sql('customer_id')} AS customer_key, customer_id,
+       concat_ws(' ', first_name, last_name) AS full_name, email, city, country, signup_date
+FROM stg_customers
+"""
+
+DIM_PRODUCT_BODY = f"""
+SELECT {_key_sql('product_id')} AS product_key, product_id, product_name, category, brand, price
+FROM stg_products
+"""
+
+DIM_DATE_BODY = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date,
+       CAST(day(d) AS INTEGER) AS day, CAST(month(d) AS INTEGER) AS month,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year
+FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS d FROM stg_orders
+      HAVING count(*) > 0)
+"""
+
+FACT_SALES_BODY = f"""
+SELECT {_key_sql('l.order_item_id')} AS sales_key, l.order_id, l.order_item_id,
+       {_key_sql('o.customer_id')} AS customer_key, {_key_sql('l.product_id')} AS product_key,
+       CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS date_key,
+       l.quantity, l.unit_price, CAST(l.quantity * l.unit_price AS DECIMAL(21,2)) AS line_amount,
+       p.payment_method, p.payment_status
+FROM stg_order_items l
+JOIN stg_orders o ON l.order_id = o.order_id
+LEFT JOIN (SELECT order_id, max(payment_method) AS payment_method, max(payment_status) AS payment_status
+           FROM stg_payments GROUP BY order_id) p ON l.order_id = p.order_id
+"""
+
+
+def with_star_sql(body: str, extra_ctes: str = "") -> str:
+    """Prefix a query with the Silver tables, the Gold tables and any
+    `extra_ctes`."""
+    from tidemark.plans.silver import SILVER_SQL
+
+    parts = [f"{n} AS ({s})" for n, s in SILVER_SQL.items()]
+    parts += [
+        f"dim_customer AS ({DIM_CUSTOMER_BODY})",
+        f"dim_product AS ({DIM_PRODUCT_BODY})",
+        f"dim_date AS ({DIM_DATE_BODY})",
+        f"fact_sales AS ({FACT_SALES_BODY})",
+    ]
+    if extra_ctes.strip():
+        parts.append(extra_ctes.strip())
+    return "WITH " + ",\n".join(parts) + "\n" + body
+
+
+DIM_CUSTOMER_SQL = with_star_sql("SELECT * FROM dim_customer")
+DIM_PRODUCT_SQL = with_star_sql("SELECT * FROM dim_product")
+DIM_DATE_SQL = with_star_sql("SELECT * FROM dim_date")
+FACT_SALES_SQL = with_star_sql("SELECT * FROM fact_sales")

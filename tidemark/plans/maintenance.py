@@ -78,3 +78,19 @@ def rollup_order_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollup_order_totals(
         silver.clean_table(spark, source_dir, "stg_orders"), silver.clean_table(spark, source_dir, "stg_order_items")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+REPRICE_LINES_SQL = silver.with_silver_sql("""
+SELECT l.order_item_id, l.order_id, l.product_id, l.quantity,
+       CAST(coalesce(p.price, l.unit_price) AS DECIMAL(10,2)) AS unit_price
+FROM stg_order_items l LEFT JOIN stg_products p ON l.product_id = p.product_id
+""")
+
+ROLLUP_ORDER_TOTALS_SQL = silver.with_silver_sql("""
+SELECT o.order_id, o.customer_id, o.order_date, o.status,
+       CAST(coalesce(t.s, o.total_amount) AS DECIMAL(12,2)) AS total_amount, o.updated_at
+FROM stg_orders o LEFT JOIN (SELECT order_id, sum(quantity * unit_price) AS s FROM stg_order_items GROUP BY 1) t
+ON o.order_id = t.order_id
+""")

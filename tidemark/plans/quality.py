@@ -489,3 +489,274 @@ def row_count_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     tables.update({("silver", n): df for n, df in stg.items()})
     tables.update({("gold", n): df for n, df in g.items()})
     return row_counts(tables, lower=1)
+
+
+# Reference SQL (DuckDB dialect) of the tests and profiles over the raw tables.
+
+with_star_sql = gold.with_star_sql
+with_silver_sql = silver.with_silver_sql
+
+CHECK_EXPRESSION_IS_TRUE_SQL = with_silver_sql(
+    "SELECT * FROM stg_order_items WHERE NOT coalesce(quantity > 0 AND unit_price >= 0, true)"
+)
+
+CHECK_UNIQUE_COMBINATION_SQL = with_star_sql(
+    "SELECT order_id, product_key, count(*) AS n_records FROM fact_sales GROUP BY 1, 2 HAVING count(*) > 1"
+)
+
+CHECK_AT_LEAST_ONE_SQL = with_silver_sql(
+    "SELECT payment_method, count(*) AS rows FROM stg_payments GROUP BY 1 HAVING count(payment_date) = 0"
+)
+
+CHECK_NOT_CONSTANT_SQL = with_star_sql(
+    "SELECT category, max(price) AS price, count(*) AS rows FROM dim_product GROUP BY 1 HAVING count(DISTINCT price) = 1"
+)
+
+CHECK_NOT_EMPTY_STRING_SQL = "SELECT _raw_id, order_id, status FROM raw_orders WHERE trim(status) = ''"
+
+CHECK_NOT_NULL_PROPORTION_SQL = with_silver_sql("""
+SELECT country, share, rows FROM (
+  SELECT country, CAST(count(phone) AS DOUBLE) / count(*) AS share, count(*) AS rows FROM stg_customers GROUP BY 1)
+WHERE share < 0.75 OR share > 1
+""")
+
+CHECK_RELATIONSHIPS_WHERE_SQL = with_silver_sql("""
+SELECT payment_id, order_id FROM stg_payments
+WHERE payment_status = 'PAID' AND order_id IS NOT NULL
+  AND order_id NOT IN (SELECT order_id FROM stg_orders WHERE status IN ('COMPLETED', 'RETURNED') AND order_id IS NOT NULL)
+""")
+
+CHECK_NOT_ACCEPTED_VALUES_SQL = with_silver_sql("""
+SELECT payment_method AS value, count(*) AS n_records FROM stg_payments
+WHERE payment_method IN ('CRYPTO', 'GIFT_CARD') GROUP BY 1
+""")
+
+CHECK_SEQUENTIAL_VALUES_SQL = with_silver_sql("""
+SELECT order_id, order_item_id, previous_order_item_id FROM (
+  SELECT order_id, order_item_id,
+         lag(order_item_id) OVER (PARTITION BY order_id ORDER BY order_item_id) AS previous_order_item_id
+  FROM stg_order_items)
+WHERE previous_order_item_id IS NOT NULL AND order_item_id IS DISTINCT FROM previous_order_item_id + 1
+""")
+
+CHECK_ACCEPTED_RANGE_SQL = with_silver_sql(
+    "SELECT order_item_id, quantity FROM stg_order_items WHERE quantity < 1 OR quantity > 100"
+)
+
+CHECK_RECENCY_SQL = with_silver_sql("""
+SELECT max(updated_at) AS most_recent, TIMESTAMPTZ '2026-06-29 00:00:00+00' AS threshold,
+       (max(updated_at) IS NULL OR max(updated_at) < TIMESTAMPTZ '2026-06-29 00:00:00+00') AS failed
+FROM stg_orders
+""")
+
+CHECK_COLUMNS_EQUAL_SQL = with_silver_sql("""
+SELECT p.payment_id, p.order_id, p.amount, o.total_amount
+FROM stg_payments p JOIN stg_orders o ON p.order_id = o.order_id
+WHERE p.amount <> o.total_amount
+""")
+
+CHECK_EQUAL_ROWCOUNT_SQL = with_star_sql("""
+SELECT coalesce(a.order_id, b.order_id) AS order_id, coalesce(a.n, 0) AS model_rows, coalesce(b.n, 0) AS compare_rows,
+       abs(coalesce(a.n, 0) - coalesce(b.n, 0)) AS difference
+FROM (SELECT order_id, count(*) AS n FROM fact_sales GROUP BY 1) a
+FULL JOIN (SELECT order_id, count(*) AS n FROM stg_order_items GROUP BY 1) b ON a.order_id IS NOT DISTINCT FROM b.order_id
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
+""")
+
+CHECK_FEWER_ROWS_THAN_SQL = with_star_sql("""
+SELECT m AS model_rows, c AS compare_rows, CASE WHEN m < c THEN 0 WHEN m = c THEN 1 ELSE m - c END AS failures
+FROM (SELECT (SELECT count(*) FROM fact_sales) AS m, (SELECT count(*) FROM raw_order_items) AS c)
+""")
+
+_ROLLED_SQL = """
+rolled AS (
+  SELECT o.order_id, CAST(coalesce(t.total, o.total_amount) AS DECIMAL(12,2)) AS total_amount
+  FROM stg_orders o LEFT JOIN (SELECT order_id, sum(quantity * unit_price) AS total FROM stg_order_items GROUP BY 1) t
+  ON o.order_id = t.order_id)
+"""
+
+CHECK_EQUALITY_SQL = with_silver_sql(
+    """
+SELECT 'a_minus_b' AS which_diff, * FROM (SELECT order_id, total_amount FROM stg_orders EXCEPT SELECT order_id, total_amount FROM rolled)
+UNION ALL
+SELECT 'b_minus_a' AS which_diff, * FROM (SELECT order_id, total_amount FROM rolled EXCEPT SELECT order_id, total_amount FROM stg_orders)
+""",
+    extra_ctes=_ROLLED_SQL,
+)
+
+CHECK_CARDINALITY_EQUALITY_SQL = with_silver_sql(
+    """
+SELECT 'model' AS side, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT 'compare' AS side, * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+""",
+    extra_ctes="""
+a AS (SELECT order_id AS value, count(*) AS num_rows FROM stg_orders GROUP BY 1),
+b AS (SELECT order_id AS value, count(*) AS num_rows FROM stg_payments GROUP BY 1)
+""",
+)
+
+
+def _suite_sql(checks: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, f AS failures, f <> 0 AS should_warn, f <> 0 AS should_error "
+        f"FROM (SELECT count(*) AS f FROM ({q}))"
+        for name, q in checks
+    )
+
+
+def _unique_sql(t: str, c: str) -> str:
+    return f"SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+
+
+def _not_null_sql(t: str, c: str) -> str:
+    return f"SELECT * FROM {t} WHERE {c} IS NULL"
+
+
+def _rel_sql(t: str, c: str, p: str, f: str) -> str:
+    return f"SELECT * FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {f} FROM {p} WHERE {f} IS NOT NULL)"
+
+
+def _accepted_sql(t: str, c: str, values) -> str:
+    vals = ", ".join(f"'{v}'" for v in values)
+    return f"SELECT {c} FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN ({vals}) GROUP BY {c}"
+
+
+def _un(t: str, c: str) -> list[tuple[str, str]]:
+    return [(f"unique_{t}_{c}", _unique_sql(t, c)), (f"not_null_{t}_{c}", _not_null_sql(t, c))]
+
+
+SILVER_CHECKS_SQL = with_silver_sql(
+    _suite_sql(
+        _un("stg_customers", "customer_id")
+        + [("not_null_stg_customers_email", _not_null_sql("stg_customers", "email"))]
+        + _un("stg_products", "product_id")
+        + [("not_null_stg_products_price", _not_null_sql("stg_products", "price"))]
+        + _un("stg_orders", "order_id")
+        + [
+            ("not_null_stg_orders_customer_id", _not_null_sql("stg_orders", "customer_id")),
+            ("relationships_stg_orders_customer_id", _rel_sql("stg_orders", "customer_id", "stg_customers", "customer_id")),
+            ("accepted_values_stg_orders_status", _accepted_sql("stg_orders", "status", ORDER_STATUSES)),
+        ]
+        + _un("stg_order_items", "order_item_id")
+        + [
+            ("not_null_stg_order_items_order_id", _not_null_sql("stg_order_items", "order_id")),
+            ("not_null_stg_order_items_product_id", _not_null_sql("stg_order_items", "product_id")),
+            ("relationships_stg_order_items_order_id", _rel_sql("stg_order_items", "order_id", "stg_orders", "order_id")),
+            ("relationships_stg_order_items_product_id", _rel_sql("stg_order_items", "product_id", "stg_products", "product_id")),
+        ]
+        + _un("stg_payments", "payment_id")
+        + [
+            ("not_null_stg_payments_order_id", _not_null_sql("stg_payments", "order_id")),
+            ("relationships_stg_payments_order_id", _rel_sql("stg_payments", "order_id", "stg_orders", "order_id")),
+            ("accepted_values_stg_payments_payment_method", _accepted_sql("stg_payments", "payment_method", PAYMENT_METHODS)),
+            ("accepted_values_stg_payments_payment_status", _accepted_sql("stg_payments", "payment_status", PAYMENT_STATUSES)),
+        ]
+    )
+)
+
+GOLD_CHECKS_SQL = with_star_sql(
+    _suite_sql(
+        _un("dim_customer", "customer_key")
+        + _un("dim_customer", "customer_id")
+        + _un("dim_product", "product_key")
+        + _un("dim_product", "product_id")
+        + _un("dim_date", "date_key")
+        + [("not_null_dim_date_date", _not_null_sql("dim_date", "date"))]
+        + _un("fact_sales", "sales_key")
+        + [(f"not_null_fact_sales_{c}", _not_null_sql("fact_sales", c)) for c in ("customer_key", "product_key", "date_key", "quantity", "line_amount")]
+        + [
+            ("relationships_fact_sales_customer_key", _rel_sql("fact_sales", "customer_key", "dim_customer", "customer_key")),
+            ("relationships_fact_sales_product_key", _rel_sql("fact_sales", "product_key", "dim_product", "product_key")),
+            ("relationships_fact_sales_date_key", _rel_sql("fact_sales", "date_key", "dim_date", "date_key")),
+        ]
+    )
+)
+
+
+def _current_sql(name: str) -> str:
+    t = RAW_TABLES[name]
+    cursor = f"{t.cursor} DESC NULLS LAST, " if t.cursor != t.key else ""
+    return (
+        f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {t.key} ORDER BY {cursor}"
+        f"_extracted_at DESC NULLS LAST, _generation_id DESC NULLS LAST, _raw_id DESC NULLS LAST) AS __rn "
+        f"FROM {name} WHERE {t.key} IS NOT NULL) WHERE __rn = 1"
+    )
+
+
+SOURCE_CONSTRAINT_AUDIT_SQL = (
+    "WITH "
+    + ",\n".join(f"cur_{n[4:]} AS ({_current_sql(n)})" for n in RAW_TABLES)
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS constraint_name, count(*) AS violations FROM ({q})"
+        for name, q in [
+            ("customers_id_not_null", "SELECT 1 FROM raw_customers WHERE customer_id IS NULL"),
+            ("products_id_not_null", "SELECT 1 FROM raw_products WHERE product_id IS NULL"),
+            ("orders_id_not_null", "SELECT 1 FROM raw_orders WHERE order_id IS NULL"),
+            ("payments_id_not_null", "SELECT 1 FROM raw_payments WHERE payment_id IS NULL"),
+            ("customers_email_not_null", "SELECT 1 FROM cur_customers WHERE email IS NULL"),
+            ("orders_customer_not_null", "SELECT 1 FROM cur_orders WHERE customer_id IS NULL"),
+            ("order_items_order_not_null", "SELECT 1 FROM cur_order_items WHERE order_id IS NULL"),
+            ("order_items_product_not_null", "SELECT 1 FROM cur_order_items WHERE product_id IS NULL"),
+            (
+                "customers_email_unique",
+                "SELECT 1 FROM cur_customers WHERE email IN (SELECT email FROM cur_customers WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)",
+            ),
+            ("products_price_nonnegative", "SELECT 1 FROM cur_products WHERE price < 0"),
+            ("order_items_quantity_positive", "SELECT 1 FROM cur_order_items WHERE quantity <= 0"),
+            ("orders_customer_fk", _rel_sql("cur_orders", "customer_id", "cur_customers", "customer_id")),
+            ("order_items_order_fk", _rel_sql("cur_order_items", "order_id", "cur_orders", "order_id")),
+            ("order_items_product_fk", _rel_sql("cur_order_items", "product_id", "cur_products", "product_id")),
+            ("payments_order_fk", _rel_sql("cur_payments", "order_id", "cur_orders", "order_id")),
+        ]
+    )
+)
+
+
+def _dup_sql(name: str) -> str:
+    t = RAW_TABLES[name]
+    src = ", ".join(t.source_columns)
+    return f"""
+SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows,
+       (SELECT count(DISTINCT {t.key}) FROM {name}) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {t.key} FROM {name} WHERE {t.key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys,
+       (SELECT count(*) FROM (SELECT {t.key} FROM (SELECT DISTINCT {src} FROM {name} WHERE {t.key} IS NOT NULL) GROUP BY 1 HAVING count(*) > 1)) AS conflicting_keys,
+       (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS exact_copies,
+       (SELECT count(*) FROM {name} WHERE {t.key} IS NULL) AS null_keys"""
+
+
+DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(_dup_sql(n) for n in RAW_TABLES)
+
+
+def _null_sql(name: str) -> str:
+    t = RAW_TABLES[name]
+    parts = []
+    for f in t.source.fields:
+        blanks = f"count(*) FILTER (WHERE trim({f.name}) = '')" if f.dataType.typeName() == "string" else "0"
+        parts.append(
+            f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {f.name} IS NULL) AS nulls, CAST({blanks} AS BIGINT) AS blanks, "
+            f"CAST(count(*) FILTER (WHERE {f.name} IS NULL) AS DOUBLE) / count(*) AS null_share FROM {name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_REPORT_SQL = "\nUNION ALL\n".join(_null_sql(n) for n in RAW_TABLES)
+
+VALUE_DISTRIBUTION_CHECK_SQL = with_silver_sql("""
+SELECT status, orders, share, lower, upper, share >= lower AND share <= upper AS passed FROM (
+  SELECT status, count(*) AS orders, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share,
+         CASE status WHEN 'COMPLETED' THEN 0.5 WHEN 'PENDING' THEN 0.0 WHEN 'CANCELLED' THEN 0.0 WHEN 'RETURNED' THEN 0.0 ELSE 0.0 END::DOUBLE AS lower,
+         CASE status WHEN 'COMPLETED' THEN 0.95 WHEN 'PENDING' THEN 0.4 WHEN 'CANCELLED' THEN 0.2 WHEN 'RETURNED' THEN 0.15 ELSE 0.0 END::DOUBLE AS upper
+  FROM stg_orders GROUP BY status)
+""")
+
+ROW_COUNT_VALIDATION_SQL = with_star_sql(
+    "\nUNION ALL\n".join(
+        f"SELECT '{layer}' AS layer, '{t}' AS table_name, count(*) AS rows, count(*) >= 1 AS passed FROM {t}"
+        for layer, t in [("raw", n) for n in RAW_TABLES]
+        + [("silver", n) for n in ("stg_customers", "stg_products", "stg_orders", "stg_order_items", "stg_payments")]
+        + [("gold", n) for n in ("dim_customer", "dim_product", "dim_date", "fact_sales")]
+    )
+)

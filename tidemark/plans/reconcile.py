@@ -85,3 +85,26 @@ def reconcile_order_totals_job(spark: SparkSession, source_dir: str) -> DataFram
     return reconcile_order_totals(
         silver.clean_table(spark, source_dir, "stg_orders"), silver.clean_table(spark, source_dir, "stg_order_items")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+RECONCILE_ORDER_TOTALS_SQL = silver.with_silver_sql("""
+SELECT order_id, total_amount, lines_total, CAST(total_amount - lines_total AS DECIMAL(32,2)) AS difference FROM (
+  SELECT o.order_id, o.total_amount, CAST(coalesce(t.s, 0) AS DECIMAL(31,2)) AS lines_total
+  FROM stg_orders o LEFT JOIN (SELECT order_id, sum(quantity * unit_price) AS s FROM stg_order_items GROUP BY 1) t
+  ON o.order_id = t.order_id)
+WHERE total_amount IS DISTINCT FROM lines_total
+""")
+
+RECONCILE_SOURCE_TARGET_SQL = gold.with_star_sql("""
+SELECT measure, CAST(s AS DECIMAL(38,2)) AS source_value, CAST(t AS DECIMAL(38,2)) AS target_value,
+       CAST(t - s AS DECIMAL(38,2)) AS difference, coalesce(t - s = 0, false) AS matched FROM (
+  SELECT 'customers_rows' AS measure, (SELECT count(*) FROM stg_customers) AS s, (SELECT count(*) FROM dim_customer) AS t
+  UNION ALL SELECT 'products_rows', (SELECT count(*) FROM stg_products), (SELECT count(*) FROM dim_product)
+  UNION ALL SELECT 'orders_rows', (SELECT count(*) FROM stg_orders), (SELECT count(DISTINCT order_id) FROM fact_sales)
+  UNION ALL SELECT 'lines_rows', (SELECT count(*) FROM stg_order_items), (SELECT count(*) FROM fact_sales)
+  UNION ALL SELECT 'lines_quantity', (SELECT coalesce(sum(quantity), 0) FROM stg_order_items), (SELECT coalesce(sum(quantity), 0) FROM fact_sales)
+  UNION ALL SELECT 'lines_amount', (SELECT coalesce(sum(quantity * unit_price), 0) FROM stg_order_items),
+                                   (SELECT coalesce(sum(line_amount), 0) FROM fact_sales))
+""")

@@ -404,3 +404,97 @@ def approx_distinct_buyers_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def approx_order_value_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_order_value_quantiles(silver.clean_orders(read_table(spark, source_dir, "raw_orders")))
+
+
+# Reference SQL (DuckDB dialect) of the reports over the raw tables.
+
+TOTAL_SALES_SQL = gold.with_star_sql("""
+SELECT CAST(sum(line_amount) AS DECIMAL(31,2)) AS total_sales,
+       CAST(sum(CASE WHEN payment_status = 'PAID' THEN line_amount END) AS DECIMAL(31,2)) AS paid_sales
+FROM fact_sales
+""")
+
+TOTAL_ORDERS_SQL = gold.with_star_sql("SELECT count(DISTINCT order_id) AS total_orders FROM fact_sales")
+
+TOTAL_CUSTOMERS_SQL = gold.with_star_sql("""
+SELECT (SELECT count(DISTINCT customer_key) FROM fact_sales) AS buyers,
+       (SELECT count(*) FROM dim_customer) AS customers
+""")
+
+SALES_TREND_SQL = gold.with_star_sql("""
+SELECT m.year, m.month, CAST(coalesce(s.sales, 0) AS DECIMAL(31,2)) AS sales, coalesce(s.orders, 0) AS orders
+FROM (SELECT DISTINCT year, month FROM dim_date) m
+LEFT JOIN (SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST(date_key // 100 % 100 AS INTEGER) AS month,
+                  sum(line_amount) AS sales, count(DISTINCT order_id) AS orders
+           FROM fact_sales GROUP BY 1, 2) s
+  ON m.year = s.year AND m.month = s.month
+""")
+
+PRODUCT_PERFORMANCE_SQL = gold.with_star_sql("""
+SELECT category, revenue, units, lines, orders,
+       CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM (SELECT p.category, CAST(sum(f.line_amount) AS DECIMAL(31,2)) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS units,
+             count(*) AS lines, count(DISTINCT f.order_id) AS orders
+      FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+      GROUP BY p.category)
+""")
+
+TOP_PRODUCTS_SQL = gold.with_star_sql("""
+SELECT * FROM (
+  SELECT product_id, product_name, category, revenue, units, orders,
+         CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+  FROM (SELECT p.product_id, p.product_name, p.category, CAST(sum(f.line_amount) AS DECIMAL(31,2)) AS revenue,
+               CAST(sum(f.quantity) AS BIGINT) AS units, count(DISTINCT f.order_id) AS orders
+        FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+        GROUP BY p.product_id, p.product_name, p.category))
+WHERE revenue_rank <= 10
+""")
+
+CUSTOMER_SALES_SUMMARY_SQL = gold.with_star_sql("""
+SELECT f.customer_key, c.customer_id, f.orders, f.lines, f.units, f.revenue,
+       CAST(strptime(CAST(f.first_key AS VARCHAR), '%Y%m%d') AS DATE) AS first_order_date,
+       CAST(strptime(CAST(f.last_key AS VARCHAR), '%Y%m%d') AS DATE) AS last_order_date
+FROM (SELECT customer_key, count(DISTINCT order_id) AS orders, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+             CAST(sum(line_amount) AS DECIMAL(31,2)) AS revenue, min(date_key) AS first_key, max(date_key) AS last_key
+      FROM fact_sales GROUP BY customer_key) f
+LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
+""")
+
+SALES_BY_COUNTRY_MONTH_SQL = gold.with_star_sql("""
+SELECT c.country, CAST(f.date_key // 10000 AS INTEGER) AS year, CAST(f.date_key // 100 % 100 AS INTEGER) AS month,
+       CAST(sum(f.line_amount) AS DECIMAL(31,2)) AS revenue, count(DISTINCT f.order_id) AS orders,
+       count(DISTINCT f.customer_key) AS buyers
+FROM fact_sales f LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
+GROUP BY 1, 2, 3
+""")
+
+PAYMENT_STATUS_PIVOT_SQL = gold.with_star_sql("""
+SELECT printf('%04d-%02d', date_key // 10000, date_key // 100 % 100) AS year_month,
+       count(*) FILTER (WHERE payment_status = 'PAID') AS paid_lines,
+       count(*) FILTER (WHERE payment_status = 'PENDING') AS pending_lines,
+       count(*) FILTER (WHERE payment_status = 'REFUNDED') AS refunded_lines,
+       count(*) FILTER (WHERE payment_status IS NULL) AS unpaid_lines
+FROM fact_sales GROUP BY 1
+""")
+
+ORDER_PAYMENT_BALANCE_SQL = silver.with_silver_sql("""
+SELECT o.order_id, o.total_amount,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(22,2)) AS paid_amount,
+       CAST(coalesce(p.pending, 0) AS DECIMAL(22,2)) AS pending_amount,
+       CAST(coalesce(p.refunded, 0) AS DECIMAL(22,2)) AS refunded_amount,
+       CAST(o.total_amount - coalesce(p.paid, 0) AS DECIMAL(23,2)) AS outstanding
+FROM stg_orders o LEFT JOIN (
+  SELECT order_id,
+         sum(CASE WHEN payment_status = 'PAID' THEN coalesce(amount, 0) END) AS paid,
+         sum(CASE WHEN payment_status = 'PENDING' THEN coalesce(amount, 0) END) AS pending,
+         sum(CASE WHEN payment_status = 'REFUNDED' THEN coalesce(amount, 0) END) AS refunded
+  FROM stg_payments GROUP BY order_id) p ON o.order_id = p.order_id
+""")
+
+REFUND_RATE_BY_CATEGORY_SQL = gold.with_star_sql("""
+SELECT category, revenue, refunded_revenue,
+       CASE WHEN revenue = 0 THEN NULL ELSE CAST(refunded_revenue AS DOUBLE) / CAST(revenue AS DOUBLE) END AS refund_rate
+FROM (SELECT p.category, CAST(sum(f.line_amount) AS DECIMAL(31,2)) AS revenue,
+             CAST(coalesce(sum(CASE WHEN f.payment_status = 'REFUNDED' THEN f.line_amount END), 0) AS DECIMAL(31,2)) AS refunded_revenue
+      FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key GROUP BY p.category)
+""")

@@ -135,3 +135,72 @@ def silver_order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the Silver payments table and return it."""
     return _publish(spark, source_dir, "stg_payments")
+
+
+# Reference SQL (DuckDB dialect) of each Silver table over the raw tables,
+# registered as views under their names; the tests compare the cleaners
+# with it. Ties in the cursor are broken the same way as `LANDING_ORDER`.
+
+
+def _latest_sql(table: str, key: str, cursor: str | None) -> str:
+    order = ([f"{cursor} DESC NULLS LAST"] if cursor else []) + [
+        f"{c} DESC NULLS LAST" for c in (["_generation_id"] if cursor is None else []) + list(LANDING_ORDER)
+    ]
+    return (
+        f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) AS __rn "
+        f"FROM {table} WHERE {key} IS NOT NULL) WHERE __rn = 1"
+    )
+
+
+def _title_sql(col: str) -> str:
+    return f"array_to_string(list_transform(string_split(lower(trim({col})), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+
+
+STG_CUSTOMERS_SQL = f"""
+SELECT customer_id, trim(first_name) AS first_name, trim(last_name) AS last_name,
+       lower(trim(email)) AS email, trim(phone) AS phone, {_title_sql('city')} AS city,
+       upper(trim(country)) AS country, signup_date, updated_at
+FROM ({_latest_sql('raw_customers', 'customer_id', 'updated_at')})
+"""
+
+STG_PRODUCTS_SQL = f"""
+SELECT product_id, trim(product_name) AS product_name, {_title_sql('category')} AS category,
+       trim(brand) AS brand, CAST(price AS DECIMAL(10,2)) AS price, in_stock, updated_at
+FROM ({_latest_sql('raw_products', 'product_id', 'updated_at')})
+"""
+
+STG_ORDERS_SQL = f"""
+SELECT order_id, customer_id, order_date, upper(trim(status)) AS status,
+       CAST(total_amount AS DECIMAL(12,2)) AS total_amount, updated_at
+FROM ({_latest_sql('raw_orders', 'order_id', 'updated_at')})
+"""
+
+STG_ORDER_ITEMS_SQL = f"""
+SELECT order_item_id, order_id, product_id, CAST(quantity AS INTEGER) AS quantity,
+       CAST(unit_price AS DECIMAL(10,2)) AS unit_price
+FROM ({_latest_sql('raw_order_items', 'order_item_id', None)})
+"""
+
+STG_PAYMENTS_SQL = f"""
+SELECT payment_id, order_id, upper(trim(payment_method)) AS payment_method,
+       CAST(amount AS DECIMAL(12,2)) AS amount, upper(trim(payment_status)) AS payment_status,
+       payment_date, updated_at
+FROM ({_latest_sql('raw_payments', 'payment_id', 'updated_at')})
+"""
+
+SILVER_SQL = {
+    "stg_customers": STG_CUSTOMERS_SQL,
+    "stg_products": STG_PRODUCTS_SQL,
+    "stg_orders": STG_ORDERS_SQL,
+    "stg_order_items": STG_ORDER_ITEMS_SQL,
+    "stg_payments": STG_PAYMENTS_SQL,
+}
+
+
+def with_silver_sql(body: str, extra_ctes: str = "") -> str:
+    """Prefix a query with every Silver table (and any `extra_ctes`) as
+    named subqueries."""
+    parts = [f"{name} AS ({sql})" for name, sql in SILVER_SQL.items()]
+    if extra_ctes.strip():
+        parts.append(extra_ctes.strip())
+    return "WITH " + ",\n".join(parts) + "\n" + body

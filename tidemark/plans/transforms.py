@@ -101,3 +101,66 @@ def distance_to_point(
     """Add the great-circle distance in kilometres from each row's point to
     one fixed point."""
     return df.withColumn(name, haversine_km(F.col(lat_col), F.col(lon_col), F.lit(lat), F.lit(lon)))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+_HOST_STRIPPED = "replace(replace(replace(request_url, 'android-app://', ''), 'http://', ''), 'https://', '')"
+_PATH_STRIPPED = "replace(replace(request_url, 'http://', ''), 'https://', '')"
+
+URL_HOST_COUNTS_SQL = f"""
+SELECT split_part(split_part({_HOST_STRIPPED}, '/', 1), '?', 1) AS host, count(*) AS requests
+FROM product_feed GROUP BY 1
+"""
+
+URL_PATH_COUNTS_SQL = f"""
+SELECT CASE WHEN instr(s, '/') > 0 THEN split_part(substr(s, instr(s, '/') + 1), '?', 1)
+            WHEN instr(s, '?') > 0 THEN '' ELSE s END AS path, count(*) AS requests
+FROM (SELECT {_PATH_STRIPPED} AS s FROM product_feed) GROUP BY 1
+"""
+
+URL_PARAMETER_COUNTS_SQL = """
+SELECT nullif(split_part(split_part(request_url, 'category=', 2), '&', 1), '') AS value, count(*) AS requests
+FROM product_feed GROUP BY 1
+"""
+
+SELECT_STAR_SQL = """
+SELECT order_id AS src_order_id, customer_id AS src_customer_id, order_date AS src_order_date,
+       status AS src_status, total_amount AS src_total_amount, updated_at AS src_updated_at
+FROM raw_orders
+"""
+
+BLANK_TO_NULL_SQL = """
+SELECT customer_id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
+       nullif(email, '') AS email, nullif(phone, '') AS phone, nullif(city, '') AS city,
+       nullif(country, '') AS country, signup_date, updated_at, nullif(_raw_id, '') AS _raw_id,
+       _extracted_at, nullif(_meta, '') AS _meta, _generation_id
+FROM raw_customers
+"""
+
+UNPIVOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT product_id, _raw_id, '{c}' AS field_name, CAST({c} AS VARCHAR) AS value FROM raw_products"
+    for c in ("product_name", "category", "brand", "price", "in_stock")
+)
+
+HISTOGRAM_SQL = silver.with_silver_sql("""
+SELECT CASE WHEN total_amount IS NULL THEN NULL WHEN total_amount < 0 THEN 0 WHEN total_amount >= 1000 THEN 11
+            ELSE CAST(floor(total_amount / 100) AS INTEGER) + 1 END AS bucket, count(*) AS orders
+FROM stg_orders GROUP BY 1
+""")
+
+COLUMN_VALUES_SQL = """
+SELECT value, n, CAST(row_number() OVER (ORDER BY n DESC, value ASC NULLS LAST) AS INTEGER) AS position
+FROM (SELECT status AS value, count(*) AS n FROM raw_orders GROUP BY 1)
+"""
+
+DATE_SPINE_SQL = silver.with_silver_sql("""
+SELECT CAST(d AS DATE) AS date_month FROM (
+  SELECT unnest(generate_series(date_trunc('month', min(order_date)), date_trunc('month', max(order_date)), INTERVAL 1 MONTH)) AS d
+  FROM stg_orders)
+""")
+
+SCAN_BY_PATTERN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS _source_relation, _raw_id, _extracted_at, _generation_id, updated_at FROM {n}"
+    for n in ("raw_customers", "raw_orders", "raw_payments", "raw_products")
+)

@@ -2,7 +2,7 @@
 current as order lines and orders land.
 
 One micro-batch stream reads the landed line and order files together. Each
-batch appends its cleaned rows to the line and order change logs (loads
+batch appends its newest raw row per key to the line and order change logs (loads
 numbered by batch id, so a replay rewrites the same loads), then recomputes
 only the dates the batch can have changed: the new dates of the orders it
 touches, the dates those orders had before, and the dates of orders whose
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
-from tidemark.plans import silver
+from tidemark.plans import gold, silver
 from tidemark.plans.gold import date_key
 from tidemark.schemas import RAW_ORDER_ITEMS, RAW_ORDERS
 from tidemark.sources.lake import Lake, checkpoint_root, new_version
@@ -32,11 +32,11 @@ DAILY_SCHEMA = "date_key int, sales decimal(31,2), orders bigint"
 
 
 def _current_orders(log: DataFrame) -> DataFrame:
-    return latest_per_key(log, "order_id", "updated_at", BATCH_COL).select("order_id", "order_date")
+    return silver.clean_orders(log).select("order_id", "order_date")
 
 
 def _current_lines(log: DataFrame) -> DataFrame:
-    return latest_per_key(log, "order_item_id", None, BATCH_COL).select("order_item_id", "order_id", "quantity", "unit_price")
+    return silver.clean_order_items(log).select("order_item_id", "order_id", "quantity", "unit_price")
 
 
 def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -71,8 +71,13 @@ def daily_sales_stream(
             F.from_json("row", RAW_ORDER_ITEMS.schema).alias("r")
         ).select("r.*")
         before = lake.read_log(LAYER, orders_log)
-        new_orders = silver.clean_orders(raw_orders).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        new_lines = silver.clean_order_items(raw_lines).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        batch_col = F.lit(batch_id).cast("long")
+        new_orders = latest_per_key(raw_orders, "order_id", "updated_at", *silver.LANDING_ORDER).withColumn(
+            BATCH_COL, batch_col
+        )
+        new_lines = latest_per_key(
+            raw_lines, "order_item_id", None, "_generation_id", *silver.LANDING_ORDER
+        ).withColumn(BATCH_COL, batch_col)
         lake.append(new_orders, LAYER, orders_log, batch_id)
         lake.append(new_lines, LAYER, lines_log, batch_id)
         after_orders = _current_orders(lake.read_log(LAYER, orders_log))
@@ -109,3 +114,11 @@ def daily_sales_from_landing(spark: SparkSession, orders_landing: str, lines_lan
     version = new_version()
     ck = f"{checkpoint_root(spark)}/streams/daily_sales-{version}"
     return daily_sales_stream(spark, orders_landing, lines_landing, Lake.of(spark), f"daily_{version}", ck)
+
+
+# Reference SQL (DuckDB dialect): the daily table over the whole landed input.
+
+DAILY_SALES_SQL = gold.with_star_sql("""
+SELECT date_key, CAST(sum(line_amount) AS DECIMAL(31,2)) AS sales, count(DISTINCT order_id) AS orders
+FROM fact_sales GROUP BY date_key
+""")

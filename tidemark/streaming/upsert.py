@@ -1,13 +1,15 @@
 """Streaming Silver tables fed by landed raw files.
 
 `upsert_stream` keeps a Silver table current as raw rows land. Each
-micro-batch is cleaned and reduced to its newest row per key, then appended
-to the table's change log as the load numbered by the batch id; a batch that
-is replayed after a restart rewrites the same load, so the checkpoint plus
-the load number give exactly-once results. The current table is the newest
-row per key over the log (greatest cursor, then the later batch), so a row
-arriving after a newer version of its key never replaces it, and late rows
-are never dropped (no watermark).
+micro-batch is reduced to its newest raw row per key (load columns kept)
+and appended to the table's change log as the load numbered by the batch
+id; a batch that is replayed after a restart rewrites the same load, so the
+checkpoint plus the load number give exactly-once results. The current
+table is the batch cleaner applied to the log: the newest row per key over
+all batches (greatest cursor, then the latest landing), so a row arriving
+after a newer version of its key never replaces it, late rows are never
+dropped (no watermark), and the result equals the batch Silver job over the
+same rows.
 
 `dedup_stream` lands each order line once: Spark's stateful
 `dropDuplicates` on the line id emits a line the first time it is seen, into
@@ -30,7 +32,7 @@ STREAM_LAYER = "silver_stream"
 BATCH_COL = "_batch_id"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: RawTable, files_per_trigger: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing_dir: str, table: RawTable, files_per_trigger: int = 4) -> DataFrame:
     """Landed raw files of one table as a stream, oldest files first."""
     return (
         spark.readStream.schema(table.schema)
@@ -39,12 +41,6 @@ def read_landing(spark: SparkSession, landing_dir: str, table: RawTable, files_p
     )
 
 
-def current_from_log(log: DataFrame, key: str, cursor: str | None) -> DataFrame:
-    """Newest row per key over a change log: greatest cursor, then the later
-    batch."""
-    return latest_per_key(log, key, cursor, BATCH_COL).drop(BATCH_COL, "load")
-
-
 def upsert_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -60,8 +56,8 @@ def upsert_stream(
     log_name = f"{table}_log"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean(batch).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        lake.append(cleaned, STREAM_LAYER, log_name, batch_id)
+        newest = latest_per_key(batch, key, cursor, *silver.LANDING_ORDER)
+        lake.append(newest.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), STREAM_LAYER, log_name, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -73,7 +69,7 @@ def upsert_stream(
     log = lake.read_log(STREAM_LAYER, log_name)
     if log is None:
         return clean(spark.createDataFrame([], stream.schema))
-    return current_from_log(log, key, cursor)
+    return clean(log)
 
 
 def dedup_stream(stream: DataFrame, lake: Lake, table: str, checkpoint: str) -> DataFrame:
