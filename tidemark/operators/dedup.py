@@ -36,6 +36,15 @@ def newest_first(df: DataFrame, cursor: str | None, *tie_breaks: str) -> list[Co
     return [F.col(c).desc_nulls_last() for c in cols]
 
 
+def drop_null_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Rows whose natural key columns are all present."""
+    cols = [keys] if isinstance(keys, str) else list(keys)
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def latest_per_key(df: DataFrame, key: str, cursor: str | None, *tie_breaks: str) -> DataFrame:
     """Drop NULL keys, then keep the newest row of each key."""
-    return deduplicate(df.where(F.col(key).isNotNull()), key, newest_first(df, cursor, *tie_breaks))
+    return deduplicate(drop_null_keys(df, key), key, newest_first(df, cursor, *tie_breaks))

@@ -368,6 +368,14 @@ def sales_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_trend(gold.fact_sales_from(spark, source_dir), gold.dim_date_from(spark, source_dir), "month")
 
 
+def sales_trend_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_trend(gold.fact_sales_from(spark, source_dir), gold.dim_date_from(spark, source_dir), "day")
+
+
+def sales_trend_quarterly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_trend(gold.fact_sales_from(spark, source_dir), gold.dim_date_from(spark, source_dir), "quarter")
+
+
 def product_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_performance(gold.fact_sales_from(spark, source_dir), gold.dim_product_from(spark, source_dir))
 
@@ -430,6 +438,22 @@ LEFT JOIN (SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST(date_key // 1
   ON m.year = s.year AND m.month = s.month
 """)
 
+SALES_TREND_DAILY_SQL = gold.with_star_sql("""
+SELECT d.year, d.month, d.day, CAST(coalesce(s.sales, 0) AS DECIMAL(31,2)) AS sales, coalesce(s.orders, 0) AS orders
+FROM dim_date d
+LEFT JOIN (SELECT date_key, sum(line_amount) AS sales, count(DISTINCT order_id) AS orders FROM fact_sales GROUP BY 1) s
+  ON d.date_key = s.date_key
+""")
+
+SALES_TREND_QUARTERLY_SQL = gold.with_star_sql("""
+SELECT q.year, q.quarter, CAST(coalesce(s.sales, 0) AS DECIMAL(31,2)) AS sales, coalesce(s.orders, 0) AS orders
+FROM (SELECT DISTINCT year, quarter FROM dim_date) q
+LEFT JOIN (SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST((date_key // 100 % 100 + 2) // 3 AS INTEGER) AS quarter,
+                  sum(line_amount) AS sales, count(DISTINCT order_id) AS orders
+           FROM fact_sales GROUP BY 1, 2) s
+  ON q.year = s.year AND q.quarter = s.quarter
+""")
+
 PRODUCT_PERFORMANCE_SQL = gold.with_star_sql("""
 SELECT category, revenue, units, lines, orders,
        CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
