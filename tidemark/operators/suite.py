@@ -42,37 +42,67 @@ def threshold(condition: str) -> Callable[[Column], Column]:
 
 @dataclass
 class Check:
-    """One data test: its offending rows and how to count its failures."""
+    """One data test: its offending rows and how to count its failures
+    (`failures` is an aggregate over the offending rows; None counts them)."""
 
     name: str
     rows: DataFrame
-    failures: Column = field(default_factory=lambda: F.count(F.lit(1)))
+    failures: Column | None = None
     severity: str = "error"
     warn_if: str = "!=0"
     error_if: str = "!=0"
 
     def failure_count(self) -> DataFrame:
-        return self.rows.agg(F.coalesce(self.failures, F.lit(0)).cast("long").alias("failures")).select(
+        expr = F.count(F.lit(1)) if self.failures is None else self.failures
+        return self.rows.agg(F.coalesce(expr, F.lit(0)).cast("long").alias("failures")).select(
             F.lit(self.name).alias("check_name"), "failures"
         )
 
 
-def summarize(checks: Sequence[Check]) -> DataFrame:
-    """One row per check: check_name, failures, should_warn, should_error.
+def _flags(checks: Sequence[Check], counted: DataFrame) -> DataFrame:
+    """Add should_warn / should_error to (check_name, failures) rows."""
+    failures = F.col("failures")
+    warn, err = F.lit(False), F.lit(False)
+    for chk in checks:
+        is_it = F.col("check_name") == chk.name
+        warn = F.when(is_it, threshold(chk.warn_if)(failures)).otherwise(warn)
+        chk_err = threshold(chk.error_if)(failures) if chk.severity == "error" else F.lit(False)
+        err = F.when(is_it, chk_err).otherwise(err)
+    return counted.select("check_name", "failures", warn.alias("should_warn"), err.alias("should_error"))
+
 
-    With severity 'warn' a check never errors."""
+def summarize(checks: Sequence[Check]) -> DataFrame:
+    """One row per check: check_name, failures, should_warn, should_error,
+    all failure counts computed in one job. With severity 'warn' a check
+    never errors."""
     if not checks:
         raise ValueError("a suite needs at least one check")
-    parts = []
-    for chk in checks:
-        counted = chk.failure_count()
-        warn = threshold(chk.warn_if)(F.col("failures"))
-        err = threshold(chk.error_if)(F.col("failures")) if chk.severity == "error" else F.lit(False)
-        parts.append(counted.select("check_name", "failures", warn.alias("should_warn"), err.alias("should_error")))
+    parts = [chk.failure_count() for chk in checks]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return _flags(checks, out)
+
+
+def summarize_written(spark, checks: Sequence[Check], written_rows: DataFrame) -> DataFrame:
+    """The summary of a suite whose offending rows were already written by
+    `failing_rows`: row-counted checks are counted from the written rows (no
+    check is evaluated twice); checks with their own failure aggregate are
+    evaluated on their rows."""
+    if not checks:
+        raise ValueError("a suite needs at least one check")
+    counted_names = [c.name for c in checks if c.failures is None]
+    names = spark.createDataFrame([(n,) for n in counted_names], "check_name string")
+    counts = written_rows.where(F.col("check_name").isin(counted_names)).groupBy("check_name").agg(
+        F.count("*").alias("n")
+    )
+    out = names.join(counts, "check_name", "left").select(
+        "check_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures")
+    )
+    for chk in checks:
+        if chk.failures is not None:
+            out = out.unionByName(chk.failure_count())
+    return _flags(checks, out)
 
 
 def failing_rows(checks: Sequence[Check]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import checks as C
 from tidemark.operators.dedup import latest_per_key
-from tidemark.operators.suite import Check, failing_rows, summarize
+from tidemark.operators.suite import Check, failing_rows, summarize_written
 from tidemark.plans import gold, silver
 from tidemark.plans.bronze_audit import load_audit
 from tidemark.schemas import RAW_TABLES
@@ -120,21 +120,33 @@ def gold_suite(g: dict[str, DataFrame]) -> list[Check]:
 
 
 def run_suite(spark: SparkSession, suite_name: str, checks: list[Check], lake: Lake | None = None) -> DataFrame:
-    """Write every offending row of the suite to the audit layer, then return
-    the summary (one row per check)."""
+    """Write every offending row of the suite to the audit layer (one job for
+    all checks), then return the summary (one row per check) counted from
+    what was written."""
     lake = lake or Lake.of(spark)
-    lake.publish(failing_rows(checks), AUDIT_LAYER, f"{suite_name}_failures")
-    return summarize(checks)
+    written = lake.publish(failing_rows(checks), AUDIT_LAYER, f"{suite_name}_failures")
+    return summarize_written(spark, checks, written)
+
+
+def publish_all(lake: Lake, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table and return the written tables. Checks then scan
+    these files instead of re-deriving a table once per check."""
+    return {name: lake.publish(df, layer, name) for name, df in tables.items()}
 
 
 def silver_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    stg = silver.silver_tables(read_raw(spark, source_dir))
-    return run_suite(spark, "silver_checks", silver_suite(stg))
+    """Build and write the Silver tables, then run the Silver suite on them."""
+    lake = Lake.of(spark)
+    stg = publish_all(lake, silver.SILVER_LAYER, silver.silver_tables(read_raw(spark, source_dir)))
+    return run_suite(spark, "silver_checks", silver_suite(stg), lake)
 
 
 def gold_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = gold.star_from(spark, source_dir)
-    return run_suite(spark, "gold_checks", gold_suite(star))
+    """Build and write the Silver and Gold tables, then run the Gold suite."""
+    lake = Lake.of(spark)
+    stg = publish_all(lake, silver.SILVER_LAYER, silver.silver_tables(read_raw(spark, source_dir)))
+    star = publish_all(lake, gold.GOLD_LAYER, gold.gold_tables(stg))
+    return run_suite(spark, "gold_checks", gold_suite(star), lake)
 
 
 # Single tests on the project's tables
