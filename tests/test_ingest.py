@@ -27,6 +27,8 @@ CSV_LINES = [
     ("f1.csv", 10, '6,"unterminated,Qu,f@example.com,1,X,US,2025-02-03'),
     ("f2.csv", 1, HEADER),
     ("f2.csv", 2, "7,  Gus ,Ray,g@example.com,,Rome,IT,"),
+    ("f2.csv", 3, '8,Ann "A" Lee,x,e@example.com,,Rome,IT,'),
+    ("f2.csv", 4, '9,"",Q,,,,,'),
 ]
 
 
@@ -44,18 +46,21 @@ def test_customer_csv_parsing(spark):
         ("f1.csv", 9): "bad_signup_date",
         ("f1.csv", 10): "malformed_quotes",
         ("f2.csv", 2): None,
+        ("f2.csv", 3): None,
+        ("f2.csv", 4): None,
     }
     good = {r.customer_id: r for r in typed_customers(parsed).collect()}
     assert good[1].city == "Port, Town" and good[1].signup_date == dt.date(2024, 1, 31)
     assert good[2].first_name == 'Bo "B"' and good[2].email is None and good[2].signup_date is None
     assert good[7].first_name == "  Gus " and good[7].phone is None
+    assert good[8].first_name == 'Ann "A" Lee' and good[9].first_name is None and good[9].country is None
 
 
 def test_customer_csv_job_writes_quarantine(spark):
     lake = Lake.of(spark, tempfile.mkdtemp(prefix="lake-"))
     lines = spark.createDataFrame(CSV_LINES, CUSTOMER_CSV)
     typed = ingest_customer_csv(lake, lines)
-    assert typed.count() == 3
+    assert typed.count() == 5
     assert lake.current("ingest", "customer_csv_quarantine").count() == 6
 
 
