@@ -63,6 +63,9 @@ PLANNED = [
     "customer_sales_summary_job",
     "sales_by_country_month_job",
     "approx_distinct_buyers_job",
+    "top_products_job",
+    "payment_status_pivot_job",
+    "sales_trend_job",
 ]
 
 

@@ -149,9 +149,9 @@ def top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFr
     """Products whose revenue rank is at most `n` (ties at the edge kept).
 
     Per-product totals are computed before the join. The n-th greatest
-    revenue comes from Spark's bounded top-k (`orderBy().limit(n)`), every
-    product at or above it is kept, and ranks come from those at most n
-    distinct revenues.
+    revenue comes from Spark's bounded top-k (`orderBy().limit(n)`) as a
+    scalar subquery, every product at or above it is kept, and ranks come
+    from those at most n distinct revenues.
     """
     per_product = _per_key_orders(
         fact.select("product_key", "order_id", "line_amount", "quantity"),
@@ -166,8 +166,8 @@ def top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFr
         F.col("units").cast("long").alias("units"),
         F.col("orders").cast("long").alias("orders"),
     )
-    cut = per_product.orderBy(F.col("revenue").desc_nulls_last()).limit(n).agg(F.min("revenue").alias("__cut"))
-    kept = per_product.join(F.broadcast(cut), F.col("revenue") >= F.col("__cut"), "inner").drop("__cut")
+    cut = per_product.orderBy(F.col("revenue").desc_nulls_last()).limit(n).agg(F.min("revenue"))
+    kept = per_product.where(F.col("revenue") >= cut.scalar())
     ranked = _rank_desc(kept, "revenue", "revenue_rank")
     return ranked.select("product_id", "product_name", "category", "revenue", "units", "orders", "revenue_rank")
 

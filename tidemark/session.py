@@ -1,8 +1,10 @@
 """Session settings the jobs are written for.
 
 The jobs assume UTC session time (the landed timestamps are UTC instants),
-ANSI casts (bad values fail instead of turning NULL) and adaptive execution
-(runtime broadcast choice, partition coalescing and skew-join splitting).
+ANSI casts (bad values fail instead of turning NULL), adaptive execution
+(runtime broadcast choice, partition coalescing to ~128 MB and skew-join
+splitting) and the RocksDB state store, which keeps the keys seen by the
+streaming line dedup on disk instead of in executor memory.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
