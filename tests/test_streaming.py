@@ -75,3 +75,19 @@ def test_daily_sales_stream_equals_batch(spark):
     want = daily_sales(silver.clean_orders(orders), silver.clean_order_items(items))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert len(want.collect()) == 3
+
+
+def test_daily_sales_stream_moves_lines_with_a_new_order_date_and_survives_restart(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    lake = Lake.of(spark, f"{root}/lake")
+    orders, items = raw_orders(spark, ORDER_ROWS), raw_items(spark, ITEM_ROWS)
+    land(items, f"{root}/items", [1, 2, 3])
+    land(orders, f"{root}/orders", [1])
+    ck = f"{root}/ck"
+    first = daily_sales_stream(spark, f"{root}/orders", f"{root}/items", lake, "d", ck)
+    assert {r.date_key for r in first.collect()} == {20250101, 20250102}
+    land(orders, f"{root}/orders", [2, 3])
+    final = daily_sales_stream(spark, f"{root}/orders", f"{root}/items", lake, "d", ck)
+    want = daily_sales(silver.clean_orders(orders), silver.clean_order_items(items))
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, want.collect()))
+    assert 20250103 in {r.date_key for r in final.collect()}

@@ -116,14 +116,18 @@ class Lake:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def read_load(self, layer: str, table: str, load: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(layer, table)}/{LOAD_PREFIX}{load:010d}")
+
     def loads(self, layer: str, table: str) -> list[int]:
         names = committed_children(self.spark, self.path(layer, table), LOAD_PREFIX)
         return [int(n[len(LOAD_PREFIX):]) for n in names]
 
-    def read_log(self, layer: str, table: str, schema=None) -> DataFrame | None:
-        """Every committed load of a log, with its `load` number as a column."""
+    def read_log(self, layer: str, table: str, schema=None, below: int | None = None) -> DataFrame | None:
+        """Every committed load of a log (only those numbered below `below`
+        when given), with its `load` number as a column."""
         base = self.path(layer, table)
-        loads = self.loads(layer, table)
+        loads = [n for n in self.loads(layer, table) if below is None or n < below]
         if not loads:
             return None
         reader = self.spark.read.option("basePath", base)

@@ -2,14 +2,19 @@
 current as order lines and orders land.
 
 One micro-batch stream reads the landed line and order files together. Each
-batch appends its newest raw row per key to the line and order change logs (loads
-numbered by batch id, so a replay rewrites the same loads), then recomputes
-only the dates the batch can have changed: the new dates of the orders it
-touches, the dates those orders had before, and the dates of orders whose
-lines arrived. The daily table is published as a new snapshot with those
-dates replaced. Lines may arrive before or long after their order; nothing
-is dropped for lateness, and an order's newer version moves its lines to the
-new date.
+batch appends its newest raw row per key to the order and line change logs
+(loads numbered by batch id), then updates the daily table by difference:
+for every order the batch touches (orders in the batch, and every order any
+version of a batch line points to) it computes the order's contribution
+(date, sales, one order) from the logs before the batch and after it, and
+adds after minus before per date. Work per batch is proportional to the
+touched orders, not to the history.
+
+Replays are idempotent: the "before" state reads only loads numbered below
+the batch id, and each version of the daily table is stored as the load of
+its batch, so a batch replayed after a restart recomputes the same version.
+Lines may arrive before or long after their order; nothing is dropped for
+lateness, and an order's newer version moves its lines to the new date.
 
 Payments are not read: the sales fact takes its rows and amounts from lines
 and orders only, so payments cannot change daily sales.
@@ -29,27 +34,38 @@ from tidemark.streaming.upsert import BATCH_COL, read_landing
 
 LAYER = "gold_stream"
 DAILY_SCHEMA = "date_key int, sales decimal(31,2), orders bigint"
-
-
-def _current_orders(log: DataFrame) -> DataFrame:
-    return silver.clean_orders(log).select("order_id", "order_date")
-
-
-def _current_lines(log: DataFrame) -> DataFrame:
-    return silver.clean_order_items(log).select("order_item_id", "order_id", "quantity", "unit_price")
+CONTRIBUTION_SCHEMA = "date_key int, order_id bigint, sales decimal(31,2)"
 
 
 def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Sales and distinct orders per date_key over clean orders and lines."""
-    fact = lines.join(orders, "order_id", "inner").select(
-        date_key(F.col("order_date")).alias("date_key"),
-        "order_id",
-        (F.col("quantity") * F.col("unit_price")).alias("line_amount"),
-    )
-    per_order = fact.groupBy("date_key", "order_id").agg(F.sum("line_amount").alias("s"))
+    per_order = order_contributions(orders, lines)
     return per_order.groupBy("date_key").agg(
-        F.sum("s").cast("decimal(31,2)").alias("sales"), F.count("*").cast("long").alias("orders")
+        F.sum("sales").cast("decimal(31,2)").alias("sales"), F.count("*").cast("long").alias("orders")
+    )
+
+
+def order_contributions(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per clean order with at least one clean line: its date_key and sales."""
+    fact = lines.select("order_id", "quantity", "unit_price").join(
+        orders.select("order_id", "order_date"), "order_id", "inner"
     )
+    return fact.groupBy(date_key(F.col("order_date")).alias("date_key"), "order_id").agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(31,2)").alias("sales")
+    )
+
+
+def _contributions_of(
+    spark: SparkSession, orders_log: DataFrame | None, lines_log: DataFrame | None, touched: DataFrame
+) -> DataFrame:
+    """Contributions of the touched orders as the logs stand. Only rows of
+    touched orders (and every version of their lines) reach the dedup."""
+    if orders_log is None or lines_log is None:
+        return spark.createDataFrame([], CONTRIBUTION_SCHEMA)
+    orders = silver.clean_orders(orders_log.join(touched, "order_id", "left_semi"))
+    line_ids = lines_log.join(touched, "order_id", "left_semi").select("order_item_id").distinct()
+    lines = silver.clean_order_items(lines_log.join(line_ids, "order_item_id", "left_semi"))
+    return order_contributions(orders, lines.join(touched, "order_id", "left_semi"))
 
 
 def daily_sales_stream(
@@ -70,7 +86,6 @@ def daily_sales_stream(
         raw_lines = batch.where(F.col("kind") == "line").select(
             F.from_json("row", RAW_ORDER_ITEMS.schema).alias("r")
         ).select("r.*")
-        before = lake.read_log(LAYER, orders_log)
         batch_col = F.lit(batch_id).cast("long")
         new_orders = latest_per_key(raw_orders, "order_id", "updated_at", *silver.LANDING_ORDER).withColumn(
             BATCH_COL, batch_col
@@ -78,25 +93,41 @@ def daily_sales_stream(
         new_lines = latest_per_key(
             raw_lines, "order_item_id", None, "_generation_id", *silver.LANDING_ORDER
         ).withColumn(BATCH_COL, batch_col)
-        lake.append(new_orders, LAYER, orders_log, batch_id)
-        lake.append(new_lines, LAYER, lines_log, batch_id)
-        after_orders = _current_orders(lake.read_log(LAYER, orders_log))
-        lines_all = lake.read_log(LAYER, lines_log)
-        touched = new_orders.select("order_id").unionByName(new_lines.select("order_id")).distinct()
-        dates = after_orders.join(touched, "order_id", "left_semi").select("order_date")
-        if before is not None:
-            dates = dates.unionByName(_current_orders(before).join(touched, "order_id", "left_semi").select("order_date"))
-        dates = dates.distinct()
-        moved = after_orders.join(dates, "order_date", "left_semi")
-        fresh = daily_sales(moved, _current_lines(lines_all).join(moved.select("order_id"), "order_id", "left_semi"))
-        keys = dates.select(date_key(F.col("order_date")).alias("date_key"))
-        previous = lake.current(LAYER, daily_name)
-        kept = (
-            previous.join(keys, "date_key", "left_anti")
-            if previous is not None
+        written_lines = lake.append(new_lines, LAYER, lines_log, batch_id)
+        written_orders = lake.append(new_orders, LAYER, orders_log, batch_id)
+
+        after_lines = lake.read_log(LAYER, lines_log, below=batch_id + 1)
+        line_orders = after_lines.join(written_lines.select("order_item_id"), "order_item_id", "left_semi")
+        touched = (
+            written_orders.select("order_id")
+            .unionByName(line_orders.select("order_id"))
+            .where(F.col("order_id").isNotNull())
+            .distinct()
+        )
+        before = _contributions_of(
+            spark,
+            lake.read_log(LAYER, orders_log, below=batch_id),
+            lake.read_log(LAYER, lines_log, below=batch_id),
+            touched,
+        )
+        after = _contributions_of(spark, lake.read_log(LAYER, orders_log, below=batch_id + 1), after_lines, touched)
+        delta = after.select("date_key", "sales", F.lit(1).cast("long").alias("orders")).unionByName(
+            before.select("date_key", (-F.col("sales")).alias("sales"), F.lit(-1).cast("long").alias("orders"))
+        )
+        earlier = [n for n in lake.loads(LAYER, daily_name) if n < batch_id]
+        previous = (
+            lake.read_load(LAYER, daily_name, earlier[-1])
+            if earlier
             else spark.createDataFrame([], DAILY_SCHEMA)
         )
-        lake.publish(kept.unionByName(fresh), LAYER, daily_name)
+        merged = (
+            previous.select("date_key", "sales", "orders")
+            .unionByName(delta)
+            .groupBy("date_key")
+            .agg(F.sum("sales").cast("decimal(31,2)").alias("sales"), F.sum("orders").cast("long").alias("orders"))
+            .where(F.col("orders") > 0)
+        )
+        lake.append(merged, LAYER, daily_name, batch_id)
 
     query = (
         orders_in.unionByName(lines_in)
@@ -106,8 +137,10 @@ def daily_sales_stream(
         .start()
     )
     query.awaitTermination()
-    result = lake.current(LAYER, daily_name)
-    return result if result is not None else spark.createDataFrame([], DAILY_SCHEMA)
+    versions = lake.loads(LAYER, daily_name)
+    if not versions:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    return lake.read_load(LAYER, daily_name, versions[-1]).select("date_key", "sales", "orders")
 
 
 def daily_sales_from_landing(spark: SparkSession, orders_landing: str, lines_landing: str) -> DataFrame:
