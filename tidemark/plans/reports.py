@@ -376,6 +376,10 @@ def sales_trend_quarterly_job(spark: SparkSession, source_dir: str) -> DataFrame
     return sales_trend(gold.fact_sales_from(spark, source_dir), gold.dim_date_from(spark, source_dir), "quarter")
 
 
+def sales_trend_yearly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_trend(gold.fact_sales_from(spark, source_dir), gold.dim_date_from(spark, source_dir), "year")
+
+
 def product_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_performance(gold.fact_sales_from(spark, source_dir), gold.dim_product_from(spark, source_dir))
 
@@ -454,6 +458,14 @@ LEFT JOIN (SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST((date_key //
   ON q.year = s.year AND q.quarter = s.quarter
 """)
 
+SALES_TREND_YEARLY_SQL = gold.with_star_sql("""
+SELECT y.year, CAST(coalesce(s.sales, 0) AS DECIMAL(31,2)) AS sales, coalesce(s.orders, 0) AS orders
+FROM (SELECT DISTINCT year FROM dim_date) y
+LEFT JOIN (SELECT CAST(date_key // 10000 AS INTEGER) AS year, sum(line_amount) AS sales, count(DISTINCT order_id) AS orders
+           FROM fact_sales GROUP BY 1) s
+  ON y.year = s.year
+""")
+
 PRODUCT_PERFORMANCE_SQL = gold.with_star_sql("""
 SELECT category, revenue, units, lines, orders,
        CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
