@@ -217,3 +217,24 @@ def blank_to_null(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+def fold_one_row(parts: Sequence[DataFrame]) -> DataFrame:
+    """Combine one-row DataFrames with disjoint columns into one row without
+    a join: stack them by name (missing columns NULL) and take each column's
+    maximum, which is its only non-NULL value."""
+    if not parts:
+        raise ValueError("nothing to fold")
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    cols = []
+    for p in parts:
+        cols += [c for c in p.columns if c not in cols]
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+
+
+def columns_to_rows(one_row: DataFrame, names: Sequence[str], name_col: str, value_col: str) -> DataFrame:
+    """Turn the named columns of a (typically one-row) DataFrame into
+    (name, value) rows; one `Expand`, no extra scan."""
+    return one_row.unpivot([], list(names), name_col, value_col)

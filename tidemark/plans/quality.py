@@ -294,9 +294,14 @@ def current_source_state(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def source_constraint_audit(raw: dict[str, DataFrame]) -> DataFrame:
     """Violations of the source database's constraints, one row each.
 
-    NULL keys are counted on the raw rows; everything else on the current
-    state. Not-null counts of one table share one aggregate.
+    NULL keys are counted on the raw rows (one aggregate over the four
+    keyed tables' rows); everything else on the current state, with all
+    constraints of a table fused into one aggregate: foreign keys are left
+    joins to the parents' key sets, counted where the reference is present
+    and the parent is missing.
     """
+    from tidemark.operators.reshape import columns_to_rows, fold_one_row
+
     cur = current_source_state(raw)
     cu, pr, od, li, pa = (
         cur["raw_customers"],
@@ -306,34 +311,67 @@ def source_constraint_audit(raw: dict[str, DataFrame]) -> DataFrame:
         cur["raw_payments"],
     )
 
-    def counted(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count("*").alias("violations")).select(F.lit(name).alias("constraint_name"), "violations")
-
-    def null_counts(df: DataFrame, pairs: dict[str, str]) -> list[DataFrame]:
-        agg = df.agg(*[F.count_if(F.col(col).isNull()).alias(name) for name, col in pairs.items()])
-        return [agg.select(F.lit(name).alias("constraint_name"), F.col(name).alias("violations")) for name in pairs]
-
-    parts: list[DataFrame] = []
-    for short, table in (("customers", "raw_customers"), ("products", "raw_products"), ("orders", "raw_orders"), ("payments", "raw_payments")):
-        key = RAW_TABLES[table].key
-        parts.append(counted(f"{short}_id_not_null", raw[table].where(F.col(key).isNull())))
-    parts += null_counts(cu, {"customers_email_not_null": "email"})
-    parts += null_counts(od, {"orders_customer_not_null": "customer_id"})
-    parts += null_counts(li, {"order_items_order_not_null": "order_id", "order_items_product_not_null": "product_id"})
-    shared = cu.where(F.col("email").isNotNull()).groupBy("email").agg(F.count("*").alias("n")).where("n > 1")
-    parts.append(shared.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
-        F.lit("customers_email_unique").alias("constraint_name"), "violations"
-    ))
-    parts.append(counted("products_price_nonnegative", pr.where(F.col("price") < 0)))
-    parts.append(counted("order_items_quantity_positive", li.where(F.col("quantity") <= 0)))
-    parts.append(counted("orders_customer_fk", C.check_relationships(od, "customer_id", cu, "customer_id")))
-    parts.append(counted("order_items_order_fk", C.check_relationships(li, "order_id", od, "order_id")))
-    parts.append(counted("order_items_product_fk", C.check_relationships(li, "product_id", pr, "product_id")))
-    parts.append(counted("payments_order_fk", C.check_relationships(pa, "order_id", od, "order_id")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("constraint_name", F.col("violations").cast("long"))
+    def parent_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
+        return df.select(F.col(key).alias(alias), F.lit(True).alias(f"{alias}_found"))
+
+    def missing(child_col: str, alias: str) -> F.Column:
+        return F.count_if(F.col(child_col).isNotNull() & F.col(f"{alias}_found").isNull())
+
+    raw_nulls = [
+        raw[table].agg(F.count_if(F.col(RAW_TABLES[table].key).isNull()).alias(f"{short}_id_not_null"))
+        for short, table in (
+            ("customers", "raw_customers"),
+            ("products", "raw_products"),
+            ("orders", "raw_orders"),
+            ("payments", "raw_payments"),
+        )
+    ]
+    shared_emails = cu.where(F.col("email").isNotNull()).groupBy("email").agg(F.count("*").alias("n")).where("n > 1")
+    customers = cu.agg(F.count_if(F.col("email").isNull()).alias("customers_email_not_null"))
+    emails = shared_emails.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("customers_email_unique"))
+    products = pr.agg(F.count_if(F.col("price") < 0).alias("products_price_nonnegative"))
+    orders = od.join(parent_keys(cu, "customer_id", "cust"), od["customer_id"] == F.col("cust"), "left").agg(
+        F.count_if(F.col("customer_id").isNull()).alias("orders_customer_not_null"),
+        missing("customer_id", "cust").alias("orders_customer_fk"),
+    )
+    lines = (
+        li.join(parent_keys(od, "order_id", "ord"), li["order_id"] == F.col("ord"), "left")
+        .join(parent_keys(pr, "product_id", "prod"), li["product_id"] == F.col("prod"), "left")
+        .agg(
+            F.count_if(F.col("order_id").isNull()).alias("order_items_order_not_null"),
+            F.count_if(F.col("product_id").isNull()).alias("order_items_product_not_null"),
+            F.count_if(F.col("quantity") <= 0).alias("order_items_quantity_positive"),
+            missing("order_id", "ord").alias("order_items_order_fk"),
+            missing("product_id", "prod").alias("order_items_product_fk"),
+        )
+    )
+    payments = pa.join(parent_keys(od, "order_id", "ord"), pa["order_id"] == F.col("ord"), "left").agg(
+        missing("order_id", "ord").alias("payments_order_fk")
+    )
+    wide = fold_one_row([*raw_nulls, customers, emails, products, orders, lines, payments])
+    return columns_to_rows(wide, SOURCE_CONSTRAINTS, "constraint_name", "violations").select(
+        "constraint_name", F.col("violations").cast("long")
+    )
+
+
+# The audited source constraints, in report order.
+SOURCE_CONSTRAINTS = (
+    "customers_id_not_null",
+    "products_id_not_null",
+    "orders_id_not_null",
+    "payments_id_not_null",
+    "customers_email_not_null",
+    "orders_customer_not_null",
+    "order_items_order_not_null",
+    "order_items_product_not_null",
+    "customers_email_unique",
+    "products_price_nonnegative",
+    "order_items_quantity_positive",
+    "orders_customer_fk",
+    "order_items_order_fk",
+    "order_items_product_fk",
+    "payments_order_fk",
+)
 
 
 def source_constraint_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,29 +385,32 @@ def duplicate_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Per raw table: rows, distinct keys, repeated keys, keys whose versions
     differ in a source column, exact copies and NULL keys.
 
-    Every count comes from partially aggregated group-bys, so a key holding
-    a third of a table is reduced on the map side.
+    Two passes per table, both partially aggregated on the map side (so a key
+    holding a third of a table is reduced before the shuffle): the distinct
+    source versions with their row counts, rolled up per key; and the
+    distinct rows over all columns. The one-row results are folded, not
+    joined.
     """
+    from tidemark.operators.reshape import fold_one_row
+
     parts = []
     for name, table in RAW_TABLES.items():
         df = raw[name]
-        key = F.col(table.key)
-        per_key = df.where(key.isNotNull()).groupBy(table.key).agg(F.count("*").alias("n"))
-        versions = (
-            df.where(key.isNotNull()).select(*table.source_columns).distinct().groupBy(table.key).agg(F.count("*").alias("v"))
+        versions = df.groupBy(*table.source_columns).agg(F.count("*").alias("c"))
+        per_key = versions.where(F.col(table.key).isNotNull()).groupBy(table.key).agg(
+            F.sum("c").alias("n"), F.count("*").alias("v")
         )
-        keyed = per_key.join(versions, table.key, "left").agg(
+        keyed = per_key.agg(
             F.count("*").alias("distinct_keys"),
             F.count_if(F.col("n") > 1).alias("repeated_keys"),
             F.count_if(F.col("v") > 1).alias("conflicting_keys"),
         )
-        totals = df.agg(F.count("*").alias("rows"), F.count_if(key.isNull()).alias("null_keys"))
-        distinct_rows = df.distinct().agg(F.count("*").alias("distinct_rows"))
-        row = (
-            totals.withColumn("__k", F.lit(1))
-            .join(keyed.withColumn("__k", F.lit(1)), "__k")
-            .join(distinct_rows.withColumn("__k", F.lit(1)), "__k")
+        totals = versions.agg(
+            F.coalesce(F.sum("c"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col(table.key).isNull(), F.col("c"))), F.lit(0)).alias("null_keys"),
         )
+        distinct_rows = df.distinct().agg(F.count("*").alias("distinct_rows"))
+        row = fold_one_row([totals, keyed, distinct_rows])
         parts.append(
             row.select(
                 F.lit(name).alias("table_name"),
@@ -455,15 +496,14 @@ def value_distribution(df: DataFrame, column: str, bounds: dict, other=(0.0, 0.0
     """Per distinct value (NULL as its own value): rows, share of all rows,
     the value's bounds and whether the share lies within them."""
     counts = df.groupBy(F.col(column).alias(column)).agg(F.count("*").alias(count_name))
-    total = counts.agg(F.sum(count_name).alias("__total"))
+    total = counts.agg(F.sum(count_name)).scalar()
     lower = F.lit(other[0])
     upper = F.lit(other[1])
     for value, (lo, hi) in bounds.items():
         lower = F.when(F.col(column) == value, F.lit(lo)).otherwise(lower)
         upper = F.when(F.col(column) == value, F.lit(hi)).otherwise(upper)
-    shared = counts.withColumn("__k", F.lit(1)).join(F.broadcast(total.withColumn("__k", F.lit(1))), "__k")
-    share = (F.col(count_name) / F.col("__total")).cast("double")
-    return shared.select(
+    share = (F.col(count_name) / total).cast("double")
+    return counts.select(
         column,
         F.col(count_name).cast("long"),
         share.alias("share"),

@@ -11,25 +11,21 @@ from tidemark.sources.tables import read_raw
 MEASURE_TYPE = "decimal(38,2)"
 
 
-def _measure(df: DataFrame, name: str, value) -> DataFrame:
-    return df.agg(F.coalesce(value, F.lit(0)).cast(MEASURE_TYPE).alias("value")).select(
-        F.lit(name).alias("measure"), "value"
-    )
+MEASURES = ("customers_rows", "products_rows", "orders_rows", "lines_rows", "lines_quantity", "lines_amount")
 
 
-def reconcile(source: list[DataFrame], target: list[DataFrame]) -> DataFrame:
-    """Join (measure, value) rows of each side: source_value, target_value,
-    difference = target - source, matched = difference is 0."""
+def reconcile(source: DataFrame, target: DataFrame, measures=MEASURES) -> DataFrame:
+    """Compare two one-row DataFrames of measures (one column each): per
+    measure source_value, target_value, difference = target - source and
+    matched = (difference is 0). The tiny (measure, value) sides are joined
+    on the measure name."""
+    from tidemark.operators.reshape import columns_to_rows
 
-    def stack(parts: list[DataFrame]) -> DataFrame:
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        typed = df.select(*[F.coalesce(F.col(m), F.lit(0)).cast(MEASURE_TYPE).alias(m) for m in measures])
+        return columns_to_rows(typed, measures, "measure", name)
 
-    s = stack(source).withColumnRenamed("value", "source_value")
-    t = stack(target).withColumnRenamed("value", "target_value")
-    j = s.join(t, "measure", "full")
+    j = rows(source, "source_value").join(rows(target, "target_value"), "measure", "full")
     diff = (F.col("target_value") - F.col("source_value")).cast(MEASURE_TYPE)
     return j.select(
         "measure",
@@ -41,25 +37,40 @@ def reconcile(source: list[DataFrame], target: list[DataFrame]) -> DataFrame:
 
 
 def reconcile_source_target(stg: dict[str, DataFrame], g: dict[str, DataFrame]) -> DataFrame:
-    """Row counts and sums of the clean layer against the star schema."""
-    cu, pr, od, li = stg["stg_customers"], stg["stg_products"], stg["stg_orders"], stg["stg_order_items"]
-    fact = g["fact_sales"]
-    source = [
-        _measure(cu, "customers_rows", F.count("*")),
-        _measure(pr, "products_rows", F.count("*")),
-        _measure(od, "orders_rows", F.count("*")),
-        _measure(li, "lines_rows", F.count("*")),
-        _measure(li, "lines_quantity", F.sum("quantity")),
-        _measure(li, "lines_amount", F.sum(F.col("quantity") * F.col("unit_price"))),
-    ]
-    target = [
-        _measure(g["dim_customer"], "customers_rows", F.count("*")),
-        _measure(g["dim_product"], "products_rows", F.count("*")),
-        _measure(fact.select("order_id").distinct(), "orders_rows", F.count("order_id")),
-        _measure(fact, "lines_rows", F.count("*")),
-        _measure(fact, "lines_quantity", F.sum("quantity")),
-        _measure(fact, "lines_amount", F.sum("line_amount")),
-    ]
+    """Row counts and sums of the clean layer against the star schema: one
+    fused aggregate per table, and the fact rolled up per order first so
+    distinct orders, rows, units and amount come from one partially
+    aggregated pass."""
+    from tidemark.operators.reshape import fold_one_row
+
+    li = stg["stg_order_items"]
+    source = fold_one_row(
+        [
+            stg["stg_customers"].agg(F.count("*").alias("customers_rows")),
+            stg["stg_products"].agg(F.count("*").alias("products_rows")),
+            stg["stg_orders"].agg(F.count("*").alias("orders_rows")),
+            li.agg(
+                F.count("*").alias("lines_rows"),
+                F.sum("quantity").alias("lines_quantity"),
+                F.sum(F.col("quantity") * F.col("unit_price")).alias("lines_amount"),
+            ),
+        ]
+    )
+    per_order = g["fact_sales"].groupBy("order_id").agg(
+        F.count("*").alias("n"), F.sum("quantity").alias("q"), F.sum("line_amount").alias("a")
+    )
+    target = fold_one_row(
+        [
+            g["dim_customer"].agg(F.count("*").alias("customers_rows")),
+            g["dim_product"].agg(F.count("*").alias("products_rows")),
+            per_order.agg(
+                F.count("order_id").alias("orders_rows"),
+                F.sum("n").alias("lines_rows"),
+                F.sum("q").alias("lines_quantity"),
+                F.sum("a").alias("lines_amount"),
+            ),
+        ]
+    )
     return reconcile(source, target)
 
 
