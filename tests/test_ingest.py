@@ -102,3 +102,20 @@ def test_product_feed_parsing(spark):
     assert five.price is None and five.title == "Kästchen" and five.rating_count == 10
     first = typed_products(parse_product_feed(feed.where("response_id = 1"))).first()
     assert first.price == Decimal("12.35") and first.source_updated_at == dt.datetime(2025, 1, 2, 3, 4, 5)
+
+
+def test_read_csv_and_json_files_keep_bad_records(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tidemark.sources.tables import read_csv_files, read_json_files
+
+    csv_dir = f"{scratch}/csv-files"
+    # Made-up customer rows for the test; the second has a non-numeric id.
+    spark.createDataFrame([("id,name",), ("1,Ann",), ("x,Bo",)], "value string").coalesce(1).write.text(csv_dir)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    rows = {tuple(r) for r in read_csv_files(spark, csv_dir, schema).collect()}
+    assert rows == {(None, "Bo", "x,Bo"), (1, "Ann", None)}
+    json_dir = f"{scratch}/json-files"
+    spark.createDataFrame([('{"id": 2, "name": "Cy"}',), ('{"id": 3,',)], "value string").coalesce(1).write.text(json_dir)
+    got = sorted((r.id or 0, r._bad_record) for r in read_json_files(spark, json_dir, schema).collect())
+    assert got == [(0, '{"id": 3,'), (2, None)]

@@ -85,13 +85,25 @@ def collapse_payments(stg_payments: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_sales(stg_order_items: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
-    lines = stg_order_items.alias("l")
-    orders = stg_orders.select("order_id", "customer_id", "order_date").alias("o")
-    pays = collapse_payments(stg_payments).alias("p")
-    joined = lines.join(orders, F.col("l.order_id") == F.col("o.order_id"), "inner").join(
-        pays, F.col("l.order_id") == F.col("p.order_id"), "left"
+def join_lines_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Inner join of lines to their orders: orphan lines and orders without
+    lines both drop out."""
+    return lines.alias("l").join(
+        orders.select("order_id", "customer_id", "order_date").alias("o"),
+        F.col("l.order_id") == F.col("o.order_id"),
+        "inner",
     )
+
+
+def join_payments(lines_with_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Left join of the collapsed payments: unpaid orders keep NULL method
+    and status, and an order's many payments cannot multiply its lines."""
+    pays = collapse_payments(stg_payments).alias("p")
+    return lines_with_orders.join(pays, F.col("l.order_id") == F.col("p.order_id"), "left")
+
+
+def build_fact_sales(stg_order_items: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    joined = join_payments(join_lines_orders(stg_order_items, stg_orders), stg_payments)
     fact = joined.select(
         surrogate_key(F.col("l.order_item_id")).alias("sales_key"),
         F.col("l.order_id").alias("order_id"),
