@@ -56,6 +56,18 @@ def test_orders_stream_equals_batch_and_survives_restart(spark):
     assert {r.order_id: r.status for r in final.collect()}[1] == "COMPLETED"
 
 
+def test_compacted_orders_stream_equals_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    lake = Lake.of(spark, f"{root}/lake")
+    raw = raw_orders(spark, ORDER_ROWS)
+    land(raw, f"{root}/landing", [1, 2, 3])
+    stream = read_landing(spark, f"{root}/landing", RAW_ORDERS, 1)
+    final = upsert_stream(spark, stream, silver.clean_orders, "order_id", "updated_at", lake, "o", f"{root}/ck", 2)
+    assert lake.current("silver_stream", "o_log_compacted") is not None
+    batch = silver.clean_orders(raw)
+    assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
+
+
 def test_order_items_dedup_stream_lands_each_line_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     lake = Lake.of(spark, f"{root}/lake")

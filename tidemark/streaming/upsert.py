@@ -11,6 +11,10 @@ after a newer version of its key never replaces it, late rows are never
 dropped (no watermark), and the result equals the batch Silver job over the
 same rows.
 
+`compact_log` folds the log up to a batch into a snapshot of the newest raw
+row per key, so reading the table costs the snapshot plus the later batches
+instead of the whole history.
+
 `dedup_stream` lands each order line once: Spark's stateful
 `dropDuplicates` on the line id emits a line the first time it is seen, into
 a file sink whose commit log makes the output exactly-once.
@@ -41,6 +45,45 @@ def read_landing(spark: SparkSession, landing_dir: str, table: RawTable, files_p
     )
 
 
+THROUGH_COL = "_through_batch"
+
+
+def compact_log(lake: Lake, log_name: str, key: str, cursor: str | None, through: int) -> None:
+    """Fold the change log up to batch `through` into one snapshot holding
+    the newest raw row per key (load columns kept, so ties still resolve as
+    in the batch job), tagged with `through`. Readers then read that
+    snapshot plus only the later loads; the log itself is left as is."""
+    base = lake.read_log(STREAM_LAYER, log_name, below=through + 1)
+    if base is None:
+        return
+    previous = lake.current(STREAM_LAYER, f"{log_name}_compacted")
+    rows = base.drop("load")
+    if previous is not None:
+        done = previous.agg(F.max(THROUGH_COL)).first()[0]
+        rows = previous.drop(THROUGH_COL).unionByName(
+            base.where(F.col("load") > F.lit(done)).drop("load"), allowMissingColumns=True
+        )
+    order = (silver.LANDING_ORDER if cursor else ("_generation_id", *silver.LANDING_ORDER)) + (BATCH_COL,)
+    newest = latest_per_key(rows, key, cursor, *order)
+    lake.publish(newest.withColumn(THROUGH_COL, F.lit(through).cast("long")), STREAM_LAYER, f"{log_name}_compacted")
+
+
+def read_maintained(lake: Lake, log_name: str) -> DataFrame | None:
+    """The newest compacted snapshot plus every load after it (or the whole
+    log when nothing was compacted)."""
+    compacted = lake.current(STREAM_LAYER, f"{log_name}_compacted")
+    if compacted is None:
+        log = lake.read_log(STREAM_LAYER, log_name)
+        return None if log is None else log.drop("load")
+    done = compacted.agg(F.max(THROUGH_COL)).first()[0]
+    later = [n for n in lake.loads(STREAM_LAYER, log_name) if n > done]
+    rows = compacted.drop(THROUGH_COL)
+    if later:
+        log = lake.read_log(STREAM_LAYER, log_name).where(F.col("load") > F.lit(done)).drop("load")
+        rows = rows.unionByName(log, allowMissingColumns=True)
+    return rows
+
+
 def upsert_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -50,14 +93,18 @@ def upsert_stream(
     lake: Lake,
     table: str,
     checkpoint: str,
+    compact_every: int = 0,
 ) -> DataFrame:
     """Run the stream until no landed rows remain and return the maintained
-    table (see module doc)."""
+    table (see module doc). With `compact_every` = n > 0, every n-th batch
+    also folds the log into a compacted snapshot."""
     log_name = f"{table}_log"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch, key, cursor, *silver.LANDING_ORDER)
         lake.append(newest.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), STREAM_LAYER, log_name, batch_id)
+        if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            compact_log(lake, log_name, key, cursor, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -66,10 +113,10 @@ def upsert_stream(
         .start()
     )
     query.awaitTermination()
-    log = lake.read_log(STREAM_LAYER, log_name)
-    if log is None:
+    rows = read_maintained(lake, log_name)
+    if rows is None:
         return clean(spark.createDataFrame([], stream.schema))
-    return clean(log)
+    return clean(rows)
 
 
 def dedup_stream(stream: DataFrame, lake: Lake, table: str, checkpoint: str) -> DataFrame:
@@ -90,6 +137,10 @@ def dedup_stream(stream: DataFrame, lake: Lake, table: str, checkpoint: str) ->
     return lake.spark.read.schema(silver.STG_ORDER_ITEMS).parquet(path)
 
 
+# Batches between compactions of a streaming Silver table's change log.
+COMPACT_EVERY = 8
+
+
 def _run_paths(spark: SparkSession, name: str) -> tuple[Lake, str, str]:
     """Lake, a fresh checkpoint folder and a fresh table name for one run."""
     version = new_version()
@@ -100,7 +151,15 @@ def orders_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver orders kept current from landed raw order files."""
     lake, ck, name = _run_paths(spark, "stg_orders")
     return upsert_stream(
-        spark, read_landing(spark, landing_dir, RAW_ORDERS), silver.clean_orders, "order_id", "updated_at", lake, name, ck
+        spark,
+        read_landing(spark, landing_dir, RAW_ORDERS),
+        silver.clean_orders,
+        "order_id",
+        "updated_at",
+        lake,
+        name,
+        ck,
+        COMPACT_EVERY,
     )
 
 
@@ -116,6 +175,7 @@ def payments_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
         lake,
         name,
         ck,
+        COMPACT_EVERY,
     )
 
 
@@ -131,6 +191,7 @@ def customers_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
         lake,
         name,
         ck,
+        COMPACT_EVERY,
     )
 
 
