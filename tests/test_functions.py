@@ -1,7 +1,6 @@
 """Column functions on rows built here, including NULLs and edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions import (
     haversine_distance,

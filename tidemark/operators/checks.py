@@ -25,17 +25,6 @@ def _filtered(df: DataFrame, where: Column | str | None) -> DataFrame:
     return df if where is None else df.where(where)
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 # Row-level and per-value tests
 
 
