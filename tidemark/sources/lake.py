@@ -42,7 +42,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoints land on the same shared storage as the tables.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir", None)
+        or sc.getCheckpointDir()
+    )
     if configured:
         return configured.rstrip("/")
     root = lake_root(spark) + "/_checkpoints"
