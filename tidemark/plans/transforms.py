@@ -14,7 +14,7 @@ from tidemark.operators.reshape import blank_to_null, column_values, histogram,
 from tidemark.plans import silver
 from tidemark.schemas import LOAD_COLUMNS
 from tidemark.sources.catalog import scan_by_pattern
-from tidemark.sources.customer_csv import customers_from_csv
+from tidemark.sources.customer_csv import CUSTOMERS_FROM_CSV_SQL, customers_from_csv
 from tidemark.sources.tables import read_table
 
 
@@ -164,3 +164,16 @@ SCAN_BY_PATTERN_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS _source_relation, _raw_id, _extracted_at, _generation_id, updated_at FROM {n}"
     for n in ("raw_customers", "raw_orders", "raw_payments", "raw_products")
 )
+
+UNION_RELATIONS_SQL = silver.with_silver_sql(
+    """
+SELECT 'silver_customers' AS _source_relation, customer_id, first_name, last_name, email, phone, city, country,
+       signup_date, updated_at, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_no
+FROM stg_customers
+UNION ALL
+SELECT 'customer_csv', customer_id, first_name, last_name, email, phone, city, country, signup_date,
+       CAST(NULL AS TIMESTAMPTZ), file_name, line_no
+FROM uploaded
+""",
+    extra_ctes=f"uploaded AS ({CUSTOMERS_FROM_CSV_SQL})",
+)

@@ -91,3 +91,28 @@ def ingest_product_feed(lake: Lake, feed: DataFrame) -> DataFrame:
 
 def ingest_product_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_product_feed(Lake.of(spark), read_table(spark, source_dir, "product_feed"))
+
+
+# Reference SQL (DuckDB dialect) of the typed product table over the landed
+# responses (view `product_feed`).
+PRODUCTS_FROM_FEED_SQL = """
+SELECT product_id, title, category, brand, price, in_stock, rating_rate, rating_count, source_updated_at,
+       response_id, fetched_at
+FROM (
+  SELECT CAST(json_extract(body, '$.id') AS BIGINT) AS product_id,
+         json_extract_string(body, '$.title') AS title,
+         json_extract_string(body, '$.category') AS category,
+         json_extract_string(body, '$.brand') AS brand,
+         TRY_CAST(TRY_CAST(trim(json_extract_string(body, '$.price')) AS DECIMAL(38,10)) AS DECIMAL(10,2)) AS price,
+         TRY_CAST(json_extract(body, '$.in_stock') AS BOOLEAN) AS in_stock,
+         TRY_CAST(json_extract(body, '$.rating.rate') AS DOUBLE) AS rating_rate,
+         TRY_CAST(json_extract(body, '$.rating.count') AS BIGINT) AS rating_count,
+         TRY_CAST(json_extract_string(body, '$.updated_at') AS TIMESTAMPTZ) AS source_updated_at,
+         response_id, fetched_at,
+         row_number() OVER (PARTITION BY CAST(json_extract(body, '$.id') AS BIGINT)
+                            ORDER BY fetched_at DESC NULLS LAST, response_id DESC) AS rn
+  FROM (SELECT DISTINCT ON (response_id) * FROM product_feed ORDER BY response_id)
+  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.id') IN ('BIGINT', 'UBIGINT'))
+WHERE rn = 1
+"""
