@@ -678,7 +678,7 @@ def _un(t: str, c: str) -> list[tuple[str, str]]:
     return [(f"unique_{t}_{c}", _unique_sql(t, c)), (f"not_null_{t}_{c}", _not_null_sql(t, c))]
 
 
-SILVER_CHECKS_SQL = with_silver_sql(
+SILVER_SUITE_BODY = (
     _suite_sql(
         _un("stg_customers", "customer_id")
         + [("not_null_stg_customers_email", _not_null_sql("stg_customers", "email"))]
@@ -706,8 +706,9 @@ SILVER_CHECKS_SQL = with_silver_sql(
         ]
     )
 )
+SILVER_CHECKS_SQL = with_silver_sql(SILVER_SUITE_BODY)
 
-GOLD_CHECKS_SQL = with_star_sql(
+GOLD_SUITE_BODY = (
     _suite_sql(
         _un("dim_customer", "customer_key")
         + _un("dim_customer", "customer_id")
@@ -724,6 +725,7 @@ GOLD_CHECKS_SQL = with_star_sql(
         ]
     )
 )
+GOLD_CHECKS_SQL = with_star_sql(GOLD_SUITE_BODY)
 
 
 def _current_sql(name: str) -> str:
