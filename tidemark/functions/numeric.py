@@ -54,4 +54,5 @@ def haversine_distance(
 
 
 def haversine_km(lat1, lon1, lat2, lon2) -> Column:
+    """Great-circle distance in kilometres."""
     return haversine_distance(lat1, lon1, lat2, lon2, unit="km")

@@ -98,10 +98,12 @@ def late_row_report(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sync log of the five raw tables."""
     return load_audit(read_raw(spark, source_dir))
 
 
 def late_row_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Syncs that landed rows behind the cursor already read, per raw table."""
     return late_row_report(read_raw(spark, source_dir))
 
 

@@ -36,6 +36,7 @@ def date_of_key(col) -> F.Column:
 
 
 def build_dim_customer(stg_customers: DataFrame) -> DataFrame:
+    """Customer dimension: hashed key, id, full name, email, city, country, signup date."""
     return stg_customers.select(
         surrogate_key("customer_id").alias("customer_key"),
         "customer_id",
@@ -48,6 +49,7 @@ def build_dim_customer(stg_customers: DataFrame) -> DataFrame:
 
 
 def build_dim_product(stg_products: DataFrame) -> DataFrame:
+    """Product dimension: hashed key, id, name, category, brand, price."""
     return stg_products.select(
         surrogate_key("product_id").alias("product_key"),
         "product_id",
@@ -103,6 +105,7 @@ def join_payments(lines_with_orders: DataFrame, stg_payments: DataFrame) -> Data
 
 
 def build_fact_sales(stg_order_items: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Sales fact at order-line grain: clean lines with their clean order and collapsed payments."""
     joined = join_payments(join_lines_orders(stg_order_items, stg_orders), stg_payments)
     fact = joined.select(
         surrogate_key(F.col("l.order_item_id")).alias("sales_key"),
@@ -134,6 +137,7 @@ def gold_tables(stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def fact_sales_from(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact, lazily, from the landed tables."""
     return build_fact_sales(
         silver.clean_table(spark, source_dir, "stg_order_items"),
         silver.clean_table(spark, source_dir, "stg_orders"),
@@ -142,14 +146,17 @@ def fact_sales_from(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customer_from(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension, lazily, from the landed tables."""
     return build_dim_customer(silver.clean_customers(read_table(spark, source_dir, "raw_customers")))
 
 
 def dim_product_from(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension, lazily, from the landed tables."""
     return build_dim_product(silver.clean_products(read_table(spark, source_dir, "raw_products")))
 
 
 def dim_date_from(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension, lazily, from the landed tables."""
     return build_dim_date(silver.clean_orders(read_table(spark, source_dir, "raw_orders")))
 
 

@@ -66,15 +66,18 @@ def derive_payments(orders: DataFrame) -> DataFrame:
 
 
 def clean_lines_and_products(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean order lines and clean products from the landed tables."""
     return silver.clean_table(spark, source_dir, "stg_order_items"), silver.clean_table(spark, source_dir, "stg_products")
 
 
 def reprice_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean lines repriced from the clean product catalog."""
     lines, products = clean_lines_and_products(spark, source_dir)
     return reprice_lines(lines, products)
 
 
 def rollup_order_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean orders whose totals are rolled up from their clean lines."""
     return rollup_order_totals(
         silver.clean_table(spark, source_dir, "stg_orders"), silver.clean_table(spark, source_dir, "stg_order_items")
     )

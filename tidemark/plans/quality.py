@@ -375,6 +375,7 @@ SOURCE_CONSTRAINTS = (
 
 
 def source_constraint_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the source database's constraints in the current source state."""
     return source_constraint_audit(read_raw(spark, source_dir))
 
 
@@ -475,10 +476,12 @@ def null_report(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate profile of each raw table."""
     return duplicate_report(read_raw(spark, source_dir))
 
 
 def null_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and blank counts of every source column of the raw tables."""
     return null_report(read_raw(spark, source_dir))
 
 
@@ -514,6 +517,7 @@ def value_distribution(df: DataFrame, column: str, bounds: dict, other=(0.0, 0.0
 
 
 def value_distribution_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of clean order statuses against their expected bounds."""
     orders = _stg(spark, source_dir, "stg_orders")
     return value_distribution(orders, "status", STATUS_SHARE_BOUNDS, OTHER_SHARE_BOUNDS, count_name="orders")
 
@@ -534,6 +538,7 @@ def row_counts(tables: dict[tuple[str, str], DataFrame], lower: int = 1, upper:
 
 
 def row_count_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of every raw, Silver and Gold table against a lower bound of 1."""
     raw = read_raw(spark, source_dir)
     stg = silver.silver_tables(raw)
     g = gold.gold_tables(stg)

@@ -88,11 +88,13 @@ def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def reconcile_source_target_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and sums of the clean layer against the star schema built from it."""
     stg = silver.silver_tables(read_raw(spark, source_dir))
     return reconcile_source_target(stg, gold.gold_tables(stg))
 
 
 def reconcile_order_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean orders whose stored total differs from the sum of their clean lines."""
     return reconcile_order_totals(
         silver.clean_table(spark, source_dir, "stg_orders"), silver.clean_table(spark, source_dir, "stg_order_items")
     )

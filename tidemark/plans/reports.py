@@ -353,68 +353,84 @@ def approx_order_value_quantiles(stg_orders: DataFrame) -> DataFrame:
 
 
 def total_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard headline: total sales and the part with a paid order payment."""
     return total_sales(gold.fact_sales_from(spark, source_dir))
 
 
 def total_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard headline: distinct orders with at least one fact line."""
     return total_orders(gold.fact_sales_from(spark, source_dir))
 
 
 def total_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard headline: distinct buyers next to the customer dimension's rows."""
     return total_customers(gold.fact_sales_from(spark, source_dir), gold.dim_customer_from(spark, source_dir))
 
 
 def sales_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales and orders over the full calendar, empty months as zero."""
     return sales_trend(gold.fact_sales_from(spark, source_dir), gold.dim_date_from(spark, source_dir), "month")
 
 
 def sales_trend_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales and orders over the full calendar, empty days as zero."""
     return sales_trend(gold.fact_sales_from(spark, source_dir), gold.dim_date_from(spark, source_dir), "day")
 
 
 def sales_trend_quarterly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly sales and orders over the full calendar, empty quarters as zero."""
     return sales_trend(gold.fact_sales_from(spark, source_dir), gold.dim_date_from(spark, source_dir), "quarter")
 
 
 def sales_trend_yearly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales and orders over the full calendar."""
     return sales_trend(gold.fact_sales_from(spark, source_dir), gold.dim_date_from(spark, source_dir), "year")
 
 
 def product_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units, lines and orders per product category, ranked by revenue."""
     return product_performance(gold.fact_sales_from(spark, source_dir), gold.dim_product_from(spark, source_dir))
 
 
 def top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling products by revenue (ties at the edge kept)."""
     return top_products(gold.fact_sales_from(spark, source_dir), gold.dim_product_from(spark, source_dir), 10)
 
 
 def customer_sales_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per buyer: orders, lines, units, revenue, first and last order date."""
     return customer_sales_summary(gold.fact_sales_from(spark, source_dir), gold.dim_customer_from(spark, source_dir))
 
 
 def sales_by_country_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and buyers per customer country and month."""
     return sales_by_country_month(gold.fact_sales_from(spark, source_dir), gold.dim_customer_from(spark, source_dir))
 
 
 def payment_status_pivot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines per month by payment status as columns."""
     return payment_status_pivot(gold.fact_sales_from(spark, source_dir))
 
 
 def order_payment_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per clean order: paid, pending and refunded amounts and what is outstanding."""
     return order_payment_balance(
         silver.clean_table(spark, source_dir, "stg_orders"), silver.clean_table(spark, source_dir, "stg_payments")
     )
 
 
 def refund_rate_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each category's revenue whose order payment ended refunded."""
     return refund_rate_by_category(gold.fact_sales_from(spark, source_dir), gold.dim_product_from(spark, source_dir))
 
 
 def approx_distinct_buyers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month (exact for small months)."""
     return approx_distinct_buyers(gold.fact_sales_from(spark, source_dir))
 
 
 def approx_order_value_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed order totals per month."""
     return approx_order_value_quantiles(silver.clean_orders(read_table(spark, source_dir, "raw_orders")))
 
 

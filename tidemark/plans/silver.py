@@ -49,6 +49,7 @@ def conform_types(df: DataFrame, schema) -> DataFrame:
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
+    """Silver customers: newest row per id, names and phone trimmed, email lower, city title, country upper case."""
     latest = latest_per_key(raw, "customer_id", "updated_at", *LANDING_ORDER)
     texts = standardize_text(
         latest,
@@ -65,12 +66,14 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
+    """Silver products: newest row per id, name and brand trimmed, category title case, price in cents."""
     latest = latest_per_key(raw, "product_id", "updated_at", *LANDING_ORDER)
     texts = standardize_text(latest, {"product_name": "trim", "brand": "trim", "category": "title"})
     return conform_types(texts, STG_PRODUCTS)
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
+    """Silver orders: newest row per id, status trimmed and upper case, total in cents."""
     latest = latest_per_key(raw, "order_id", "updated_at", *LANDING_ORDER)
     return conform_types(standardize_text(latest, {"status": "upper"}), STG_ORDERS)
 
@@ -83,6 +86,7 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
+    """Silver payments: newest row per id, method and status trimmed and upper case, amount in cents."""
     latest = latest_per_key(raw, "payment_id", "updated_at", *LANDING_ORDER)
     texts = standardize_text(latest, {"payment_method": "upper", "payment_status": "upper"})
     return conform_types(texts, STG_PAYMENTS)
@@ -104,6 +108,7 @@ def silver_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def clean_table(spark: SparkSession, source_dir: str, silver_name: str) -> DataFrame:
+    """One Silver table, lazily, from its landed raw table."""
     source, clean = SILVER_TABLES[silver_name]
     return clean(read_table(spark, source_dir, source))
 

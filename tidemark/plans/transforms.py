@@ -37,6 +37,7 @@ def select_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def blank_to_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed customers with every empty string turned into NULL."""
     return blank_to_null(read_table(spark, source_dir, "raw_customers"))
 
 
@@ -81,16 +82,19 @@ def _url_counts(df: DataFrame, value, name: str) -> DataFrame:
 
 
 def url_host_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-API requests per host of the request URL."""
     feed = read_table(spark, source_dir, "product_feed")
     return _url_counts(feed, url_host("request_url"), "host")
 
 
 def url_path_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-API requests per URL path (no leading slash or query string)."""
     feed = read_table(spark, source_dir, "product_feed")
     return _url_counts(feed, url_path("request_url"), "path")
 
 
 def url_parameter_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-API requests per value of the `category` query parameter."""
     feed = read_table(spark, source_dir, "product_feed")
     return _url_counts(feed, url_parameter("request_url", "category"), "value")
 

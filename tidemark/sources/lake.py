@@ -28,6 +28,7 @@ COMMIT_MARKER = "_SUCCESS"
 
 
 def lake_root(spark: SparkSession) -> str:
+    """Root folder of the lake, from the session settings."""
     configured = spark.conf.get(LAKE_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")

@@ -79,6 +79,7 @@ def typed_products(parsed: DataFrame) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
+    """Unusable input with the reason it was set aside."""
     return parsed.where(F.col("reason").isNotNull()).select("response_id", "fetched_at", "http_status", "reason")
 
 
@@ -90,6 +91,7 @@ def ingest_product_feed(lake: Lake, feed: DataFrame) -> DataFrame:
 
 
 def ingest_product_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the landed product-API responses into the typed product table and its quarantine."""
     return ingest_product_feed(Lake.of(spark), read_table(spark, source_dir, "product_feed"))
 
 

@@ -9,6 +9,7 @@ from tidemark.schemas import OTHER_TABLES, RAW_TABLES
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of a landed table in `source_dir`."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

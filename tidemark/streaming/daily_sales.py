@@ -71,6 +71,7 @@ def _contributions_of(
 def daily_sales_stream(
     spark: SparkSession, orders_landing: str, lines_landing: str, lake: Lake, name: str, checkpoint: str
 ) -> DataFrame:
+    """Run the daily sales stream over the two landing folders until no landed rows remain; return the daily table."""
     orders_log, lines_log, daily_name = f"{name}_orders_log", f"{name}_lines_log", f"{name}_daily"
     orders_in = read_landing(spark, orders_landing, RAW_ORDERS).select(
         F.lit("order").alias("kind"), F.to_json(F.struct("*")).alias("row")
@@ -144,6 +145,7 @@ def daily_sales_stream(
 
 
 def daily_sales_from_landing(spark: SparkSession, orders_landing: str, lines_landing: str) -> DataFrame:
+    """The daily sales stream with a fresh lake table and checkpoint."""
     version = new_version()
     ck = f"{checkpoint_root(spark)}/streams/daily_sales-{version}"
     return daily_sales_stream(spark, orders_landing, lines_landing, Lake.of(spark), f"daily_{version}", ck)
