@@ -121,6 +121,19 @@ def test_global_row_number_matches_sorting(spark):
     assert {r.v: r.rn for r in out} == expected
 
 
+def test_global_row_number_across_many_range_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rng = random.Random(5)
+        data = [(rng.randint(0, 300), i) for i in range(20000)]
+        df = spark.createDataFrame(data, "k int, v int").repartition(9)
+        out = global_row_number(df, [F.col("k").asc(), F.col("v").asc()], "rn")
+        assert out.rdd.getNumPartitions() > 1
+        assert {r.v: r.rn for r in out.collect()} == {v: i + 1 for i, (k, v) in enumerate(sorted(data))}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_with_neighbour_matches_brute_force(spark):
     rng = random.Random(11)
     data = [(rng.choice([None, 1, 2, 3]), rng.randint(0, 1000)) for _ in range(300)]

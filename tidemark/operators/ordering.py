@@ -3,8 +3,9 @@
 `Window.orderBy(...)` with no partition moves every row into one task.
 `global_row_number` instead range-partitions the rows with a distributed
 sort, numbers rows inside each partition, and adds each partition's offset,
-taken from a running sum over the per-partition counts (one row per
-partition).
+taken from a running sum over the per-partition sizes (one row per
+partition). `with_neighbour` joins each row to the row next to it in that
+order on the row number.
 """
 
 from __future__ import annotations
@@ -20,12 +21,20 @@ _LOCAL = "__local_rn"
 
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Add `name` = 1-based position of each row under `order_by` (give a
-    total order for a deterministic result)."""
-    sorted_df = df.orderBy(*order_by).withColumn(_PID, F.spark_partition_id())
-    local = sorted_df.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order_by))
+    total order for a deterministic result).
+
+    One range-partitioning sort. Inside each sorted partition,
+    `monotonically_increasing_id()` counts up by one from the partition's
+    base (index << 33), which gives the local position without another
+    shuffle; each partition's offset is the running total of the sizes of
+    the partitions before it (one row per partition, broadcast).
+    """
+    numbered = (
+        df.orderBy(*order_by)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33) + 1)
     )
-    sizes = sorted_df.groupBy(_PID).agg(F.count("*").alias("__n"))
+    sizes = numbered.groupBy(_PID).agg(F.max(_LOCAL).alias("__n"))
     offsets = sizes.select(
         _PID,
         F.coalesce(
@@ -33,7 +42,7 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
         ).alias("__offset"),
     )
     return (
-        local.join(F.broadcast(offsets), _PID)
+        numbered.join(F.broadcast(offsets), _PID)
         .withColumn(name, F.col("__offset") + F.col(_LOCAL))
         .drop(_PID, _LOCAL, "__offset")
     )
