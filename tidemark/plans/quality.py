@@ -128,10 +128,19 @@ def run_suite(spark: SparkSession, suite_name: str, checks: list[Check], lake: L
     return summarize_written(spark, checks, written)
 
 
-def publish_all(lake: Lake, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def publish_all(lake: Lake, layer: str, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
     """Write each table and return the written tables. Checks then scan
-    these files instead of re-deriving a table once per check."""
-    return {name: lake.publish(df, layer, name) for name, df in tables.items()}
+    these files instead of re-deriving a table once per check.
+
+    The writes are independent Spark jobs, so up to `parallel` of them are
+    submitted at once from driver threads and Spark schedules their tasks
+    side by side; any failed write fails the call.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(lake.publish, df, layer, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def silver_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
