@@ -134,6 +134,25 @@ def test_global_row_number_across_many_range_partitions(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
+@pytest.mark.parametrize("offset", [1, -1])
+def test_with_neighbour_across_many_range_partitions(spark, offset):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rng = random.Random(17)
+        data = list({(rng.choice([None, 1, 2, 3, 4]), rng.randint(0, 50000)) for _ in range(6000)})
+        df = spark.createDataFrame(data, "g int, v int").repartition(5)
+        out = with_neighbour(df, ["g"], [F.col("v").asc()], {"v": "nv"}, offset).collect()
+        got = {(r.g, r.v): r.nv for r in out}
+        assert len(got) == len(data)
+        for g in {g for g, _ in data}:
+            vals = sorted(v for gg, v in data if gg == g)
+            for i, v in enumerate(vals):
+                j = i - offset
+                assert got[(g, v)] == (vals[j] if 0 <= j < len(vals) else None)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_with_neighbour_matches_brute_force(spark):
     rng = random.Random(11)
     data = [(rng.choice([None, 1, 2, 3]), rng.randint(0, 1000)) for _ in range(300)]

@@ -19,6 +19,22 @@ _PID = "__pid"
 _LOCAL = "__local_rn"
 
 
+def _numbered(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """Range-sorted rows with their partition id and 1-based position inside
+    the partition (no shuffle beyond the sort), written once to the
+    session's checkpoint folder: every later branch (positions, partition
+    sizes, partition edges) reads the same rows instead of sorting again."""
+    from tidemark.sources.lake import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    numbered = (
+        df.orderBy(*order_by)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33) + 1)
+    )
+    return numbered.checkpoint(eager=True)
+
+
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Add `name` = 1-based position of each row under `order_by` (give a
     total order for a deterministic result).
@@ -29,11 +45,7 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
     shuffle; each partition's offset is the running total of the sizes of
     the partitions before it (one row per partition, broadcast).
     """
-    numbered = (
-        df.orderBy(*order_by)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33) + 1)
-    )
+    numbered = _numbered(df, order_by)
     sizes = numbered.groupBy(_PID).agg(F.max(_LOCAL).alias("__n"))
     offsets = sizes.select(
         _PID,
@@ -52,20 +64,45 @@ def with_neighbour(
     df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], carry: dict[str, str], offset: int
 ) -> DataFrame:
     """Attach, for every row, the columns `carry` (source -> new name) of the
-    row `offset` places before it (negative: after it) in (partition_by,
-    order_by) order, or NULL when that row is in another partition or does
-    not exist."""
-    order = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
-    numbered = global_row_number(df, order, "__rn")
-    other = numbered.select(
-        (F.col("__rn") + offset).alias("__rn_other"),
-        *[F.col(c).alias(f"__nb_{c}") for c in partition_by],
-        *[F.col(src).alias(f"__carry_{dst}") for src, dst in carry.items()],
+    row just before it (`offset` 1) or just after it (`offset` -1) in
+    (partition_by, order_by) order, or NULL when that row is in another
+    partition group or does not exist.
+
+    The rows are range-sorted once; neighbours inside a sorted partition come
+    from `lag`/`lead` over that partition (one shuffle keyed by the partition
+    id, which keeps the range partitioner's balanced sizes, so a large group
+    is still spread over many tasks). The one row per partition whose
+    neighbour sits in the adjacent partition takes it from a table of
+    partition edges (one row per partition, broadcast).
+    """
+    if offset not in (1, -1):
+        raise ValueError("offset must be 1 (previous row) or -1 (next row)")
+    pb = list(partition_by)
+    numbered = _numbered(df, [F.col(c).asc_nulls_first() for c in pb] + list(order_by))
+    moved = list(dict.fromkeys(pb + list(carry)))
+    nb = {c: f"__nb_{i}" for i, c in enumerate(moved)}
+    shift = F.lag if offset == 1 else F.lead
+
+    # Neighbours inside each sorted partition.
+    within = Window.partitionBy(_PID).orderBy(_LOCAL)
+    inner = numbered.select("*", *[shift(F.col(c), 1).over(within).alias(nb[c]) for c in moved])
+
+    # Each partition's last row (previous-row case) or first row (next-row
+    # case), handed to the next (or previous) non-empty partition.
+    sizes = numbered.groupBy(_PID).agg(F.max(_LOCAL).alias("__n"))
+    edge = F.col(_LOCAL) == (F.col("__n") if offset == 1 else F.lit(1))
+    edges = numbered.join(F.broadcast(sizes), _PID).where(edge).select(_PID, *[F.col(c).alias(nb[c]) for c in moved])
+    receiver = (F.lead if offset == 1 else F.lag)(F.col(_PID), 1).over(Window.orderBy(_PID))
+    handed = (
+        edges.select(receiver.alias("__to"), *[F.col(nb[c]).alias(f"{nb[c]}_x") for c in moved])
+        .where(F.col("__to").isNotNull())
+        .withColumnRenamed("__to", _PID)
     )
-    same = F.lit(True)
-    for c in partition_by:
-        same = same & numbered[c].eqNullSafe(other[f"__nb_{c}"])
-    joined = numbered.join(other, (numbered["__rn"] == other["__rn_other"]) & same, "left")
-    return joined.select(
-        *numbered.columns, *[F.col(f"__carry_{dst}").alias(dst) for dst in carry.values()]
-    ).drop("__rn")
+
+    rows = inner.join(F.broadcast(sizes), _PID).join(F.broadcast(handed), _PID, "left")
+    at_edge = F.col(_LOCAL) == (F.lit(1) if offset == 1 else F.col("__n"))
+    filled = {c: F.when(at_edge, F.col(f"{nb[c]}_x")).otherwise(F.col(nb[c])) for c in moved}
+    same_group = F.lit(True)
+    for c in pb:
+        same_group = same_group & F.col(c).eqNullSafe(filled[c])
+    return rows.select(*df.columns, *[F.when(same_group, filled[src]).alias(dst) for src, dst in carry.items()])
