@@ -20,7 +20,8 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties:
     """Least and greatest key, read with one small aggregate query."""
     query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties).first()
-    return row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    values = {k.lower(): v for k, v in row.asDict().items()}
+    return values["lo"], values["hi"]
 
 
 def read_jdbc_partitioned(
