@@ -19,6 +19,17 @@ def test_medallion_refresh_runs_every_stage_on_clean_data(spark):
     assert all(r.matched for r in recon)
 
 
+def test_reports_read_the_published_star(spark):
+    lake = Lake.of(spark, tempfile.mkdtemp(prefix="lake-"))
+    refresh.medallion_refresh(spark, clean_world(spark), lake)
+    star = gold.star_from_lake(lake)
+    assert set(star) == {"stg_customers", "stg_products", "stg_orders", "stg_order_items", "stg_payments",
+                         "dim_customer", "dim_product", "dim_date", "fact_sales"}
+    total = reports.total_sales(star["fact_sales"]).first()
+    assert float(total.total_sales) == 2 * 20 + 5.5 + 20
+    assert float(total.paid_sales) == 2 * 20 + 5.5
+
+
 def test_medallion_refresh_stops_after_failing_checks(spark):
     lake = Lake.of(spark, tempfile.mkdtemp(prefix="lake-"))
     world = clean_world(spark)

@@ -180,6 +180,22 @@ def fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Lake.of(spark).publish(fact_sales_from(spark, source_dir), GOLD_LAYER, "fact_sales")
 
 
+def star_from_lake(lake: Lake) -> dict[str, DataFrame]:
+    """The published Silver and Gold tables (newest committed snapshots), for
+    reports that should read what the pipeline wrote instead of rebuilding
+    it. Tables never published are left out."""
+    out = {}
+    for layer, names in (
+        (silver.SILVER_LAYER, list(silver.SILVER_TABLES)),
+        (GOLD_LAYER, ["dim_customer", "dim_product", "dim_date", "fact_sales"]),
+    ):
+        for name in names:
+            df = lake.current(layer, name)
+            if df is not None:
+                out[name] = df
+    return out
+
+
 def star_from(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Silver and Gold tables, lazily, from the landed tables."""
     stg = silver.silver_tables(read_raw(spark, source_dir))
