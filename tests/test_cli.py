@@ -12,3 +12,8 @@ def test_list_and_run(spark, sf001, capsys):
     out = tempfile.mkdtemp(prefix="cli-") + "/trend"
     assert main(["run", "sales_trend", "--source", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == JOBS["sales_trend"](spark, sf001).count()
+
+
+def test_explain_prints_the_plan(spark, sf001, capsys):
+    assert main(["explain", "total_sales", "--source", sf001]) == 0
+    assert "Physical Plan" in capsys.readouterr().out

@@ -3,9 +3,12 @@
     python -m tidemark list
     python -m tidemark run medallion_refresh --source /landing/raw --lake /shared/lake
     python -m tidemark run sales_trend --source /landing/raw --out /shared/reports/sales_trend
+    python -m tidemark explain top_products --source /landing/raw
 
 `--out` writes the job's result as Parquet (a new folder); without it the
-result is shown. Spark settings come from spark-submit or the environment.
+result is shown. `explain` prints the formatted physical plan (jobs that
+write still write their tables first). Spark settings come from
+spark-submit or the environment.
 """
 
 from __future__ import annotations
@@ -27,6 +30,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--lake", help="lake root for the tables jobs write (spark.tidemark.lake.dir)")
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
     run.add_argument("--master", help="Spark master when not launched by spark-submit")
+    explain = sub.add_parser("explain", help="print a job's formatted physical plan")
+    explain.add_argument("job", choices=sorted(JOBS))
+    explain.add_argument("--source", required=True)
+    explain.add_argument("--lake")
+    explain.add_argument("--master")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -35,6 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     conf = {"spark.tidemark.lake.dir": args.lake} if args.lake else {}
     spark = build_session(args.master or "local[*]", f"tidemark-{args.job}", **conf)
     result = JOBS[args.job](spark, args.source)
+    if args.command == "explain":
+        result.explain("formatted")
+        return 0
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
