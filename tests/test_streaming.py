@@ -103,3 +103,21 @@ def test_daily_sales_stream_moves_lines_with_a_new_order_date_and_survives_resta
     want = daily_sales(silver.clean_orders(orders), silver.clean_order_items(items))
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, want.collect()))
     assert 20250103 in {r.date_key for r in final.collect()}
+
+
+def test_bronze_stream_append_lands_each_file_once(spark):
+    from tidemark.plans.bronze import source_rows
+    from tidemark.streaming.bronze_append import bronze_stream_append
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    lake = Lake.of(spark, f"{root}/lake")
+    src = source_rows(raw_orders(spark, ORDER_ROWS), RAW_ORDERS)
+    src.where("order_id = 1").write.mode("append").parquet(f"{root}/source")
+    stream = lambda: spark.readStream.schema(RAW_ORDERS.source).parquet(f"{root}/source")
+    first = bronze_stream_append(spark, stream(), lake, "orders", f"{root}/ck", 2)
+    assert first.count() == 3
+    src.where("order_id <> 1 OR order_id IS NULL").write.mode("append").parquet(f"{root}/source")
+    final = bronze_stream_append(spark, stream(), lake, "orders", f"{root}/ck", 2)
+    assert final.count() == len(ORDER_ROWS)
+    assert final.select(*RAW_ORDERS.source_columns).exceptAll(src).count() == 0
+    assert final.select("_raw_id").distinct().count() == len(ORDER_ROWS)
