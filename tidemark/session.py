@@ -4,7 +4,8 @@ The jobs assume UTC session time (the landed timestamps are UTC instants),
 ANSI casts (bad values fail instead of turning NULL), adaptive execution
 (runtime broadcast choice, partition coalescing to ~128 MB and skew-join
 splitting) and the RocksDB state store, which keeps the keys seen by the
-streaming line dedup on disk instead of in executor memory.
+streaming line dedup on disk instead of in executor memory. Checkpointed
+intermediate results are cleaned up by Spark once no longer referenced.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
