@@ -63,7 +63,7 @@ def test_compacted_orders_stream_equals_batch(spark):
     land(raw, f"{root}/landing", [1, 2, 3])
     stream = read_landing(spark, f"{root}/landing", RAW_ORDERS, 1)
     final = upsert_stream(spark, stream, silver.clean_orders, "order_id", "updated_at", lake, "o", f"{root}/ck", 2)
-    assert lake.current("silver_stream", "o_log_compacted") is not None
+    assert lake.loads("silver_stream", "o_log_compacted")
     batch = silver.clean_orders(raw)
     assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
 
@@ -89,6 +89,18 @@ def test_daily_sales_stream_equals_batch(spark):
     assert len(want.collect()) == 3
 
 
+def test_daily_sales_stream_with_compaction_after_every_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    lake = Lake.of(spark, f"{root}/lake")
+    orders, items = raw_orders(spark, ORDER_ROWS), raw_items(spark, ITEM_ROWS)
+    land(orders, f"{root}/orders", [2, 1, 3])
+    land(items, f"{root}/items", [1, 2, 3])
+    got = daily_sales_stream(spark, f"{root}/orders", f"{root}/items", lake, "d", f"{root}/ck", compact_every=1)
+    assert lake.loads("gold_stream", "d_orders_log_compacted")
+    want = daily_sales(silver.clean_orders(orders), silver.clean_order_items(items))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_daily_sales_stream_moves_lines_with_a_new_order_date_and_survives_restart(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     lake = Lake.of(spark, f"{root}/lake")

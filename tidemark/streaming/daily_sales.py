@@ -13,6 +13,9 @@ touched orders, not to the history.
 Replays are idempotent: the "before" state reads only loads numbered below
 the batch id, and each version of the daily table is stored as the load of
 its batch, so a batch replayed after a restart recomputes the same version.
+Every few batches the two change logs are compacted (newest raw row per
+key), so finding the touched orders scans a compacted version plus the
+recent loads rather than the whole history.
 Lines may arrive before or long after their order; nothing is dropped for
 lateness, and an order's newer version moves its lines to the new date.
 
@@ -30,9 +33,11 @@ from tidemark.plans import gold, silver
 from tidemark.plans.gold import date_key
 from tidemark.schemas import RAW_ORDER_ITEMS, RAW_ORDERS
 from tidemark.sources.lake import Lake, checkpoint_root, new_version
-from tidemark.streaming.upsert import BATCH_COL, read_landing
+from tidemark.streaming.upsert import BATCH_COL, compact_log, read_landing, read_log_below
 
 LAYER = "gold_stream"
+# Batches between compactions of the order and line change logs.
+COMPACT_EVERY = 8
 DAILY_SCHEMA = "date_key int, sales decimal(31,2), orders bigint"
 CONTRIBUTION_SCHEMA = "date_key int, order_id bigint, sales decimal(31,2)"
 
@@ -69,7 +74,13 @@ def _contributions_of(
 
 
 def daily_sales_stream(
-    spark: SparkSession, orders_landing: str, lines_landing: str, lake: Lake, name: str, checkpoint: str
+    spark: SparkSession,
+    orders_landing: str,
+    lines_landing: str,
+    lake: Lake,
+    name: str,
+    checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Run the daily sales stream over the two landing folders until no landed rows remain; return the daily table."""
     orders_log, lines_log, daily_name = f"{name}_orders_log", f"{name}_lines_log", f"{name}_daily"
@@ -97,7 +108,7 @@ def daily_sales_stream(
         written_lines = lake.append(new_lines, LAYER, lines_log, batch_id)
         written_orders = lake.append(new_orders, LAYER, orders_log, batch_id)
 
-        after_lines = lake.read_log(LAYER, lines_log, below=batch_id + 1)
+        after_lines = read_log_below(lake, LAYER, lines_log, below=batch_id + 1)
         line_orders = after_lines.join(written_lines.select("order_item_id"), "order_item_id", "left_semi")
         touched = (
             written_orders.select("order_id")
@@ -107,11 +118,13 @@ def daily_sales_stream(
         )
         before = _contributions_of(
             spark,
-            lake.read_log(LAYER, orders_log, below=batch_id),
-            lake.read_log(LAYER, lines_log, below=batch_id),
+            read_log_below(lake, LAYER, orders_log, below=batch_id),
+            read_log_below(lake, LAYER, lines_log, below=batch_id),
             touched,
         )
-        after = _contributions_of(spark, lake.read_log(LAYER, orders_log, below=batch_id + 1), after_lines, touched)
+        after = _contributions_of(
+            spark, read_log_below(lake, LAYER, orders_log, below=batch_id + 1), after_lines, touched
+        )
         delta = after.select("date_key", "sales", F.lit(1).cast("long").alias("orders")).unionByName(
             before.select("date_key", (-F.col("sales")).alias("sales"), F.lit(-1).cast("long").alias("orders"))
         )
@@ -129,6 +142,9 @@ def daily_sales_stream(
             .where(F.col("orders") > 0)
         )
         lake.append(merged, LAYER, daily_name, batch_id)
+        if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            compact_log(lake, orders_log, "order_id", "updated_at", batch_id, LAYER)
+            compact_log(lake, lines_log, "order_item_id", None, batch_id, LAYER)
 
     query = (
         orders_in.unionByName(lines_in)

@@ -48,40 +48,44 @@ def read_landing(spark: SparkSession, landing_dir: str, table: RawTable, files_p
 THROUGH_COL = "_through_batch"
 
 
-def compact_log(lake: Lake, log_name: str, key: str, cursor: str | None, through: int) -> None:
-    """Fold the change log up to batch `through` into one snapshot holding
-    the newest raw row per key (load columns kept, so ties still resolve as
-    in the batch job), tagged with `through`. Readers then read that
-    snapshot plus only the later loads; the log itself is left as is."""
-    base = lake.read_log(STREAM_LAYER, log_name, below=through + 1)
-    if base is None:
+def _compacted(log_name: str) -> str:
+    return f"{log_name}_compacted"
+
+
+def read_log_below(lake: Lake, layer: str, log_name: str, below: int | None = None) -> DataFrame | None:
+    """The change log's rows from loads numbered below `below` (all loads
+    when None): the newest compacted version that covers only such loads,
+    plus the loads after it."""
+    versions = [v for v in lake.loads(layer, _compacted(log_name)) if below is None or v < below]
+    loads = lake.read_log(layer, log_name, below=below)
+    if not versions:
+        return None if loads is None else loads.drop("load")
+    through = versions[-1]
+    rows = lake.read_load(layer, _compacted(log_name), through).drop(THROUGH_COL)
+    if loads is not None and any(n > through for n in lake.loads(layer, log_name) if below is None or n < below):
+        rows = rows.unionByName(loads.where(F.col("load") > F.lit(through)).drop("load"), allowMissingColumns=True)
+    return rows
+
+
+def compact_log(
+    lake: Lake, log_name: str, key: str, cursor: str | None, through: int, layer: str = STREAM_LAYER
+) -> None:
+    """Fold the change log up to batch `through` into a compacted version
+    holding the newest raw row per key (load columns kept, so ties still
+    resolve as in the batch job), stored as version `through`. Readers then
+    read that version plus only the later loads; the log itself is left as
+    is, and re-running a compaction rewrites the same version."""
+    rows = read_log_below(lake, layer, log_name, below=through + 1)
+    if rows is None:
         return
-    previous = lake.current(STREAM_LAYER, f"{log_name}_compacted")
-    rows = base.drop("load")
-    if previous is not None:
-        done = previous.agg(F.max(THROUGH_COL)).first()[0]
-        rows = previous.drop(THROUGH_COL).unionByName(
-            base.where(F.col("load") > F.lit(done)).drop("load"), allowMissingColumns=True
-        )
     order = (silver.LANDING_ORDER if cursor else ("_generation_id", *silver.LANDING_ORDER)) + (BATCH_COL,)
     newest = latest_per_key(rows, key, cursor, *order)
-    lake.publish(newest.withColumn(THROUGH_COL, F.lit(through).cast("long")), STREAM_LAYER, f"{log_name}_compacted")
+    lake.append(newest.withColumn(THROUGH_COL, F.lit(through).cast("long")), layer, _compacted(log_name), through)
 
 
 def read_maintained(lake: Lake, log_name: str) -> DataFrame | None:
-    """The newest compacted snapshot plus every load after it (or the whole
-    log when nothing was compacted)."""
-    compacted = lake.current(STREAM_LAYER, f"{log_name}_compacted")
-    if compacted is None:
-        log = lake.read_log(STREAM_LAYER, log_name)
-        return None if log is None else log.drop("load")
-    done = compacted.agg(F.max(THROUGH_COL)).first()[0]
-    later = [n for n in lake.loads(STREAM_LAYER, log_name) if n > done]
-    rows = compacted.drop(THROUGH_COL)
-    if later:
-        log = lake.read_log(STREAM_LAYER, log_name).where(F.col("load") > F.lit(done)).drop("load")
-        rows = rows.unionByName(log, allowMissingColumns=True)
-    return rows
+    """Every row of the change log, through the newest compacted version."""
+    return read_log_below(lake, STREAM_LAYER, log_name)
 
 
 def upsert_stream(
