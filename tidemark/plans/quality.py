@@ -559,45 +559,43 @@ def row_count_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) of the tests and profiles over the raw tables.
 
-with_star_sql = gold.with_star_sql
-with_silver_sql = silver.with_silver_sql
 
-CHECK_EXPRESSION_IS_TRUE_SQL = with_silver_sql(
+CHECK_EXPRESSION_IS_TRUE_SQL = silver.with_silver_sql(
     "SELECT * FROM stg_order_items WHERE NOT coalesce(quantity > 0 AND unit_price >= 0, true)"
 )
 
-CHECK_UNIQUE_COMBINATION_SQL = with_star_sql(
+CHECK_UNIQUE_COMBINATION_SQL = gold.with_star_sql(
     "SELECT order_id, product_key, count(*) AS n_records FROM fact_sales GROUP BY 1, 2 HAVING count(*) > 1"
 )
 
-CHECK_AT_LEAST_ONE_SQL = with_silver_sql(
+CHECK_AT_LEAST_ONE_SQL = silver.with_silver_sql(
     "SELECT payment_method, count(*) AS rows FROM stg_payments GROUP BY 1 HAVING count(payment_date) = 0"
 )
 
-CHECK_NOT_CONSTANT_SQL = with_star_sql(
+CHECK_NOT_CONSTANT_SQL = gold.with_star_sql(
     "SELECT category, max(price) AS price, count(*) AS rows FROM dim_product GROUP BY 1 HAVING count(DISTINCT price) = 1"
 )
 
 CHECK_NOT_EMPTY_STRING_SQL = "SELECT _raw_id, order_id, status FROM raw_orders WHERE trim(status) = ''"
 
-CHECK_NOT_NULL_PROPORTION_SQL = with_silver_sql("""
+CHECK_NOT_NULL_PROPORTION_SQL = silver.with_silver_sql("""
 SELECT country, share, rows FROM (
   SELECT country, CAST(count(phone) AS DOUBLE) / count(*) AS share, count(*) AS rows FROM stg_customers GROUP BY 1)
 WHERE share < 0.75 OR share > 1
 """)
 
-CHECK_RELATIONSHIPS_WHERE_SQL = with_silver_sql("""
+CHECK_RELATIONSHIPS_WHERE_SQL = silver.with_silver_sql("""
 SELECT payment_id, order_id FROM stg_payments
 WHERE payment_status = 'PAID' AND order_id IS NOT NULL
   AND order_id NOT IN (SELECT order_id FROM stg_orders WHERE status IN ('COMPLETED', 'RETURNED') AND order_id IS NOT NULL)
 """)
 
-CHECK_NOT_ACCEPTED_VALUES_SQL = with_silver_sql("""
+CHECK_NOT_ACCEPTED_VALUES_SQL = silver.with_silver_sql("""
 SELECT payment_method AS value, count(*) AS n_records FROM stg_payments
 WHERE payment_method IN ('CRYPTO', 'GIFT_CARD') GROUP BY 1
 """)
 
-CHECK_SEQUENTIAL_VALUES_SQL = with_silver_sql("""
+CHECK_SEQUENTIAL_VALUES_SQL = silver.with_silver_sql("""
 SELECT order_id, order_item_id, previous_order_item_id FROM (
   SELECT order_id, order_item_id,
          lag(order_item_id) OVER (PARTITION BY order_id ORDER BY order_item_id) AS previous_order_item_id
@@ -605,23 +603,23 @@ SELECT order_id, order_item_id, previous_order_item_id FROM (
 WHERE previous_order_item_id IS NOT NULL AND order_item_id IS DISTINCT FROM previous_order_item_id + 1
 """)
 
-CHECK_ACCEPTED_RANGE_SQL = with_silver_sql(
+CHECK_ACCEPTED_RANGE_SQL = silver.with_silver_sql(
     "SELECT order_item_id, quantity FROM stg_order_items WHERE quantity < 1 OR quantity > 100"
 )
 
-CHECK_RECENCY_SQL = with_silver_sql("""
+CHECK_RECENCY_SQL = silver.with_silver_sql("""
 SELECT max(updated_at) AS most_recent, TIMESTAMPTZ '2026-06-29 00:00:00+00' AS threshold,
        (max(updated_at) IS NULL OR max(updated_at) < TIMESTAMPTZ '2026-06-29 00:00:00+00') AS failed
 FROM stg_orders
 """)
 
-CHECK_COLUMNS_EQUAL_SQL = with_silver_sql("""
+CHECK_COLUMNS_EQUAL_SQL = silver.with_silver_sql("""
 SELECT p.payment_id, p.order_id, p.amount, o.total_amount
 FROM stg_payments p JOIN stg_orders o ON p.order_id = o.order_id
 WHERE p.amount <> o.total_amount
 """)
 
-CHECK_EQUAL_ROWCOUNT_SQL = with_star_sql("""
+CHECK_EQUAL_ROWCOUNT_SQL = gold.with_star_sql("""
 SELECT coalesce(a.order_id, b.order_id) AS order_id, coalesce(a.n, 0) AS model_rows, coalesce(b.n, 0) AS compare_rows,
        abs(coalesce(a.n, 0) - coalesce(b.n, 0)) AS difference
 FROM (SELECT order_id, count(*) AS n FROM fact_sales GROUP BY 1) a
@@ -629,7 +627,7 @@ FULL JOIN (SELECT order_id, count(*) AS n FROM stg_order_items GROUP BY 1) b ON
 WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
 """)
 
-CHECK_FEWER_ROWS_THAN_SQL = with_star_sql("""
+CHECK_FEWER_ROWS_THAN_SQL = gold.with_star_sql("""
 SELECT m AS model_rows, c AS compare_rows, CASE WHEN m < c THEN 0 WHEN m = c THEN 1 ELSE m - c END AS failures
 FROM (SELECT (SELECT count(*) FROM fact_sales) AS m, (SELECT count(*) FROM raw_order_items) AS c)
 """)
@@ -641,7 +639,7 @@ rolled AS (
   ON o.order_id = t.order_id)
 """
 
-CHECK_EQUALITY_SQL = with_silver_sql(
+CHECK_EQUALITY_SQL = silver.with_silver_sql(
     """
 SELECT 'a_minus_b' AS which_diff, * FROM (SELECT order_id, total_amount FROM stg_orders EXCEPT SELECT order_id, total_amount FROM rolled)
 UNION ALL
@@ -650,7 +648,7 @@ SELECT 'b_minus_a' AS which_diff, * FROM (SELECT order_id, total_amount FROM rol
     extra_ctes=_ROLLED_SQL,
 )
 
-CHECK_CARDINALITY_EQUALITY_SQL = with_silver_sql(
+CHECK_CARDINALITY_EQUALITY_SQL = silver.with_silver_sql(
     """
 SELECT 'model' AS side, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
 UNION ALL
@@ -720,7 +718,7 @@ SILVER_SUITE_BODY = (
         ]
     )
 )
-SILVER_CHECKS_SQL = with_silver_sql(SILVER_SUITE_BODY)
+SILVER_CHECKS_SQL = silver.with_silver_sql(SILVER_SUITE_BODY)
 
 GOLD_SUITE_BODY = (
     _suite_sql(
@@ -739,7 +737,7 @@ GOLD_SUITE_BODY = (
         ]
     )
 )
-GOLD_CHECKS_SQL = with_star_sql(GOLD_SUITE_BODY)
+GOLD_CHECKS_SQL = gold.with_star_sql(GOLD_SUITE_BODY)
 
 
 def _current_sql(name: str) -> str:
@@ -812,7 +810,7 @@ def _null_sql(name: str) -> str:
 
 NULL_REPORT_SQL = "\nUNION ALL\n".join(_null_sql(n) for n in RAW_TABLES)
 
-VALUE_DISTRIBUTION_CHECK_SQL = with_silver_sql("""
+VALUE_DISTRIBUTION_CHECK_SQL = silver.with_silver_sql("""
 SELECT status, orders, share, lower, upper, share >= lower AND share <= upper AS passed FROM (
   SELECT status, count(*) AS orders, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share,
          CASE status WHEN 'COMPLETED' THEN 0.5 WHEN 'PENDING' THEN 0.0 WHEN 'CANCELLED' THEN 0.0 WHEN 'RETURNED' THEN 0.0 ELSE 0.0 END::DOUBLE AS lower,
@@ -820,7 +818,7 @@ SELECT status, orders, share, lower, upper, share >= lower AND share <= upper AS
   FROM stg_orders GROUP BY status)
 """)
 
-ROW_COUNT_VALIDATION_SQL = with_star_sql(
+ROW_COUNT_VALIDATION_SQL = gold.with_star_sql(
     "\nUNION ALL\n".join(
         f"SELECT '{layer}' AS layer, '{t}' AS table_name, count(*) AS rows, count(*) >= 1 AS passed FROM {t}"
         for layer, t in [("raw", n) for n in RAW_TABLES]
