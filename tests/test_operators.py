@@ -164,3 +164,15 @@ def test_with_neighbour_matches_brute_force(spark):
         vals = sorted(v for gg, v in data if gg == g)
         for i, v in enumerate(vals):
             assert got[(g, v)] == (vals[i - 1] if i else None)
+
+
+def test_date_spine_other_periods(spark):
+    bounds = spark.createDataFrame([(dt.date(2024, 1, 1), dt.date(2024, 7, 1))], "start date, end date")
+    assert [r[0].month for r in date_spine(bounds, "quarter").collect()] == [1, 4]
+    assert len(date_spine(bounds, "week").collect()) == 26
+    hours = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1, 22), dt.datetime(2024, 1, 2, 1, 30))], "start timestamp, end timestamp"
+    )
+    assert [r[0].hour for r in date_spine(hours, "hour").collect()] == [22, 23, 0, 1]
+    with pytest.raises(ValueError):
+        date_spine(bounds, "fortnight")
