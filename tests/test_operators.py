@@ -176,3 +176,33 @@ def test_date_spine_other_periods(spark):
     assert [r[0].hour for r in date_spine(hours, "hour").collect()] == [22, 23, 0, 1]
     with pytest.raises(ValueError):
         date_spine(bounds, "fortnight")
+
+
+def test_pivot_options(spark):
+    df = spark.createDataFrame([("S", 1), ("S", 1), ("M", 3), ("L", 5)], "size string, n int")
+    out = pivot(df.withColumn("k", F.lit(1)), ["k"], "n", ["2"], cmp=">", agg="sum", prefix="over ", quote_identifiers=False)
+    assert out.columns == ["k", "over_2"] and out.first()["over_2"] == 2
+    distinct = pivot(df.withColumn("k", F.lit(1)), ["k"], "size", ["S"], agg="count", distinct=True, then_value=1, else_value=0)
+    assert distinct.first()["S"] == 2
+
+
+def test_union_relations_where_override_and_include(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "id int, name string")
+    b = spark.createDataFrame([(3, "z")], "id int, name string")
+    out = union_relations([a, b], ["a", "b"], column_override={"id": "bigint"}, include=["id"], where="id > 1")
+    assert out.columns == ["_source_relation", "id"] and dict(out.dtypes)["id"] == "bigint"
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 2), ("b", 3)]
+
+
+def test_unpivot_remove_and_legacy_keys(spark):
+    from tidemark.functions import surrogate_key
+
+    df = spark.createDataFrame([(1, "a", 2.5, True)], "id int, s string, d double, b boolean")
+    rows = sorted(tuple(r) for r in unpivot(df, exclude=["id"], remove=["d"]).collect())
+    assert rows == [(1, "b", "true"), (1, "s", "a")]
+    keys = spark.createDataFrame([("a", None)], "x string, y string").select(
+        surrogate_key("x", "y", legacy_nulls=True).alias("k")
+    )
+    import hashlib
+
+    assert keys.first().k == hashlib.md5(b"a-").hexdigest()
