@@ -44,3 +44,14 @@ def test_failed_append_does_not_move_the_cursor(spark):
     appended = incremental_sync(lake, fixed, "orders", "updated_at", RUN, 1)
     assert sorted(r.order_id for r in appended.collect()) == [3, 4, 5, 6]
     assert lake.loads(BRONZE_LAYER, "orders") == [1, 2]
+
+
+def test_readers_skip_a_snapshot_without_its_commit_marker(spark):
+    import os
+
+    lake = Lake.of(spark, tempfile.mkdtemp(prefix="lake-"))
+    lake.publish(spark.range(3), "gold", "t")
+    half = f"{lake.path('gold', 't')}/snapshot=99999999999999999999-half"
+    spark.range(7).write.parquet(half)
+    os.remove(f"{half}/_SUCCESS")
+    assert lake.current("gold", "t").count() == 3
