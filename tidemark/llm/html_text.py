@@ -23,9 +23,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.sampling import hashed_sample
 from tidemark.sources.tables import read_table
 
-SAMPLE_PAGES = 2000
+#: Pages that the classifier learns from, about.
+SAMPLE_PAGES = 1000
 #: Capacity between blocks that follow each other, and between neighbours within one parent.
 FOLLOWS, SAME_PARENT = 0.5, 1.0
 
@@ -209,13 +211,13 @@ def main_blocks(html: str | None, weights: np.ndarray) -> list[str]:
     return [b.text for b, content in zip(blocks, minimum_cut(gain, edges)) if content]
 
 
-def main_text(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> Column:
+def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> Column:
     """A column for `pages`: each page's main text, its blocks joined by an empty line.
 
     NULL and empty pages, and pages without main text, give an empty text. The costs are
-    learnt from `sample_pages` pages, drawn by a hash of their html.
+    learnt from about `sample_pages` pages, drawn by a hash of their id.
     """
-    sample = pages.select(F.col(html_col).alias("html")).where(F.length(html_col) > 0).orderBy(F.xxhash64("html"), "html").limit(sample_pages)
+    sample = hashed_sample(pages, id_col, sample_pages).select(F.col(html_col).alias("html")).where(F.length("html") > 0)
     weights = fit_costs([r["html"] for r in sample.collect()])
 
     @F.pandas_udf("string")

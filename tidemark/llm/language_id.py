@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.sampling import hashed_sample
 from tidemark.sources.staging import stage
 from tidemark.sources.tables import read_table
 
-#: Documents of known language that the text model learns from, at most.
+#: Documents that the text model learns from, about.
 SAMPLE_DOCUMENTS = 10_000
 TRIPLE_CODES = 1 << 14
 #: Letter triples of a text overlap and repeat, so together they weigh as much as this many independent ones.
@@ -61,7 +62,7 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> TextModel:
-    """Learn from rows (text, lang); rows with a NULL in either do not count."""
+    """Learn from rows (doc_id, text, lang); rows with a NULL in either do not count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -72,8 +73,7 @@ def fit_text_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
             codes = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(codes)), pa.array(codes), pa.array(counts[codes])], ["lang", "code", "n"])
 
-    known = docs.select("text", "lang").where("text is not null and lang is not null")
-    sample = known.orderBy(F.xxhash64("text"), "lang").limit(sample_documents).repartition(16)
+    sample = hashed_sample(docs, "doc_id", sample_documents).select("text", "lang").where("text is not null and lang is not null")
     rows = sample.mapInArrow(count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
     counts = np.full((TRIPLE_CODES, len(languages)), 0.5)
@@ -100,7 +100,7 @@ def _smoothed(counts: Column, pages: Column, parent: Column) -> Column:
 def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """(page_id, url, host, declared, text_lang, lang, probability) for every row of `pages`.
 
-    `docs` (text, lang) teaches the languages. NULL or empty html has no text evidence and no
+    `docs` (doc_id, text, lang) teaches the languages. NULL or empty html has no text evidence and no
     declaration, so its host decides; a NULL url lies on the host ''. Without any document of
     known language, `text_lang`, `lang` and `probability` are NULL.
     """

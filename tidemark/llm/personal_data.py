@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.sampling import hashed_sample
 from tidemark.llm.sequence_tagger import SequenceTagger
 from tidemark.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents with personal data that the tagger learns from, at most.
-SAMPLE_DOCUMENTS = 600
+#: Documents that the tagger learns from, about.
+SAMPLE_DOCUMENTS = 6000
 WINDOW, STRIDE = 64, 32
 WINDOWS_AT_ONCE = 4096
 #: Least log-odds of a tagged span against plain text.
@@ -152,13 +153,12 @@ def training_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(xs).reshape(-1, WINDOW).T, np.array(ys).reshape(-1, WINDOW).T
 
 
-def fit_tagger(docs: DataFrame, text_col: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> SequenceTagger | None:
-    """Train on at most `sample_documents` texts with an at sign or digits, drawn by a hash; None if no text has a span.
+def fit_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> SequenceTagger | None:
+    """Train on about `sample_documents` texts, drawn by a hash of their id; None if none of them has a span.
 
     Only the surroundings of such signs are read to the driver, not whole texts.
     """
-    signed = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("@|[0-9].{0,3}[0-9]"))
-    sample = signed.select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(sample_documents)
+    sample = hashed_sample(docs, id_col, sample_documents).select(F.col(text_col).alias("text")).where(F.col("text").rlike("@|[0-9].{0,3}[0-9]"))
     around = F.regexp_extract_all("text", F.lit(r"(?s)[^@0-9]{0,64}[@0-9].{0,160}"), F.lit(0))
     rows = sample.select(F.slice(around, 1, 8).alias("parts")).collect()
     x, y = training_windows([part for row in rows for part in row["parts"]])
