@@ -5,6 +5,8 @@ import json
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tidemark.schemas import CUSTOMER_CSV, PRODUCT_FEED
 from tidemark.sources.customer_csv import ingest_customer_csv, parse_customer_csv, typed_customers
 from tidemark.sources.lake import Lake
@@ -56,6 +58,15 @@ def test_customer_csv_parsing(spark):
     assert good[8].first_name == 'Ann "A" Lee' and good[9].first_name is None and good[9].country is None
 
 
+def test_customer_csv_takes_very_long_fields_and_lines(spark):
+    # Made-up lines: one long quoted field, one line of very many fields.
+    long_name = "a, " * 13_000
+    rows = [("f.csv", 2, f'1,"{long_name}",Lee,,,,,'), ("f.csv", 3, "," * 30_000)]
+    parsed = parse_customer_csv(spark.createDataFrame(rows, CUSTOMER_CSV))
+    assert {r.line_no: r.reason for r in parsed.collect()} == {2: None, 3: "field_count"}
+    assert typed_customers(parsed).first().first_name == long_name
+
+
 def test_customer_csv_job_writes_quarantine(spark):
     lake = Lake.of(spark, tempfile.mkdtemp(prefix="lake-"))
     lines = spark.createDataFrame(CSV_LINES, CUSTOMER_CSV)
@@ -104,6 +115,30 @@ def test_product_feed_parsing(spark):
     assert first.price == Decimal("12.35") and first.source_updated_at == dt.datetime(2025, 1, 2, 3, 4, 5)
 
 
+def test_product_feed_takes_one_object_and_exact_values(spark):
+    # Made-up responses.
+    bodies = [
+        '{"id":1} x',
+        '{"id":2}{"id":22}',
+        _body(id=3, price="1.00499999999999", updated_at="12:30"),
+        _body(id=4, updated_at="2025-01-02T03:04:05"),
+        _body(id=5, updated_at="2025-01-02T03:04:05+02:00"),
+        _body(id=6, updated_at="2025-01-02"),
+    ]
+    rows = [(i, dt.datetime(2025, 1, 1), "u", 200, body) for i, body in enumerate(bodies)]
+    parsed = parse_product_feed(spark.createDataFrame(rows, PRODUCT_FEED))
+    assert {r.response_id: r.reason for r in parsed.collect() if r.reason} == {0: "not_a_json_object", 1: "not_a_json_object"}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        unix = F.unix_timestamp("source_updated_at").alias("at")
+        products = {r.product_id: r for r in typed_products(parsed).select("product_id", "price", unix).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    at = lambda *x: int(dt.datetime(*x, tzinfo=dt.timezone.utc).timestamp())
+    assert products[3].price == Decimal("1.00") and products[3].at is None
+    assert products[4].at == at(2025, 1, 2, 3, 4, 5) and products[5].at == at(2025, 1, 2, 1, 4, 5) and products[6].at == at(2025, 1, 2)
+
+
 def test_read_csv_and_json_files_keep_bad_records(spark, scratch):
     from pyspark.sql import types as T
 

@@ -9,7 +9,7 @@ with the reason. Of the usable ones, each product keeps its latest fetch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,14 +37,15 @@ PRODUCTS_LAYER = "ingest"
 
 
 def parse_product_feed(feed: DataFrame) -> DataFrame:
-    """Every distinct response with its parsed body and a `reason` that is
+    """Every landed response with its parsed body and a `reason` that is
     NULL for a usable response."""
-    responses = feed.dropDuplicates(["response_id"])
     body = F.col("body")
-    is_object = F.json_object_keys(body).isNotNull()
+    # As the only element of an array, since the parser alone ignores what follows the first object.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    is_object = F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
     # The id must be a JSON integer: its raw text is digits only.
     id_text = F.get_json_object(body, "$.id")
-    parsed = responses.withColumn(
+    parsed = feed.withColumn(
         "doc", F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false"})
     )
     reason = (
@@ -57,11 +58,21 @@ def parse_product_feed(feed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+def _utc_timestamp(text: Column) -> Column:
+    """A timestamp from ISO text with a full date; text without a zone is UTC, other text NULL."""
+    zoned = text.rlike(r"[0-9]\s*(Z|UTC|GMT|[+-][0-9]{1,2}(:?[0-9]{2})?)$")
+    utc = (
+        F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]"), F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))))
+    )
+    return utc.try_cast("timestamp")
+
+
 def typed_products(parsed: DataFrame) -> DataFrame:
     """One row per product id: its usable response with the latest
     fetched_at, then the larger response_id."""
     usable = parsed.where(F.col("reason").isNull())
-    price = F.trim(F.col("doc.price")).try_cast("decimal(38,10)").try_cast("decimal(10,2)")
+    price = F.trim(F.col("doc.price")).try_cast("decimal(10,2)")
     rows = usable.select(
         F.col("doc.id").alias("product_id"),
         F.col("doc.title").alias("title"),
@@ -71,7 +82,7 @@ def typed_products(parsed: DataFrame) -> DataFrame:
         F.col("doc.in_stock").alias("in_stock"),
         F.col("doc.rating.rate").alias("rating_rate"),
         F.col("doc.rating.count").alias("rating_count"),
-        F.col("doc.updated_at").try_cast("timestamp").alias("source_updated_at"),
+        _utc_timestamp(F.trim(F.col("doc.updated_at"))).alias("source_updated_at"),
         "response_id",
         "fetched_at",
     )
@@ -80,7 +91,8 @@ def typed_products(parsed: DataFrame) -> DataFrame:
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Unusable input with the reason it was set aside."""
-    return parsed.where(F.col("reason").isNotNull()).select("response_id", "fetched_at", "http_status", "reason")
+    unusable = parsed.where(F.col("reason").isNotNull())
+    return unusable.select("response_id", "fetched_at", "http_status", "reason").dropDuplicates(["response_id"])
 
 
 def ingest_product_feed(lake: Lake, feed: DataFrame) -> DataFrame:
@@ -105,7 +117,7 @@ FROM (
          json_extract_string(body, '$.title') AS title,
          json_extract_string(body, '$.category') AS category,
          json_extract_string(body, '$.brand') AS brand,
-         TRY_CAST(TRY_CAST(trim(json_extract_string(body, '$.price')) AS DECIMAL(38,10)) AS DECIMAL(10,2)) AS price,
+         TRY_CAST(trim(json_extract_string(body, '$.price')) AS DECIMAL(10,2)) AS price,
          TRY_CAST(json_extract(body, '$.in_stock') AS BOOLEAN) AS in_stock,
          TRY_CAST(json_extract(body, '$.rating.rate') AS DOUBLE) AS rating_rate,
          TRY_CAST(json_extract(body, '$.rating.count') AS BIGINT) AS rating_count,
