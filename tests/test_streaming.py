@@ -117,6 +117,17 @@ def test_daily_sales_stream_moves_lines_with_a_new_order_date_and_survives_resta
     assert 20250103 in {r.date_key for r in final.collect()}
 
 
+def test_daily_sales_stream_tells_versions_of_one_millisecond_apart(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    newer, older = (ts(5) + dt.timedelta(microseconds=m) for m in (123_900, 123_100))
+    orders = raw_orders(spark, [(1, 1, D(2025, 3, 2), "completed", 10, newer, 1, 1), (1, 1, D(2025, 3, 1), "pending", 10, older, 2, 1)])
+    items = raw_items(spark, [(10, 1, 7, 1, 2.5, 1, 1, 1)])
+    land(orders, f"{root}/orders", [1, 2])
+    land(items, f"{root}/items", [1])
+    got = daily_sales_stream(spark, f"{root}/orders", f"{root}/items", Lake.of(spark, f"{root}/lake"), "d", f"{root}/ck")
+    assert [r.date_key for r in got.collect()] == [20250302]
+
+
 def test_bronze_stream_append_lands_each_file_once(spark):
     from tidemark.plans.bronze import source_rows
     from tidemark.streaming.bronze_append import bronze_stream_append

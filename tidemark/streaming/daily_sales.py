@@ -84,20 +84,13 @@ def daily_sales_stream(
 ) -> DataFrame:
     """Run the daily sales stream over the two landing folders until no landed rows remain; return the daily table."""
     orders_log, lines_log, daily_name = f"{name}_orders_log", f"{name}_lines_log", f"{name}_daily"
-    orders_in = read_landing(spark, orders_landing, RAW_ORDERS).select(
-        F.lit("order").alias("kind"), F.to_json(F.struct("*")).alias("row")
-    )
-    lines_in = read_landing(spark, lines_landing, RAW_ORDER_ITEMS).select(
-        F.lit("line").alias("kind"), F.to_json(F.struct("*")).alias("row")
-    )
+    # Each row fills one of two typed columns and leaves the other NULL.
+    orders_in = read_landing(spark, orders_landing, RAW_ORDERS).select(F.struct("*").alias("order"))
+    lines_in = read_landing(spark, lines_landing, RAW_ORDER_ITEMS).select(F.struct("*").alias("line"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        raw_orders = batch.where(F.col("kind") == "order").select(
-            F.from_json("row", RAW_ORDERS.schema).alias("r")
-        ).select("r.*")
-        raw_lines = batch.where(F.col("kind") == "line").select(
-            F.from_json("row", RAW_ORDER_ITEMS.schema).alias("r")
-        ).select("r.*")
+        raw_orders = batch.where(F.col("order").isNotNull()).select("order.*")
+        raw_lines = batch.where(F.col("line").isNotNull()).select("line.*")
         batch_col = F.lit(batch_id).cast("long")
         new_orders = latest_per_key(raw_orders, "order_id", "updated_at", *silver.LANDING_ORDER).withColumn(
             BATCH_COL, batch_col
@@ -147,7 +140,7 @@ def daily_sales_stream(
             compact_log(lake, lines_log, "order_item_id", None, batch_id, LAYER)
 
     query = (
-        orders_in.unionByName(lines_in)
+        orders_in.unionByName(lines_in, allowMissingColumns=True)
         .writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
