@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import salted_join
 from tidemark.plans import silver
 
 # Payment methods assigned by `method_index`, in index order.
@@ -17,12 +18,11 @@ def reprice_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each line's unit price becomes its product's current price; lines with
     no product, an unknown product or a product without a price keep theirs.
 
-    The catalog side is one row per product, so the join cannot fan out; a
-    hot product is handled by adaptive skew splitting or a broadcast of the
-    catalog when its measured size allows.
+    The catalog side is one row per product, so the join cannot fan out. The
+    lines are salted, so a product with a third of them is spread over tasks.
     """
-    catalog = products.select(F.col("product_id").alias("__pid"), F.col("price").alias("__price"))
-    joined = lines.join(catalog, lines["product_id"] == catalog["__pid"], "left")
+    catalog = products.select("product_id", F.col("price").alias("__price"))
+    joined = salted_join(lines, catalog, "product_id", "left")
     return joined.select(
         "order_item_id",
         "order_id",

@@ -148,28 +148,25 @@ def product_performance(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 def top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
     """Products whose revenue rank is at most `n` (ties at the edge kept).
 
-    Per-product totals are computed before the join. The n-th greatest
-    revenue comes from Spark's bounded top-k (`orderBy().limit(n)`) as a
-    scalar subquery, every product at or above it is kept, and ranks come
-    from those at most n distinct revenues.
+    Per-product totals are computed before the join. Spark keeps only the `n`
+    best of each task before it brings the rows of the ranking together.
     """
     per_product = _per_key_orders(
         fact.select("product_key", "order_id", "line_amount", "quantity"),
         ["product_key"],
         {"revenue": "line_amount", "units": "quantity"},
     ).join(dim_product.select("product_key", "product_id", "product_name", "category"), "product_key", "inner")
-    per_product = per_product.select(
+    revenue = F.col("revenue").cast(MONEY_SUM)
+    ranked = per_product.withColumn("revenue_rank", F.rank().over(Window.orderBy(revenue.desc_nulls_last())))
+    return ranked.where(F.col("revenue_rank") <= n).select(
         "product_id",
         "product_name",
         "category",
-        F.col("revenue").cast(MONEY_SUM).alias("revenue"),
+        revenue.alias("revenue"),
         F.col("units").cast("long").alias("units"),
         F.col("orders").cast("long").alias("orders"),
+        "revenue_rank",
     )
-    cut = per_product.orderBy(F.col("revenue").desc_nulls_last()).limit(n).agg(F.min("revenue"))
-    kept = per_product.where(F.col("revenue") >= cut.scalar())
-    ranked = _rank_desc(kept, "revenue", "revenue_rank")
-    return ranked.select("product_id", "product_name", "category", "revenue", "units", "orders", "revenue_rank")
 
 
 def customer_sales_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -288,39 +285,15 @@ def refund_rate_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFram
     )
 
 
-# Relative standard deviation asked of the distinct-count sketch, and the
-# estimate below which a month's buyers are recounted exactly.
-APPROX_RSD = 0.01
-EXACT_BELOW = 200
+# Base-2 logarithm of the buyers a sketch holds exactly; beyond them its error is below 2 %.
+SKETCH_LOG_SIZE = 14
 
 
 def approx_distinct_buyers(fact: DataFrame) -> DataFrame:
-    """Estimated distinct buyers per month with exact line counts.
-
-    The estimate is a HyperLogLog++ sketch per month (fixed memory per group
-    whatever the data size). Months whose estimate is small are recounted
-    exactly: that recount is cheap because map-side aggregation collapses a
-    month's rows to its few distinct buyers before any shuffle.
-    """
+    """Estimated distinct buyers per month, from one theta sketch per month, with exact line counts."""
     dated = _year_month(fact.select("date_key", "customer_key"))
-    est = dated.groupBy("year", "month").agg(
-        F.approx_count_distinct("customer_key", rsd=APPROX_RSD).alias("estimate"),
-        F.count("*").alias("lines"),
-    )
-    small = est.where(F.col("estimate") < EXACT_BELOW).select("year", "month")
-    exact = (
-        dated.join(small, ["year", "month"], "left_semi")
-        .select("year", "month", "customer_key")
-        .distinct()
-        .groupBy("year", "month")
-        .agg(F.count("customer_key").alias("exact"))
-    )
-    return est.join(exact, ["year", "month"], "left").select(
-        "year",
-        "month",
-        F.coalesce("exact", "estimate").cast("long").alias("buyers_estimate"),
-        F.col("lines").cast("long"),
-    )
+    buyers = F.theta_sketch_estimate(F.theta_sketch_agg("customer_key", SKETCH_LOG_SIZE))
+    return dated.groupBy("year", "month").agg(buyers.cast("long").alias("buyers_estimate"), F.count("*").cast("long").alias("lines"))
 
 
 # Rank accuracy of the quantile sketch: 1 / accuracy of the rows.
