@@ -16,7 +16,6 @@ from tidemark.operators.reshape import (
     histogram,
     pivot,
     select_star,
-    slugify,
     union_relations,
     unpivot,
 )
@@ -42,8 +41,6 @@ def test_pivot_counts_misses_as_else_value(spark):
     df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("M", "red"), ("L", "blue's")], "size string, color string")
     out = pivot(df, ["size"], "color", ["red", "blue's"]).orderBy("size").collect()
     assert [tuple(r) for r in out] == [("L", 0, 1), ("M", 1, 0), ("S", 1, 0)]
-    assert slugify("Blue's Shade-2") == "blues_shade_2"
-    assert slugify("9lives") == "_9lives"
 
 
 def test_unpivot_keeps_nulls_and_casts_to_text(spark):
@@ -180,7 +177,7 @@ def test_date_spine_other_periods(spark):
 
 def test_pivot_options(spark):
     df = spark.createDataFrame([("S", 1), ("S", 1), ("M", 3), ("L", 5)], "size string, n int")
-    out = pivot(df.withColumn("k", F.lit(1)), ["k"], "n", ["2"], cmp=">", agg="sum", prefix="over ", quote_identifiers=False)
+    out = pivot(df.withColumn("k", F.lit(1)), ["k"], "n", ["2"], cmp=">", agg="sum", prefix="over_")
     assert out.columns == ["k", "over_2"] and out.first()["over_2"] == 2
     distinct = pivot(df.withColumn("k", F.lit(1)), ["k"], "size", ["S"], agg="count", distinct=True, then_value=1, else_value=0)
     assert distinct.first()["S"] == 2

@@ -7,7 +7,6 @@ none loops over rows on the driver.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,17 +34,6 @@ _AGGS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def slugify(text: str) -> str:
-    """Column-name form of a value: lower case, runs of spaces and dashes to
-    '_', other characters outside [a-z0-9_] dropped, '_' before a leading
-    digit."""
-    if not text:
-        return ""
-    s = re.sub(r"[ -]+", "_", text.lower())
-    s = re.sub(r"[^a-z0-9_]+", "", s)
-    return "_" + s if s[:1].isdigit() else s
-
-
 def pivot_columns(
     column: str,
     values: Sequence[str],
@@ -56,14 +44,12 @@ def pivot_columns(
     suffix: str = "",
     then_value=1,
     else_value=0,
-    quote_identifiers: bool = True,
     distinct: bool = False,
     aliases: Sequence[str] | None = None,
 ) -> list[Column]:
     """One conditional aggregate per value: `agg(when(column cmp value,
     then_value).otherwise(else_value))`. A miss contributes `else_value`
-    (Spark's own `pivot` would give NULL). Names are prefix+value+suffix, as
-    given or slugified when `quote_identifiers` is False."""
+    (Spark's own `pivot` would give NULL). Names are prefix+value+suffix."""
     test = _COMPARATORS[cmp]
     out = []
     for i, value in enumerate(values):
@@ -78,7 +64,7 @@ def pivot_columns(
         else:
             expr = _AGGS[agg](cell)
         name = aliases[i] if aliases else f"{prefix}{value}{suffix}"
-        out.append(expr.alias(name if quote_identifiers or aliases else slugify(name)))
+        out.append(expr.alias(name))
     return out
 
 
