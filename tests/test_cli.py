@@ -4,6 +4,7 @@ import tempfile
 
 from tidemark.__main__ import main
 from tidemark.jobs import JOBS
+from tidemark.sources.lake import Lake
 
 
 def test_list_and_run(spark, sf001, capsys):
@@ -14,6 +15,16 @@ def test_list_and_run(spark, sf001, capsys):
     assert spark.read.parquet(out).count() == JOBS["sales_trend"](spark, sf001).count()
 
 
+def test_a_failed_stage_gives_an_exit_code_and_reports_find_the_tables(spark, sf001, monkeypatch):
+    summary = JOBS["medallion_refresh"](spark, sf001)
+    failed = summary.where("status = 'failed'").count() > 0
+    assert main(["run", "medallion_refresh", "--source", sf001]) == int(failed)
+    clean = spark.createDataFrame([("silver", "ok")], "stage string, status string")
+    monkeypatch.setitem(JOBS, "medallion_refresh", lambda *_: clean)
+    assert main(["run", "medallion_refresh", "--source", sf001]) == 0
+    assert Lake.of(spark).current("silver", "stg_orders").count() > 0
+
+
 def test_explain_prints_the_plan(spark, sf001, capsys):
     assert main(["explain", "total_sales", "--source", sf001]) == 0
     assert "Physical Plan" in capsys.readouterr().out

@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)
-    return 0
+    # A summary of stages tells a scheduler that one of them failed.
+    return int({"stage", "status"} <= set(result.columns) and bool(result.where("status = 'failed'").count()))
 
 
 if __name__ == "__main__":
