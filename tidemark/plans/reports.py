@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.numeric import safe_divide
 from tidemark.plans import gold, silver
 from tidemark.sources.tables import read_table
 
@@ -279,9 +280,7 @@ def refund_rate_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFram
         "category",
         revenue.alias("revenue"),
         refunded.alias("refunded_revenue"),
-        F.when(revenue == 0, F.lit(None).cast("double"))
-        .otherwise(refunded.cast("double") / revenue.cast("double"))
-        .alias("refund_rate"),
+        safe_divide(refunded.cast("double"), revenue.cast("double")).alias("refund_rate"),
     )
 
 
