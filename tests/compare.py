@@ -15,6 +15,9 @@ RAW_VIEWS = (
     "raw_payments",
     "product_feed",
     "customer_csv",
+    "order_item_edits",
+    "customer_locations",
+    "depots",
 )
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import bronze, bronze_audit, gold, maintenance, quality, reconcile, refresh, reports, silver, transforms
+from tidemark.plans import bronze, bronze_audit, customers, delivery, gold, maintenance, products, quality, reconcile, refresh, reports
+from tidemark.plans import silver, transforms
 from tidemark.sources import customer_csv, product_feed
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,6 +33,7 @@ JOBS: dict[str, Job] = {
     "dim_product": gold.dim_product_job,
     "dim_date": gold.dim_date_job,
     "fact_sales": gold.fact_sales_job,
+    "customer_history": customers.customer_history_job,
     "medallion_refresh": refresh.medallion_refresh_job,
     # Data tests, audits and reconciliation
     "check_expression_is_true": quality.check_expression_is_true_job,
@@ -77,7 +79,15 @@ JOBS: dict[str, Job] = {
     "refund_rate_by_category": reports.refund_rate_by_category_job,
     "approx_distinct_buyers": reports.approx_distinct_buyers_job,
     "approx_order_value_quantiles": reports.approx_order_value_quantiles_job,
+    "cohort_retention": customers.cohort_retention_job,
+    "receivables_ageing": customers.receivables_ageing_job,
+    "customer_identity_groups": customers.customer_identity_groups_job,
+    "products_bought_together": products.products_bought_together_job,
+    "price_variance": products.price_variance_job,
+    "nearest_depot": delivery.nearest_depot_job,
     # Maintenance and general transforms
+    "refresh_product_catalog": products.refresh_product_catalog_job,
+    "apply_order_item_edits": maintenance.apply_order_item_edits_job,
     "reprice_lines": maintenance.reprice_lines_job,
     "rollup_order_totals": maintenance.rollup_order_totals_job,
     "scan_by_pattern": transforms.scan_by_pattern_job,

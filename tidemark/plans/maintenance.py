@@ -1,14 +1,19 @@
 """Set-based updates of the order tables: reprice lines from the catalog,
-roll order totals up from their lines, and derive the payment each order
-should have. Each is a join plus a projection; nothing updates in place."""
+roll order totals up from their lines, derive the payment each order should
+have, and correct landed lines from the source's edit log. Each is a join plus
+a projection; nothing updates in place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.skew import salted_join
 from tidemark.plans import silver
+from tidemark.schemas import STG_ORDER_ITEMS
+from tidemark.sources.lake import Lake
+from tidemark.sources.tables import read_table
 
 # Payment methods assigned by `method_index`, in index order.
 PAYMENT_METHOD_CODES = ("card", "paypal", "bank_transfer", "cash")
@@ -65,6 +70,22 @@ def derive_payments(orders: DataFrame) -> DataFrame:
     )
 
 
+def apply_order_item_edits(raw_order_items: DataFrame, edits: DataFrame) -> DataFrame:
+    """Order lines as the source holds them now: each line takes all its values
+    from its last edit, or from its last landed row if it was never edited;
+    lines whose last edit is a removal are gone. `edited_at` is the time of the
+    last edit. Applying the log again changes nothing."""
+    landed = latest_per_key(raw_order_items, "order_item_id", None, "_extracted_at", "_raw_id").alias("landed")
+    last = latest_per_key(edits, "order_item_id", "changed_at", "change_id").alias("edit")
+    joined = landed.join(last, F.col("landed.order_item_id") == F.col("edit.order_item_id"), "full")
+    edited = F.col("edit.order_item_id").isNotNull()
+    values = [
+        F.when(edited, F.col(f"edit.{f.name}")).otherwise(F.col(f"landed.{f.name}")).cast(f.dataType).alias(f.name)
+        for f in STG_ORDER_ITEMS.fields
+    ]
+    return joined.where(~F.coalesce("edit.deleted", F.lit(False))).select(*values, F.col("edit.changed_at").alias("edited_at"))
+
+
 def clean_lines_and_products(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean order lines and clean products from the landed tables."""
     return silver.clean_table(spark, source_dir, "stg_order_items"), silver.clean_table(spark, source_dir, "stg_products")
@@ -83,8 +104,31 @@ def rollup_order_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def apply_order_item_edits_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the order lines corrected from the source's edit log to Silver and return them."""
+    corrected = apply_order_item_edits(
+        read_table(spark, source_dir, "raw_order_items"), read_table(spark, source_dir, "order_item_edits")
+    )
+    return Lake.of(spark).publish(corrected, silver.SILVER_LAYER, "corrected_order_items")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables.
 
+APPLY_ORDER_ITEM_EDITS_SQL = """
+WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                 FROM order_item_edits) WHERE rn = 1),
+landed AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY _extracted_at DESC, _raw_id DESC) AS rn
+                 FROM raw_order_items) WHERE rn = 1)
+SELECT order_item_id, order_id, product_id, CAST(quantity AS INTEGER) AS quantity,
+       CAST(unit_price AS DECIMAL(10,2)) AS unit_price, edited_at
+FROM (SELECT order_item_id, order_id, product_id, quantity, unit_price, changed_at AS edited_at FROM last WHERE NOT deleted
+      UNION ALL
+      SELECT order_item_id, order_id, product_id, quantity, unit_price, NULL FROM landed
+      WHERE order_item_id NOT IN (SELECT order_item_id FROM last))
+"""
+
 REPRICE_LINES_SQL = silver.with_silver_sql("""
 SELECT l.order_item_id, l.order_id, l.product_id, l.quantity,
        CAST(coalesce(p.price, l.unit_price) AS DECIMAL(10,2)) AS unit_price

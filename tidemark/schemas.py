@@ -139,9 +139,34 @@ CUSTOMER_CSV = _struct(
     ("line", T.StringType()),
 )
 
+ORDER_ITEM_EDITS = _struct(
+    ("change_id", T.LongType()),
+    ("changed_at", T.TimestampType()),
+    ("deleted", T.BooleanType()),
+    *[(f.name, f.dataType) for f in RAW_ORDER_ITEMS.source.fields],
+)
+
+CUSTOMER_LOCATIONS = _struct(
+    ("location_id", T.LongType()),
+    ("customer_id", T.LongType()),
+    ("latitude", T.DoubleType()),
+    ("longitude", T.DoubleType()),
+    ("located_at", T.TimestampType()),
+)
+
+DEPOTS = _struct(
+    ("depot_id", T.LongType()),
+    ("depot_name", T.StringType()),
+    ("latitude", T.DoubleType()),
+    ("longitude", T.DoubleType()),
+)
+
 OTHER_TABLES: dict[str, T.StructType] = {
     "product_feed": PRODUCT_FEED,
     "customer_csv": CUSTOMER_CSV,
+    "order_item_edits": ORDER_ITEM_EDITS,
+    "customer_locations": CUSTOMER_LOCATIONS,
+    "depots": DEPOTS,
 }
 
 # Silver tables, in the column order the clean layer publishes.
