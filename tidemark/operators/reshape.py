@@ -107,20 +107,28 @@ def histogram(
 
 
 def column_values(
-    df: DataFrame, column: str, where: Column | str | None = None, max_records: int | None = None
+    df: DataFrame,
+    column: str,
+    where: Column | str | None = None,
+    max_records: int | None = None,
+    order_by: Sequence[Column] | None = None,
+    default: Sequence | None = None,
 ) -> DataFrame:
     """Distinct values of a column with counts, most frequent first.
 
-    `position` is 1 + the number of values with a greater count, or the same
-    count and a smaller value (NULL last). Counting is partially aggregated;
-    positions come from a distributed sort, and `max_records` uses Spark's
-    bounded top-k.
+    `position` numbers the values in the order of `order_by`, columns over
+    `value` and its count `n`; without it the greatest count comes first, then
+    the smaller value (NULL last). Where there are no rows, the `default` values
+    are returned with a count of 0. Counting is partially aggregated; positions
+    come from a distributed sort, and `max_records` uses Spark's bounded top-k.
     """
     from tidemark.operators.ordering import global_row_number
 
     src = df if where is None else df.where(where)
     counts = src.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
-    order = [F.col("n").desc(), F.col("value").asc_nulls_last()]
+    if default is not None and counts.isEmpty():
+        counts = df.sparkSession.createDataFrame([(v, 0) for v in default], counts.schema)
+    order = [*(order_by or [F.col("n").desc()]), F.col("value").asc_nulls_last()]
     if max_records is not None:
         counts = counts.orderBy(*order).limit(max_records)
     ranked = global_row_number(counts, order, "position")

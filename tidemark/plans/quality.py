@@ -300,6 +300,20 @@ def current_source_state(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+def _count_by_parent(child: DataFrame, key: str, parents: DataFrame, name: str, counts: dict[str, F.Column]) -> DataFrame:
+    """One row: child rows without `key` and those whose parent is missing
+    (`parents`: its key, then a column that is never NULL), and `counts` over all of them."""
+    per_id = child.groupBy(key).agg(F.count("*").alias("__n"), *[c.alias(n) for n, c in counts.items()])
+    parent, found = (F.col(c) for c in parents.columns)
+    violations = {
+        f"{name}_not_null": F.when(F.col(key).isNull(), F.col("__n")),
+        f"{name}_fk": F.when(F.col(key).isNotNull() & found.isNull(), F.col("__n")),
+        **{n: F.col(n) for n in counts},
+    }
+    joined = per_id.join(parents, F.col(key) == parent, "left")
+    return joined.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in violations.items()])
+
+
 def source_constraint_audit(raw: dict[str, DataFrame]) -> DataFrame:
     """Violations of the source database's constraints, one row each.
 
@@ -339,20 +353,18 @@ def source_constraint_audit(raw: dict[str, DataFrame]) -> DataFrame:
     customers = cu.agg(F.count_if(F.col("email").isNull()).alias("customers_email_not_null"))
     emails = shared_emails.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("customers_email_unique"))
     products = pr.agg(F.count_if(F.col("price") < 0).alias("products_price_nonnegative"))
-    orders = od.join(parent_keys(cu, "customer_id", "cust"), od["customer_id"] == F.col("cust"), "left").agg(
-        F.count_if(F.col("customer_id").isNull()).alias("orders_customer_not_null"),
-        missing("customer_id", "cust").alias("orders_customer_fk"),
-    )
-    lines = (
-        li.join(parent_keys(od, "order_id", "ord"), li["order_id"] == F.col("ord"), "left")
-        .join(parent_keys(pr, "product_id", "prod"), li["product_id"] == F.col("prod"), "left")
-        .agg(
-            F.count_if(F.col("order_id").isNull()).alias("order_items_order_not_null"),
-            F.count_if(F.col("product_id").isNull()).alias("order_items_product_not_null"),
-            F.count_if(F.col("quantity") <= 0).alias("order_items_quantity_positive"),
-            missing("order_id", "ord").alias("order_items_order_fk"),
-            missing("product_id", "prod").alias("order_items_product_fk"),
-        )
+    # A customer or product may hold a third of the rows, so rows are counted per id before they meet the parents.
+    orders = _count_by_parent(od, "customer_id", parent_keys(cu, "customer_id", "cust"), "orders_customer", {})
+    lines = _count_by_parent(
+        li.join(parent_keys(od, "order_id", "ord"), li["order_id"] == F.col("ord"), "left"),
+        "product_id",
+        parent_keys(pr, "product_id", "prod"),
+        "order_items_product",
+        {
+            "order_items_order_not_null": F.count_if(F.col("order_id").isNull()),
+            "order_items_quantity_positive": F.count_if(F.col("quantity") <= 0),
+            "order_items_order_fk": missing("order_id", "ord"),
+        },
     )
     payments = pa.join(parent_keys(od, "order_id", "ord"), pa["order_id"] == F.col("ord"), "left").agg(
         missing("order_id", "ord").alias("payments_order_fk")

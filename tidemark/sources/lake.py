@@ -10,7 +10,8 @@ a failure does not land rows twice.
 
 The root comes from the session (`spark.tidemark.lake.dir`, else a folder under
 `spark.sql.warehouse.dir`), so on a cluster it is the shared storage the
-cluster is configured with.
+cluster is configured with. A cluster session that names neither is refused,
+since each machine would write to a folder of its own.
 """
 
 from __future__ import annotations
@@ -32,7 +33,11 @@ def lake_root(spark: SparkSession) -> str:
     configured = spark.conf.get(LAKE_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemark"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    one_machine = spark.sparkContext.master.split("[")[0] == "local"
+    if not one_machine and warehouse.startswith(("/", "file:")) and warehouse.endswith("/spark-warehouse"):
+        raise ValueError(f"set {LAKE_DIR_CONF} or spark.sql.warehouse.dir to storage that all machines of the cluster share")
+    return warehouse + "/tidemark"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
