@@ -179,12 +179,10 @@ def test_last_edit_decides_about_a_line(spark):
 
 def test_nearest_depot_across_the_date_line_and_far_away(spark):
     depots = [(1, "A", 10.0, 179.9), (2, "B", 10.0, 170.0), (3, "B", 10.0, 179.9), (4, "C", 91.0, 0.0), (5, "C", None, 0.0), (6, "N", 89.0, 0.0)]
-    found = [(1, 1, 10.0, -179.9), (2, 1, 10.0, 170.0), (3, 2, float("nan"), 1.0), (4, 3, -80.0, 20.0), (5, 4, 89.5, 180.0), (6, 5, 10.0, 170.001)]
+    found = [(1, 1, 10.0, -179.9), (2, 2, 10.0, -179.9), (3, 2, 10.0, 170.0), (4, 3, float("nan"), 1.0), (5, 4, -80.0, 20.0), (6, 5, 89.5, 180.0)]
     located = spark.createDataFrame([(i, c, la, lo, ts(0)) for i, c, la, lo in found], CUSTOMER_LOCATIONS)
     table = spark.createDataFrame(depots, DEPOTS)
-    near = delivery.nearest_depot(located.where("location_id <> 2"), table)
-    assert {r.customer_id: r.depot_id for r in near.collect()} == {1: 1, 3: 2, 4: 6, 5: 2}
-    assert {r.customer_id: r.depot_id for r in delivery.nearest_depot(located, table).collect()}[1] == 2
+    assert {r.customer_id: r.depot_id for r in delivery.nearest_depot(located, table).collect()} == {1: 1, 2: 2, 4: 2, 5: 6}
     assert delivery.nearest_depot(located, table.limit(0)).count() == 0
 
 

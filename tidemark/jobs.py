@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "fact_sales": gold.fact_sales_job,
     "customer_history": customers.customer_history_job,
     "medallion_refresh": refresh.medallion_refresh_job,
+    "incremental_refresh": refresh.incremental_refresh_job,
     # Data tests, audits and reconciliation
     "check_expression_is_true": quality.check_expression_is_true_job,
     "check_unique_combination": quality.check_unique_combination_job,

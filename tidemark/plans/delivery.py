@@ -10,6 +10,7 @@ go on to the next, wider radius; the last radius covers the whole earth.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,26 +61,22 @@ def nearest_depot(locations: DataFrame, depots: DataFrame) -> DataFrame:
     depots = stage(on_earth(depots).select("depot_id", "latitude", "longitude"))
     distance = haversine_km("latitude", "longitude", "depot_lat", "depot_lon")
     radius, found = FIRST_RADIUS_KM, []
-    while True:
+    while not pending.isEmpty() or not found:
         whole_earth = radius >= math.pi * EARTH_RADIUS_KM
         # The straight line through the earth that spans the radius, a little wider against rounding.
         width = (2.0 if whole_earth else 2 * math.sin(radius / EARTH_RADIUS_KM / 2)) * (1 + 1e-9)
-        near = pending.select("*", *_cube(width)).join(_around(depots, width), ["x", "y", "z"])
-        best = near.groupBy("customer_id").agg(F.min(F.struct(distance.alias("km"), "depot_id")).alias("best"))
-        if not whole_earth:
-            best = best.where(F.col("best.km") <= radius)
-        best = stage(best)
-        found.append(best)
+        near = pending.select("*", *_cube(width)).join(_around(depots, width), ["x", "y", "z"], "left")
+        nearest = F.min(F.struct(distance.alias("km"), "depot_id")).alias("nearest")
+        checked = stage(near.groupBy("customer_id", "latitude", "longitude").agg(nearest))
         if whole_earth:
+            found.append(checked.where("nearest.km IS NOT NULL"))
             break
-        pending = stage(pending.join(best, "customer_id", "left_anti"))
-        if pending.isEmpty():
-            break
+        within = F.coalesce(F.col("nearest.km") <= radius, F.lit(False))
+        found.append(checked.where(within))
+        pending = checked.where(~within).drop("nearest")
         radius *= RADIUS_GROWTH
-    assigned = found[0]
-    for more in found[1:]:
-        assigned = assigned.unionByName(more)
-    return assigned.select("customer_id", "best.depot_id", F.col("best.km").alias("distance_km"))
+    assigned = functools.reduce(DataFrame.unionByName, found)
+    return assigned.select("customer_id", "nearest.depot_id", F.col("nearest.km").alias("distance_km"))
 
 
 def nearest_depot_job(spark: SparkSession, source_dir: str) -> DataFrame:
