@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import raw_orders, ts
+from tidemark.plans import bronze
 from tidemark.plans.bronze import BRONZE_LAYER, incremental_sync, source_rows
 from tidemark.schemas import RAW_ORDERS
 from tidemark.sources.lake import Lake
@@ -55,3 +56,25 @@ def test_readers_skip_a_snapshot_without_its_commit_marker(spark):
     spark.range(7).write.parquet(half)
     os.remove(f"{half}/_SUCCESS")
     assert lake.current("gold", "t").count() == 3
+
+
+def test_stopped_backfill_resumes_from_its_cursor(spark, tmp_path, monkeypatch):
+    rows = [(i, 1, dt.date(2025, 1, 1), "pending", 10, ts(i), 1, i) for i in range(1, 8)]
+    raw_orders(spark, rows).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    monkeypatch.setattr(bronze, "BACKFILL_BATCH", 2)
+    save, folders = bronze.save_cursor, []
+
+    def stop_in_round_three(lake, table, cursor, next_load, source):
+        folders.append(lake.root)
+        if len(folders) == 3:
+            raise RuntimeError("stopped")
+        save(lake, table, cursor, next_load, source)
+
+    monkeypatch.setattr(bronze, "save_cursor", stop_in_round_three)
+    with pytest.raises(RuntimeError):
+        bronze.cursor_backfill_job(spark, str(tmp_path))
+    found = bronze.cursor_backfill_job(spark, str(tmp_path))
+    assert sorted((r.order_id, r["round"]) for r in found.collect()) == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 3), (6, 3), (7, 4)]
+    assert len(folders) == 5 and len(set(folders)) == 1
+    bronze.cursor_backfill_job(spark, str(tmp_path))
+    assert len(folders) == 9 and len(set(folders)) == 2

@@ -10,7 +10,7 @@ from tests.builders import raw_items, raw_orders, ts
 from tidemark.plans import silver
 from tidemark.sources.lake import Lake
 from tidemark.streaming.daily_sales import daily_sales, daily_sales_stream
-from tidemark.streaming.upsert import dedup_stream, read_landing, upsert_stream
+from tidemark.streaming.upsert import dedup_stream, orders_stream, read_landing, stream_paths, upsert_stream
 from tidemark.schemas import RAW_ORDER_ITEMS, RAW_ORDERS
 
 D = dt.date
@@ -40,6 +40,19 @@ def land(df, path, syncs):
         df.where(F.get_json_object("_meta", "$.sync_id") == str(s)).write.mode("append").parquet(path)
 
 
+def test_stream_job_goes_on_where_it_stopped(spark):
+    landing = tempfile.mkdtemp(prefix="stream-") + "/landing"
+    raw = raw_orders(spark, ORDER_ROWS)
+    land(raw, landing, [1, 2])
+    assert orders_stream(spark, landing).count() == 3
+    lake, _, name = stream_paths(spark, "stg_orders", landing)
+    batches = lake.loads("silver_stream", f"{name}_log")
+    land(raw, landing, [3])
+    final, batch = orders_stream(spark, landing), silver.clean_orders(raw)
+    assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
+    assert lake.loads("silver_stream", f"{name}_log") == [*batches, len(batches)]
+
+
 def test_orders_stream_equals_batch_and_survives_restart(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     lake = Lake.of(spark, f"{root}/lake")

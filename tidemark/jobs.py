@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans import bronze, bronze_audit, customers, delivery, gold, maintenance, products, quality, reconcile, refresh, reports
 from tidemark.plans import silver, transforms
 from tidemark.sources import customer_csv, product_feed
+from tidemark.streaming import upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,6 +37,11 @@ JOBS: dict[str, Job] = {
     "customer_history": customers.customer_history_job,
     "medallion_refresh": refresh.medallion_refresh_job,
     "incremental_refresh": refresh.incremental_refresh_job,
+    # Streams; their source is the landing folder of one table
+    "orders_stream": upsert.orders_stream,
+    "order_items_stream": upsert.order_items_stream,
+    "payments_stream": upsert.payments_stream,
+    "customers_stream": upsert.customers_stream,
     # Data tests, audits and reconciliation
     "check_expression_is_true": quality.check_expression_is_true_job,
     "check_unique_combination": quality.check_unique_combination_job,

@@ -32,8 +32,8 @@ from tidemark.operators.dedup import latest_per_key
 from tidemark.plans import gold, silver
 from tidemark.plans.gold import date_key
 from tidemark.schemas import RAW_ORDER_ITEMS, RAW_ORDERS
-from tidemark.sources.lake import Lake, checkpoint_root, new_version
-from tidemark.streaming.upsert import BATCH_COL, compact_log, read_landing, read_log_below
+from tidemark.sources.lake import Lake
+from tidemark.streaming.upsert import BATCH_COL, compact_log, read_landing, read_log_below, stream_paths
 
 LAYER = "gold_stream"
 # Batches between compactions of the order and line change logs.
@@ -154,10 +154,9 @@ def daily_sales_stream(
 
 
 def daily_sales_from_landing(spark: SparkSession, orders_landing: str, lines_landing: str) -> DataFrame:
-    """The daily sales stream with a fresh lake table and checkpoint."""
-    version = new_version()
-    ck = f"{checkpoint_root(spark)}/streams/daily_sales-{version}"
-    return daily_sales_stream(spark, orders_landing, lines_landing, Lake.of(spark), f"daily_{version}", ck)
+    """The daily sales stream over two landing folders; a later call goes on where this one stopped."""
+    lake, checkpoint, name = stream_paths(spark, "daily_sales", orders_landing, lines_landing)
+    return daily_sales_stream(spark, orders_landing, lines_landing, lake, name, checkpoint)
 
 
 # Reference SQL (DuckDB dialect): the daily table over the whole landed input.

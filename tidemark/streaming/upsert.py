@@ -22,6 +22,7 @@ a file sink whose commit log makes the output exactly-once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.dedup import latest_per_key
 from tidemark.plans import silver
 from tidemark.schemas import RAW_CUSTOMERS, RAW_ORDER_ITEMS, RAW_ORDERS, RAW_PAYMENTS, RawTable
-from tidemark.sources.lake import Lake, checkpoint_root, new_version
+from tidemark.sources.lake import Lake, checkpoint_root
 
 STREAM_LAYER = "silver_stream"
 BATCH_COL = "_batch_id"
@@ -145,15 +146,16 @@ def dedup_stream(stream: DataFrame, lake: Lake, table: str, checkpoint: str) ->
 COMPACT_EVERY = 8
 
 
-def _run_paths(spark: SparkSession, name: str) -> tuple[Lake, str, str]:
-    """Lake, a fresh checkpoint folder and a fresh table name for one run."""
-    version = new_version()
-    return Lake.of(spark), f"{checkpoint_root(spark)}/streams/{name}-{version}", f"{name}_{version}"
+def stream_paths(spark: SparkSession, name: str, *landing_dirs: str) -> tuple[Lake, str, str]:
+    """Lake, checkpoint folder and table name of the stream over the given landing
+    folders. They are the same on every start, so a stream goes on where it stopped."""
+    stream = f"{name}_{hashlib.md5('|'.join(landing_dirs).encode()).hexdigest()[:12]}"
+    return Lake.of(spark), f"{checkpoint_root(spark)}/streams/{stream}", stream
 
 
 def orders_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver orders kept current from landed raw order files."""
-    lake, ck, name = _run_paths(spark, "stg_orders")
+    lake, ck, name = stream_paths(spark, "stg_orders", landing_dir)
     return upsert_stream(
         spark,
         read_landing(spark, landing_dir, RAW_ORDERS),
@@ -169,7 +171,7 @@ def orders_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def payments_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver payments kept current from landed raw payment files."""
-    lake, ck, name = _run_paths(spark, "stg_payments")
+    lake, ck, name = stream_paths(spark, "stg_payments", landing_dir)
     return upsert_stream(
         spark,
         read_landing(spark, landing_dir, RAW_PAYMENTS),
@@ -185,7 +187,7 @@ def payments_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def customers_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver customers kept current from landed raw customer files."""
-    lake, ck, name = _run_paths(spark, "stg_customers")
+    lake, ck, name = stream_paths(spark, "stg_customers", landing_dir)
     return upsert_stream(
         spark,
         read_landing(spark, landing_dir, RAW_CUSTOMERS),
@@ -201,5 +203,5 @@ def customers_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def order_items_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver order lines landed once each from landed raw line files."""
-    lake, ck, name = _run_paths(spark, "stg_order_items")
+    lake, ck, name = stream_paths(spark, "stg_order_items", landing_dir)
     return dedup_stream(read_landing(spark, landing_dir, RAW_ORDER_ITEMS), lake, name, ck)
