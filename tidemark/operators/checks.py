@@ -4,10 +4,9 @@ test says otherwise. Every test takes an optional `where` pre-filter on its
 model.
 
 Ordered tests (sequential values, mutually exclusive ranges) never open a
-window over a whole group in one task: rows are numbered by a distributed
-sort (`global_row_number`) and each row meets its neighbour through an
-equi-join on the row number, so a group holding a third of the table is
-spread over as many tasks as any other data.
+window over a whole group in one task: the rows are sorted over all tasks and
+each meets its neighbour within its part of the order (`with_neighbour`), so a
+group holding a third of the table is spread over as many tasks as any other data.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@
 `global_row_number` instead range-partitions the rows with a distributed
 sort, numbers rows inside each partition, and adds each partition's offset,
 taken from a running sum over the per-partition sizes (one row per
-partition). `with_neighbour` joins each row to the row next to it in that
-order on the row number.
+partition). `with_neighbour` gives each row the values of the row next to it in
+that order, across the edges of partitions too.
 """
 
 from __future__ import annotations

@@ -7,8 +7,8 @@ batch appends its newest raw row per key to the order and line change logs
 for every order the batch touches (orders in the batch, and every order any
 version of a batch line points to) it computes the order's contribution
 (date, sales, one order) from the logs before the batch and after it, and
-adds after minus before per date. Work per batch is proportional to the
-touched orders, not to the history.
+adds after minus before per date. Only touched orders are joined and summed;
+finding them scans the two logs.
 
 Replays are idempotent: the "before" state reads only loads numbered below
 the batch id, and each version of the daily table is stored as the load of
