@@ -127,19 +127,18 @@ def test_mix_stays_within_one_block_of_the_weights(spark):
 
 def test_backoff_scores_equal_brute_force(spark):
     draw = random.Random(8)
-    texts = [prose(draw, draw.randrange(60)) for _ in range(40)] + ["rare " + WORDS[0]]
+    # The long text makes every other word rare: a few in a hundred thousand.
+    texts = [prose(draw, draw.randrange(60)) for _ in range(40)] + ["rare " + WORDS[0], "rare " + WORDS[0], "common " * 200_000]
     words = [t.split() for t in texts]
     single = collections.Counter(w for t in words for w in t)
-    total, share = sum(single.values()), 0.004
-    known = {w for w, n in single.items() if n >= total * share}
+    total = sum(single.values())
     pairs = collections.Counter(p for t in words for p in zip(t, t[1:]))
-    got = {r.doc_id: r.log_score for r in lm_score.backoff_scores(corpus(spark, texts), min_share=share).collect()}
+    got = {r.doc_id: r.log_score for r in lm_score.backoff_scores(corpus(spark, texts)).collect()}
     for i, text in enumerate(words):
         own, want = collections.Counter(zip(text, text[1:])), 0.0
         for k, w in enumerate(text):
-            alone = max(single[w] / total if w in known else 0, share)
-            others = pairs[text[k - 1], w] - own[text[k - 1], w] if k and {text[k - 1], w} <= known else 0
-            want += math.log(others / single[text[k - 1]] if others else alone * (lm_score.BACKOFF if k else 1))
+            others = pairs[text[k - 1], w] - own[text[k - 1], w] if k else 0
+            want += math.log(others / single[text[k - 1]] if others else single[w] / total * (lm_score.BACKOFF if k else 1))
         assert got[i] == pytest.approx(want)
 
 

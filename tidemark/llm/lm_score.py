@@ -4,101 +4,134 @@ A word pair that other documents hold too scores its share among the pairs of it
 word; any other word scores `BACKOFF` times its own share of the corpus. A document never
 vouches for itself: its own pairs are taken out of the counts.
 
-The vocabulary is every word with a share of at least `MIN_SHARE`, so it has at most
-1 / MIN_SHARE words at any corpus size and may be broadcast. Pairs are counted in a table
-partitioned by hash and joined to each document's own pairs, one row for each different pair
-of a document; the gains over backing off are summed per document. The count table is
-staged, so a pair that most documents hold is split by the join.
+Every word and every pair counts, at any corpus size. Both are n-grams with a 64-bit hash,
+counted in one table that is partitioned by hash and joined to each document's own n-grams;
+what they add to the score is summed per document. N-grams that occur once add nothing and
+are left out of the table. It is staged, so an n-gram that most documents hold is split by
+the join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.staging import stage
 from tidemark.sources.tables import read_table
 
 BACKOFF = 0.4
-MIN_SHARE = 2e-5
+#: Words whose n-grams a task holds at once, about; one longer text is held whole.
+WORDS_AT_ONCE = 1 << 20
+_TURN = 21
 
 
 def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def vocabulary(docs: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE) -> tuple[dict[str, int], int]:
-    """Counts of the words with a share of at least `min_share`, and the number of all words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter[str] = Counter()
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-    counted = stage(docs.select(text_col).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    common = counted.where(F.col("n") >= max(total * min_share, 1)).collect()
-    return {r["word"]: r["n"] for r in sorted(common, key=lambda r: (-r["n"], r["word"]))}, total
-
-
-def _encoder(shared, total: int, min_share: float):
-    """Per document: its words, its score if every word backs off, and its different pairs of known words."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        numbers = {w: i for i, w in enumerate(counts)}
-        # The last entry, at -1, is for words outside the vocabulary.
-        single = np.log(np.maximum(np.array([*counts.values(), 0]) / max(total, 1), min_share))
-        for batch in batches:
-            n_words, alone, pairs, times = [], [], [], []
-            for text in batch.column(1):
-                words = words_of(text.as_py())
-                ids = np.fromiter(map(numbers.get, words, [-1] * len(words)), dtype=np.int64, count=len(words))
-                known = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                pair, n = np.unique((ids[:-1] * len(counts) + ids[1:])[known], return_counts=True)
-                n_words.append(len(words))
-                alone.append(float(single[ids].sum() + np.log(BACKOFF) * max(len(words) - 1, 0)))
-                pairs.append(pair)
-                times.append(n.astype(np.int32))
-            ends = np.concatenate(([0], np.cumsum([len(p) for p in pairs]))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(ends, np.concatenate(x)) for x in (pairs, times)] if pairs else [pa.array([], pa.list_(t)) for t in (pa.int64(), pa.int32())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(alone, pa.float64()), *lists], ["id", "n_words", "alone", "pairs", "times"])
-
-    return encode
-
-
-def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
+class WordHashes(dict):
+    """Signed 64-bit hashes of words, each computed once; never 0, which stands for no word."""
+
+    def __missing__(self, word: str) -> int:
+        value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) or 1
+        self[word] = value = value - (value >> 63 << 64)
+        return value
+
+    def of(self, text: str | None) -> np.ndarray:
+        if len(self) > WORDS_AT_ONCE:
+            self.clear()
+        words = words_of(text)
+        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+
+
+def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    bits = second.view(np.uint64)
+    return first ^ ((bits << np.uint64(_TURN)) | (bits >> np.uint64(64 - _TURN))).view(np.int64)
+
+
+def _pair_hash(first: str, second: str) -> Column:
+    turned = F.shiftleft(second, _TURN).bitwiseOR(F.shiftrightunsigned(second, 64 - _TURN))
+    return F.col(first).bitwiseXOR(turned)
+
+
+def _hashed_texts(batch: pa.RecordBatch, column: int, hashes: WordHashes) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The texts of a batch as word hashes, in runs of about `WORDS_AT_ONCE` words, with the first row of each run."""
+    start, held, size = 0, [], 0
+    for row, text in enumerate(batch.column(column)):
+        held.append(hashes.of(text.as_py()))
+        size += len(held[-1])
+        if size >= WORDS_AT_ONCE:
+            yield start, held
+            start, held, size = row + 1, [], 0
+    if held:
+        yield start, held
+
+
+def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(words_of(t.as_py())) for t in batch.column(1)], pa.int64())], ["id", "n_words"])
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (first, second, n) of pairs, and of single words with 0 as second."""
+    hashes = WordHashes()
+    for batch in batches:
+        for _, texts in _hashed_texts(batch, 0, hashes):
+            words, n_words = np.unique(np.concatenate(texts), return_counts=True)
+            first, second = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
+            _, at, n_pairs = np.unique(_pair_hashes(first, second), return_index=True, return_counts=True)
+            columns = (np.concatenate(x) for x in ((words, first[at]), (np.zeros_like(words), second[at]), (n_words, n_pairs)))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "second", "n"])
+
+
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (id, gram, times): the different words and pairs of each document."""
+    hashes = WordHashes()
+    for batch in batches:
+        for start, texts in _hashed_texts(batch, 1, hashes):
+            found = [np.unique(x, return_counts=True) for t in texts for x in (t, _pair_hashes(t[:-1], t[1:]))]
+            rows = np.repeat(start + np.arange(len(found)) // 2, [len(grams) for grams, _ in found])
+            grams, times = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(grams), pa.array(times.astype(np.int32))], ["id", "gram", "times"])
+
+
+def gram_counts(docs: DataFrame, total: int, text_col: str = "text") -> DataFrame:
+    """(gram, n, par) for each word and pair that occurs more than once in the `total` words of `docs`.
+
+    `par` is the logarithm of the count at which a pair scores no more than backing off; NULL for words.
+    """
+    counted = docs.select(text_col).mapInArrow(_counts, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    counted = stage(counted.where("n > 1"))
+    words = counted.where("second = 0").select(F.col("first").alias("gram"), "n", F.lit(None).cast("double").alias("par"))
+    log_count = lambda side: words.select(F.col("gram").alias(side), F.log("n").alias(f"log_{side}"))
+    pairs = counted.where("second != 0").join(log_count("first"), "first").join(log_count("second"), "second")
+    par = F.col("log_first") + F.col("log_second") + float(np.log(BACKOFF / max(total, 1)))
+    return stage(words.unionByName(pairs.select(_pair_hash("first", "second").alias("gram"), "n", par.alias("par"))))
+
+
+def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_words, log_score, perplexity) for each id of `docs`.
 
     `log_score` is the sum of the natural logarithms of the words' scores; `perplexity` is
     exp(-log_score / n_words), NULL without words. NULL and empty texts have no words and a
     score of 0. Rows that repeat an id are scored together.
     """
-    spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
-    counts, total = vocabulary(docs, text_col, min_share)
-    encode = _encoder(spark.sparkContext.broadcast(counts), total, min_share)
-    columns = f"id {kind}, n_words bigint, alone double, pairs array<bigint>, times array<int>"
-    encoded = stage(docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(encode, columns))
-
-    held = encoded.select("id", F.explode(F.arrays_zip("pairs", "times")).alias("p")).select("id", F.col("p.pairs").alias("pair"), F.col("p.times").alias("times"))
-    size = max(len(counts), 1)
-    words = spark.createDataFrame([(i, float(np.log(n)), float(np.log(BACKOFF * max(n / total, min_share)))) for i, n in enumerate(counts.values())], "word bigint, log_count double, log_alone double")
-    table = held.groupBy("pair").agg(F.sum("times").alias("n")).where("n > 1").select("*", F.expr(f"pair div {size}").alias("first"), F.expr(f"pair % {size}").alias("second"))
-    # At most 1 / min_share words.
-    table = table.join(F.broadcast(words.select(F.col("word").alias("first"), "log_count")), "first")
-    table = table.join(F.broadcast(words.select(F.col("word").alias("second"), "log_alone")), "second")
-    table = stage(table.select("pair", "n", (F.col("log_count") + F.col("log_alone")).alias("par")))
-
-    seen = held.join(table, "pair").where("n > times")
-    gains = seen.select("id", F.lit(0).cast("bigint").alias("n_words"), (F.col("times") * (F.log(F.col("n") - F.col("times")) - F.col("par"))).alias("part"))
-    parts = gains.unionByName(encoded.select("id", "n_words", F.col("alone").alias("part")))
+    kind = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("id"), text_col)
+    lengths = stage(texts.mapInArrow(_lengths, f"id {kind}, n_words bigint"))
+    total = lengths.agg(F.sum("n_words")).first()[0] or 0
+
+    seen = texts.mapInArrow(_held, f"id {kind}, gram bigint, times int").join(gram_counts(docs, total, text_col), "gram").where("par is null or n > times")
+    gain = F.when(F.col("par").isNull(), F.log("n")).otherwise(F.log(F.col("n") - F.col("times")) - F.col("par"))
+    gains = seen.select("id", F.lit(0).cast("bigint").alias("n_words"), (F.col("times") * gain).alias("part"))
+    # The score if every word occurred once and backed off; the first word of a text has nothing to back off from.
+    alone = F.greatest(F.col("n_words") - 1, F.lit(0)) * float(np.log(BACKOFF)) - F.col("n_words") * float(np.log(max(total, 1)))
+    parts = gains.unionByName(lengths.select("id", "n_words", alone.alias("part")))
     scores = parts.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("part").alias("log_score"))
     perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words")))
     return scores.select(F.col("id").alias(id_col), "n_words", "log_score", perplexity.alias("perplexity"))
