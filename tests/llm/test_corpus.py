@@ -101,6 +101,27 @@ def test_benchmark_passages_are_found_exact_and_edited(spark):
         assert place[0] == (200, 229, 1.0) and 0.8 <= place[1][2] < 1
 
 
+def test_no_edited_copy_is_passed_over():
+    draw = random.Random(12)
+    item = draw.sample(WORDS, 15)
+    changed = [w if i not in (5, 10) else "other" for i, w in enumerate(item)]
+    # As many words added or changed, at any places, as the least score allows.
+    copies = [changed]
+    for _ in range(300):
+        copy = list(item)
+        if draw.random() < 0.5:
+            for at in sorted(draw.sample(range(1, 15), 6), reverse=True):
+                copy.insert(at, "added")
+        else:
+            for at in draw.sample(range(15), 3):
+                copy[at] = "other"
+        copies.append(copy)
+    index = decontaminate.ItemIndex.build([(7, " ".join(item)), (8, prose(draw, 40))])
+    for copy in copies:
+        found = index.matches(f"{prose(draw, 30)} . {' '.join(copy)} . {prose(draw, 30)}")
+        assert [m["item_id"] for m in found] == [7] and found[0]["score"] >= 0.6
+
+
 def test_toxicity_is_learnt_for_held_out_documents(spark):
     draw = random.Random(6)
     # Made-up insults that no lexicon holds: word starts with changing endings.

@@ -1,10 +1,10 @@
 """Finding benchmark passages inside training documents.
 
-Rare word triples of the test items are the seeds: of every `WINDOW` triples in a row,
-an item keeps the one that the corpus holds least often, so any 7 words copied in a row
-carry a seed, however often the passage is repeated. A document that shares enough
-seeds with an item is aligned with it by Smith-Waterman over words, which also scores
-copies with words changed, added or left out.
+A document is aligned with a test item by Smith-Waterman over words, which also scores
+copies with words changed, added or left out. It is aligned if it shares enough word pairs
+with the item. How many follows from the least score: a copy of score s has s more matching
+words than edits, and each edit starts at most one new run of matching words, so at least
+s - 1 of the item's pairs are still in it, wherever the edits are. No copy is passed over.
 
 Test items are read in blocks of bounded size and each block's index is broadcast, so
 documents are never shuffled and a passage found in a third of them costs no task more
@@ -14,23 +14,18 @@ than its share. More items mean more blocks, not a larger broadcast.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
-SEED_WORDS = 3
-WINDOW = 5
+MIN_WORDS = 3
 #: Least alignment score, as a share of the score of an exact copy of the item.
 MIN_SCORE = 0.6
-#: Least share of an item's seeds that a document must hold to be aligned.
-MIN_SEEDS = 0.2
 #: Characters of test items in one broadcast index, about.
 BLOCK_CHARS = 8_000_000
 MATCHES = "array<struct<item_id:bigint,score:double,first_word:int,last_word:int>>"
@@ -44,67 +39,55 @@ def words_of(text: str | None) -> list[str]:
 
 @dataclass
 class ItemIndex:
-    """A block of test items: their words as numbers, and each different word triple."""
+    """A block of test items: their words as numbers, and each different word pair with the items that hold it."""
 
     ids: list[int]
     vocabulary: dict[str, int]  # from 1; 0 is any other word
     items: list[np.ndarray]
-    triples: np.ndarray  # sorted codes
-    seeds: dict[int, list[int]] | None = None  # position in `triples` -> items
-    seeds_of: np.ndarray | None = None  # number of seeds of each item
+    least_score: np.ndarray  # of each item, in words
+    least_pairs: np.ndarray  # different pairs of each item that any copy of that score shares
+    pairs: np.ndarray  # sorted codes
+    ends: np.ndarray  # where the holders of each pair end in `holders`, after a 0
+    holders: np.ndarray
 
     @classmethod
-    def build(cls, rows: list[tuple[int, str | None]]) -> ItemIndex:
+    def build(cls, rows: list[tuple[int, str | None]], min_score: float = MIN_SCORE) -> ItemIndex:
         vocabulary: dict[str, int] = {}
-        items = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(t)], dtype=np.int64) for _, t in rows]
-        index = cls([i for i, _ in rows], vocabulary, items, np.empty(0, np.int64))
-        codes = [index.codes(x) for x in items]
-        index.triples = np.unique(np.concatenate(codes)) if codes else index.triples
-        return index
+        texts = [(i, words) for i, text in rows if len(words := words_of(text)) >= MIN_WORDS]
+        items = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words], dtype=np.int64) for _, words in texts]
+        base = len(vocabulary) + 1
+        codes = [np.unique(x[:-1] * base + x[1:]) for x in items]
+        lengths, different = (np.array([len(x) for x in xs], dtype=np.int64) for xs in (items, codes))
+        least_score = np.ceil(min_score * lengths).astype(np.int64)
+        every = np.concatenate([np.empty(0, np.int64), *codes])
+        pairs, n = np.unique(every, return_counts=True)
+        holders = np.repeat(np.arange(len(items)), different)[np.argsort(every, kind="stable")]
+        least_pairs = np.maximum(different - (lengths - least_score), 1)
+        return cls([i for i, _ in texts], vocabulary, items, least_score, least_pairs, pairs, np.concatenate(([0], np.cumsum(n))), holders)
 
     def numbers(self, text: str | None) -> np.ndarray:
         words = words_of(text)
         return np.fromiter(map(self.vocabulary.get, words, [0] * len(words)), dtype=np.int64, count=len(words))
 
-    def codes(self, numbers: np.ndarray) -> np.ndarray:
-        """One number for each word triple; negative if it has a word that no item has."""
-        a, b, c = numbers[:-2], numbers[1:-1], numbers[2:]
-        base = len(self.vocabulary) + 1
-        return np.where((a > 0) & (b > 0) & (c > 0), (a * base + b) * base + c, -1)
-
-    def found(self, numbers: np.ndarray) -> np.ndarray:
-        """Positions in `triples` of the different triples that a text shares with the items."""
-        codes = self.codes(numbers)
-        codes = np.unique(codes[codes >= 0])
-        at = np.searchsorted(self.triples, codes)
-        at[at == len(self.triples)] = 0
-        return at[self.triples[at] == codes] if len(codes) else at
-
-    def choose_seeds(self, documents: np.ndarray) -> None:
-        """Keep the rarest of every `WINDOW` triples in a row, given the number of documents that hold each triple."""
-        self.seeds, self.seeds_of = {}, np.zeros(len(self.items), dtype=np.int64)
-        for item, numbers in enumerate(self.items):
-            at = np.searchsorted(self.triples, self.codes(numbers))
-            rarity = documents[at]
-            chosen = {int(at[k + np.argmin(rarity[k : k + WINDOW])]) for k in range(max(1, len(at) - WINDOW + 1)) if len(at)}
-            self.seeds_of[item] = len(chosen)
-            for seed in chosen:
-                self.seeds.setdefault(seed, []).append(item)
-
-    def matches(self, text: str | None, min_score: float) -> list[dict]:
-        numbers = self.numbers(text)
-        if len(numbers) < SEED_WORDS:
-            return []
-        shared: dict[int, int] = {}
-        for seed in self.found(numbers).tolist():
-            for item in self.seeds.get(seed, ()):
-                shared[item] = shared.get(item, 0) + 1
-        out = []
-        for item, n in shared.items():
-            if n >= MIN_SEEDS * self.seeds_of[item]:
-                score, first, last = align(self.items[item], numbers)
-                if score >= min_score * len(self.items[item]):
-                    out.append({"item_id": self.ids[item], "score": score / len(self.items[item]), "first_word": first, "last_word": last})
+    def candidates(self, numbers: np.ndarray) -> np.ndarray:
+        """The items that share enough different pairs with a text."""
+        a, b = numbers[:-1], numbers[1:]
+        codes = np.unique((a * (len(self.vocabulary) + 1) + b)[(a > 0) & (b > 0)])
+        if not len(codes):
+            return codes
+        at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
+        at = at[self.pairs[at] == codes]
+        n = self.ends[at + 1] - self.ends[at]
+        places = np.arange(n.sum()) + np.repeat(self.ends[at] - np.cumsum(n) + n, n)
+        items, shared = np.unique(self.holders[places], return_counts=True)
+        return items[shared >= self.least_pairs[items]]
+
+    def matches(self, text: str | None) -> list[dict]:
+        numbers, out = self.numbers(text), []
+        for item in self.candidates(numbers).tolist():
+            score, first, last = align(self.items[item], numbers)
+            if score >= self.least_score[item]:
+                out.append({"item_id": self.ids[item], "score": score / len(self.items[item]), "first_word": first, "last_word": last})
         return sorted(out, key=lambda m: m["item_id"])
 
 
@@ -134,29 +117,10 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _documents_per_triple(docs: DataFrame, text_col: str, index) -> np.ndarray:
-    """Number of documents that hold each triple of a broadcast index, over the whole corpus."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = index.value
-        total = np.zeros(len(items.triples), dtype=np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                total[items.found(items.numbers(text.as_py()))] += 1
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["triple", "n"])
-
-    counted = docs.select(text_col).mapInArrow(count, "triple bigint, n bigint").groupBy("triple").agg(F.sum("n").alias("n")).collect()
-    out = np.zeros(len(index.value.triples), dtype=np.int64)
-    for row in counted:
-        out[row["triple"]] = row["n"]
-    return out
-
-
-def _matcher(index, min_score: float):
+def _matcher(index):
     @F.pandas_udf(MATCHES)
     def matches(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: index.value.matches(text, min_score))
+        return texts.map(index.value.matches)
 
     return matches
 
@@ -176,9 +140,8 @@ def benchmark_matches(
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = ItemIndex.build([(r["item_id"], r["text"]) for r in rows])
-        index.choose_seeds(_documents_per_triple(docs, text_col, spark.sparkContext.broadcast(index)))
-        found.append(_matcher(spark.sparkContext.broadcast(index), min_score)(F.col(text_col)))
+        index = ItemIndex.build([(r["item_id"], r["text"]) for r in rows], min_score)
+        found.append(_matcher(spark.sparkContext.broadcast(index))(F.col(text_col)))
     return F.concat(*found) if found else F.array().cast(MATCHES)
 
 
