@@ -71,6 +71,16 @@ def test_no_link_of_close_fingerprints_is_lost(spark, slice_rows):
     assert spans(found) == spans(spark.createDataFrame(links, "a bigint, b bigint"))
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    draw = random.Random(3)
+    a, b, c, d, e = (prose(draw, 200) for _ in range(5))
+    # Row by row: a copy under another id, a row delivered twice, two texts under one id, and rows without id.
+    rows = [(1, a), (2, a), (3, b), (3, b), (4, c), (4, d), (4, c.upper()), (None, a), (None, e), (None, e)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "x") for i, t in rows], DOCS)
+    kept = sorted((r.doc_id or 0, r.text.lower()) for r in simhash.keep_one_per_group(docs).collect())
+    assert kept == sorted([(1, a), (3, b), (4, c), (4, d), (0, e)])
+
+
 def test_line_dedup_keeps_the_last_document_s_line(spark):
     draw = random.Random(2)
     lines = [f"Shared line number {i} of the set " for i in range(6)] + ["short", "", "ÉTÉ line that is longer than twenty"]

@@ -182,6 +182,16 @@ def simhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents whose doc_id names their near-duplicate group: one of each group, all columns."""
-    kept = simhash_components(docs, shingle_words=shingle_words).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each near-duplicate group, all columns: the one with the smallest doc_id.
+
+    Rows with a NULL doc_id take part and stay only if no other row of their group has an id. Of rows
+    that share an id, the hash of the text decides, and of equal rows any one stays.
+    """
+    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"), F.col("__row").alias("row"))
+    marked = with_fingerprints(rows.select(key.alias("key"), "text"), "key", shingle_words=shingle_words)
+    # Ids may repeat or be missing, so the fingerprints themselves are the nodes.
+    groups = stage(marked.groupBy("fingerprint").agg(F.min("id").alias("first")).withColumn("node", F.col("fingerprint")))
+    component = connected_components(fingerprint_links(groups), "a", "b").withColumnRenamed("component", "root")
+    rooted = groups.join(component, "node", "left").groupBy(F.coalesce("root", "node").alias("root")).agg(F.min("first").alias("first"))
+    return rows.join(rooted.select(F.col("first.row").alias("__row")), "__row", "left_semi").select(*docs.columns)
