@@ -217,6 +217,28 @@ def test_personal_data_patterns_and_reconciling():
     assert hashlib.sha256(b"").hexdigest().startswith("e3b0")
 
 
+@pytest.fixture(scope="module")
+def tagger():
+    """Learnt from made-up addresses and numbers."""
+    draw, texts = random.Random(10), []
+    for _ in range(1500):
+        name, host = (draw.choice("._").join(draw.sample(WORDS, draw.randint(1, 3))) for _ in range(2))
+        value = draw.choice([f"{name}@{host.replace('_', '-')}.com", ".".join(str(draw.randrange(256)) for _ in range(4)), f"+1 {draw.randrange(10**9, 10**10)}"])
+        texts.append(f"{prose(draw, 12)} {value} {prose(draw, 12)}")
+    found = SequenceTagger.new(personal_data._SYMBOLS, 1 + 2 * len(personal_data.KINDS))
+    found.fit(*personal_data.training_windows(texts))
+    return found
+
+
+def test_bracketed_at_is_found_without_digits(tagger):
+    draw = random.Random(11)
+    # Made-up addresses.
+    for address in ("kaban.lodor[at]example.com", "mifil.tigum[at]nehex.com"):
+        texts = [f"{prose(draw, n)} {address} {prose(draw, 30)}" for n in range(1, 30)]
+        found = [[t[a:b] for a, b, _ in spans] for t, (_, spans) in zip(texts, personal_data.find_spans(texts, tagger))]
+        assert found == [[address]] * len(texts)
+
+
 PAGE = """<html lang="en"><head><title>T</title><script>var a="</p>";</script></head><body><header><a href="/">Home</a></header>
 <nav><ul><li><a href="/a">One</a><li><a href="/b">Two</a></ul></nav><article><h1>Title &amp; more</h1><p><b>First   part<br>of the text, which goes on.</b>
 <p>Short.<p>The last paragraph has a <a href="/c">link</a> in it.<div class="comments"><p>Great post, thank you very much!</div></article>

@@ -6,8 +6,8 @@ describes: spaces or brackets around the separators, other digit grouping, no co
 It reads overlapping windows; the spans of all windows of a text are reconciled together, by
 choosing the set without overlaps that has the highest total score.
 
-A span of any kind has a digit or an at sign, so only windows that have one are read; no
-span can lie in the others. One pass over the whole texts, without a shuffle.
+A span of any kind has a digit or an at sign, which may be written as 'at' in brackets, so only
+windows that have one are read; no span can lie in the others. One pass over the whole texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MAY_HOLD = re.compile(r"[@0-9]")
+_MAY_HOLD_REWRITTEN = re.compile(r"[@0-9]|[\[(]at[\])]", re.IGNORECASE)
 _AT = re.compile(r"\s?[\[(]at[\])]\s?|\s@\s?|@\s", re.IGNORECASE)
 _BRACKETED_DOT = re.compile(r"\s?[\[(]\.[\])]\s?|\s\.\s?|\.\s")
 
@@ -191,7 +192,7 @@ def _window_spans(tagger: SequenceTagger, texts: list[str]) -> list[list[tuple[f
 
     waiting: list[tuple[int, int, np.ndarray]] = []
     for n, text in enumerate(texts):
-        signs = np.fromiter((m.start() for m in _MAY_HOLD.finditer(text)), dtype=np.int64)
+        signs = np.fromiter((m.start() for m in _MAY_HOLD_REWRITTEN.finditer(text)), dtype=np.int64)
         if len(signs):
             slots = np.unique(np.concatenate((signs // STRIDE, np.maximum(signs // STRIDE - 1, 0))))
             for slot in slots.tolist():
