@@ -239,6 +239,16 @@ def test_bracketed_at_is_found_without_digits(tagger):
         assert found == [[address]] * len(texts)
 
 
+def test_long_addresses_are_found_at_any_place(tagger):
+    draw = random.Random(13)
+    # Made-up addresses of 45 to 150 characters.
+    for parts in (3, 6, 12):
+        address = f"{'.'.join(WORDS[:parts])}[at]{'.'.join(WORDS[20 : 20 + parts])}.example.com"
+        texts = [f"{'ka ' * 30}{'x' * n} {address} {prose(draw, 30)}" for n in range(32)]
+        found = [[t[a:b] for a, b, _ in spans] for t, (_, spans) in zip(texts, personal_data.find_spans(texts, tagger))]
+        assert len(address) >= 45 and found == [[address]] * len(texts)
+
+
 PAGE = """<html lang="en"><head><title>T</title><script>var a="</p>";</script></head><body><header><a href="/">Home</a></header>
 <nav><ul><li><a href="/a">One</a><li><a href="/b">Two</a></ul></nav><article><h1>Title &amp; more</h1><p><b>First   part<br>of the text, which goes on.</b>
 <p>Short.<p>The last paragraph has a <a href="/c">link</a> in it.<div class="comments"><p>Great post, thank you very much!</div></article>

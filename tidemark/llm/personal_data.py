@@ -3,7 +3,8 @@
 Patterns find the plain forms. A character-level bidirectional LSTM with CRF transitions,
 trained on those spans and on rewritten forms of them, adds the ones that no pattern
 describes: spaces or brackets around the separators, other digit grouping, no country code.
-It reads overlapping windows; the spans of all windows of a text are reconciled together, by
+It reads overlapping windows, so close that any number or IP address lies whole inside one; an
+e-mail address may have any length and is completed from its characters. The spans of all windows of a text are reconciled together, by
 choosing the set without overlaps that has the highest total score.
 
 A span of any kind has a digit or an at sign, which may be written as 'at' in brackets, so only
@@ -28,7 +29,8 @@ from tidemark.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the tagger learns from, about.
 SAMPLE_DOCUMENTS = 6000
-WINDOW, STRIDE = 64, 32
+#: A tagged number has at most 19 digits and fewer other characters, so 37 characters; WINDOW - STRIDE must be more.
+WINDOW, STRIDE = 64, 16
 WINDOWS_AT_ONCE = 4096
 #: Least log-odds of a tagged span against plain text.
 MIN_ODDS = 2.0
@@ -45,6 +47,8 @@ _MAY_HOLD_REWRITTEN = re.compile(r"[@0-9]|[\[(]at[\])]", re.IGNORECASE)
 _AT = re.compile(r"\s?[\[(]at[\])]\s?|\s@\s?|@\s", re.IGNORECASE)
 _BRACKETED_DOT = re.compile(r"\s?[\[(]\.[\])]\s?|\s\.\s?|\.\s")
 
+_DOMAIN_REST = re.compile(r"(?:[A-Za-z0-9-]|(?:\.|\[\.\]|\(\.\))(?=[A-Za-z0-9]))*+")
+
 Span = tuple[int, int, int]  # start, end, kind
 
 
@@ -170,6 +174,14 @@ def fit_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return tagger
 
 
+def _whole_address(text: str, a: int, b: int) -> tuple[int, int]:
+    """The e-mail address of which text[a:b] is a part that holds the at sign."""
+    a, b = b - len(text[a:b].lstrip()), a + len(text[a:b].rstrip())
+    while a and text[a - 1] in _LOCAL:
+        a -= 1
+    return a, _DOMAIN_REST.match(text, b).end()
+
+
 def _window_spans(tagger: SequenceTagger, texts: list[str]) -> list[list[tuple[float, Span]]]:
     """Scored spans of every window of each text."""
     found: list[list[tuple[float, Span]]] = [[] for _ in texts]
@@ -185,16 +197,21 @@ def _window_spans(tagger: SequenceTagger, texts: list[str]) -> list[list[tuple[f
                 kind, b = (int(row[a]) - 1) // 2, a + 1
                 while b < WINDOW and row[b] == _tag(kind, False):
                     b += 1
-                # A span cut by the window's edge lies whole in the next window.
-                whole = (a or not offset) and (b < WINDOW or offset + b >= len(texts[text]))
+                span = offset + a, offset + b
+                if kind == 0:
+                    span = _whole_address(texts[text], *span)
+                    whole = _holds(kind, texts[text][slice(*span)])
+                else:
+                    # A span cut by the window's edge lies whole in another window.
+                    whole = (a or not offset) and (b < WINDOW or offset + b >= len(texts[text]))
                 if whole and (odds := tagger.odds(scores[a:b, n], row[a:b])) >= MIN_ODDS:
-                    found[text].append((odds, (offset + a, offset + b, kind)))
+                    found[text].append((odds, (*span, kind)))
 
     waiting: list[tuple[int, int, np.ndarray]] = []
     for n, text in enumerate(texts):
         signs = np.fromiter((m.start() for m in _MAY_HOLD_REWRITTEN.finditer(text)), dtype=np.int64)
         if len(signs):
-            slots = np.unique(np.concatenate((signs // STRIDE, np.maximum(signs // STRIDE - 1, 0))))
+            slots = np.unique(np.maximum(signs[:, None] // STRIDE - np.arange(WINDOW // STRIDE), 0))
             for slot in slots.tolist():
                 window = np.zeros(WINDOW, dtype=np.int64)
                 part = text[slot * STRIDE : slot * STRIDE + WINDOW]
