@@ -6,15 +6,18 @@ block is a unit job in a proportionate-fair schedule: with weight w, the j-th bl
 ceil((j + 1) / w). Giving each slot to the released block with the earliest deadline
 keeps every source within less than one block of its weight at every moment.
 
-Weights are rounded to shares of a cycle of slots. At its end every source is exactly
-on target, so one cycle, which depends on the weights alone, places all blocks: the
-data is numbered and joined to it, at any size, without a sequential pass.
+Slots are dealt in cycles. How many blocks of each source are out at the end of a cycle
+follows from the weights and the slots so far alone, by largest remainder, so no rounding
+error adds up and any cycle can be worked out without those before it. Each task does so
+for the cycles of its own rows, at any size of the data, without a sequential pass.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,38 +25,70 @@ from tidemark.operators.ordering import global_row_number
 from tidemark.sources.tables import read_table
 
 BLOCK_ROWS = 16
-#: Slots of a cycle for each source, at least: weights are met to a share of a cycle.
+#: Slots of a cycle for each source; splits the work, not the result's accuracy.
 SLOTS_PER_SOURCE = 64
 #: Default weights are the sources' sizes to this power: large sources lead, but less than by their size.
 SIZE_POWER = 0.7
-
-
-def cycle_shares(weights: list[float], slots: int) -> list[int]:
-    """Whole shares of `slots`, at least 1 each, nearest to `weights` by largest remainder."""
-    spare, total = slots - len(weights), sum(weights)
-    exact = [w / total * spare for w in weights]
-    shares = [int(x) for x in exact]
-    by_remainder = sorted(range(len(weights)), key=lambda i: (shares[i] - exact[i], i))
-    for i in by_remainder[: spare - sum(shares)]:
-        shares[i] += 1
-    return [s + 1 for s in shares]
-
-
-def cycle_slots(shares: list[int]) -> list[tuple[int, int]]:
-    """For each slot of a cycle of sum(shares) slots, the source and the number of its block within the cycle."""
-    slots = sum(shares)
-    waiting = [(0, i, 0) for i in range(len(shares))]  # release, source, block
-    released: list[tuple[int, int, int]] = []  # deadline, source, block
-    order = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, i, j = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(j + 1) * slots // shares[i]), i, j))
-        _, i, j = heapq.heappop(released)
-        order.append((i, j))
-        if j + 1 < shares[i]:
-            heapq.heappush(waiting, ((j + 1) * slots // shares[i], i, j + 1))
-    return order
+#: Blocks whose slots a task remembers, about.
+PLACES_HELD = 1 << 18
+
+
+class Schedule:
+    """The slot of every block of every source, for positive weights of any sum."""
+
+    def __init__(self, weights: list[float]) -> None:
+        self.weights = [w / sum(weights) for w in weights]
+        self.cycle_slots = SLOTS_PER_SOURCE * len(weights)
+        self.places: dict[tuple[int, int], int] = {}
+
+    def sent(self, cycles: int) -> list[int]:
+        """Blocks of each source that are out after whole cycles."""
+        slots = cycles * self.cycle_slots
+        exact = [w * slots for w in self.weights]
+        sent = [int(x) for x in exact]
+        by_remainder = sorted(range(len(sent)), key=lambda i: (sent[i] - exact[i], i))
+        for i in by_remainder[: slots - sum(sent)]:
+            sent[i] += 1
+        return sent
+
+    def cycle(self, number: int) -> list[tuple[int, int]]:
+        """For each slot of a cycle, the source and its block."""
+        before, after = self.sent(number), self.sent(number + 1)
+        release = lambda i, j: (int(j / self.weights[i]), i, j)
+        waiting = [release(i, j) for i, j in enumerate(before) if j < after[i]]
+        heapq.heapify(waiting)
+        released: list[tuple[int, int, int]] = []  # deadline, source, block
+        order = []
+        for slot in range(number * self.cycle_slots, (number + 1) * self.cycle_slots):
+            while waiting and (waiting[0][0] <= slot or not released):
+                _, i, j = heapq.heappop(waiting)
+                heapq.heappush(released, (math.ceil((j + 1) / self.weights[i]), i, j))
+            _, i, j = heapq.heappop(released)
+            order.append((i, j))
+            if j + 1 < after[i]:
+                heapq.heappush(waiting, release(i, j + 1))
+        return order
+
+    def slot(self, source: int, block: int) -> int:
+        if (source, block) not in self.places:
+            number = int(block / self.weights[source] / self.cycle_slots)
+            while self.sent(number)[source] > block:
+                number -= 1
+            while self.sent(number + 1)[source] <= block:
+                number += 1
+            if len(self.places) > PLACES_HELD:
+                self.places.clear()
+            self.places.update((place, slot) for slot, place in enumerate(self.cycle(number), number * self.cycle_slots))
+        return self.places[source, block]
+
+
+def _slots(weights: list[float]):
+    @F.pandas_udf("bigint")
+    def slots(sources: pd.Series, blocks: pd.Series) -> pd.Series:
+        schedule = Schedule(weights)
+        return pd.Series([schedule.slot(i, j) for i, j in zip(sources.tolist(), blocks.tolist())], dtype="int64")
+
+    return slots
 
 
 def mix_positions(
@@ -81,28 +116,19 @@ def mix_positions(
     if weights is None:
         weights = {s: n**SIZE_POWER for s, n in sizes.items()}
     mean = sum(weights.values()) / len(weights) if weights else 1.0
-    shares = cycle_shares([weights.get(s, mean) for s in names], SLOTS_PER_SOURCE * len(names)) if names else []
-    slots = sum(shares)
-    cycle = spark.createDataFrame(
-        [(names[i], j, shares[i], slot) for slot, (i, j) in enumerate(cycle_slots(shares))],
-        f"source {source.simpleString()}, nth bigint, share bigint, slot_in_cycle bigint",
-    )
-    per_source = cycle.select("source", "share").distinct()
+    numbers = spark.createDataFrame([(s, i) for i, s in enumerate(names)], f"source {source.simpleString()}, number int")
 
     ordered = global_row_number(rows, [F.col("source").asc_nulls_first(), F.xxhash64("id"), F.col("id")], "row")
     first = ordered.groupBy("source").agg(F.min("row").alias("first"))
-    starts = first.join(per_source, first["source"].eqNullSafe(per_source["source"])).select(first["source"].alias("s"), "first", "share")
-    # Both broadcast tables follow the number of sources: one row, and SLOTS_PER_SOURCE rows, for each.
+    starts = first.join(numbers, first["source"].eqNullSafe(numbers["source"])).select(first["source"].alias("s"), "first", "number")
+    # One row for each source.
     blocks = (
         ordered.join(F.broadcast(starts), F.col("source").eqNullSafe(F.col("s")))
         .withColumn("nth_row", F.col("row") - F.col("first"))
         .withColumn("block", F.expr(f"nth_row div {int(block_rows)}"))
-        .select("id", "source", "nth_row", "block", F.expr("block div share").alias("turn"), F.expr("block % share").alias("nth"))
-    )
-    placed = cycle.select(F.col("source").alias("s"), F.col("nth").alias("n"), "slot_in_cycle")
-    scheduled = blocks.join(F.broadcast(placed), F.col("source").eqNullSafe(F.col("s")) & (F.col("nth") == F.col("n"))).select(
-        "id", "source", "block", (F.col("turn") * max(slots, 1) + F.col("slot_in_cycle")).alias("slot"), "nth_row"
     )
+    slot = _slots([weights.get(s, mean) for s in names])("number", "block")
+    scheduled = blocks.select("id", "source", "block", slot.alias("slot"), "nth_row")
     mixed = global_row_number(scheduled, [F.col("slot"), F.col("nth_row")], "position")
     return mixed.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", "slot", "position")
 
