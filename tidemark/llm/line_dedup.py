@@ -6,8 +6,8 @@ their lines except in the document with the largest id.
 
 Keys travel as 128-bit hashes, never as text. The hashes are range-partitioned
 with the document id as a secondary key, so a line that every document carries is
-spread over many tasks; inside a partition the rows of a key stream by in
-descending document order and its first occurrence is the one that stays. The
+spread over many tasks. The largest document id of each key is found by a grouped
+maximum and joined back; the lines of all other documents go. The
 operator returns one compressed bitmap for each touched document instead of
 texts: words of 64 lines, of which only those that lose a line are stored.
 """
