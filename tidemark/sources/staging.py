@@ -19,11 +19,13 @@ from tidemark.sources.lake import _fs, checkpoint_root
 _staged: list[str] = []
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Write `df` to a new folder below `spark.checkpoint.dir` and read it back."""
+def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
+    """Write `df` to a new folder below `spark.checkpoint.dir` and read it back.
+
+    `compression` names a Parquet codec other than the session's."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/staged/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     _staged.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
