@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -64,13 +65,17 @@ def test_alignment_equals_the_plain_version(spark):
     assert [doc for doc, (a, *_) in enumerate(plain) if not a] == [4, 9, 10]
 
 
-def test_long_texts_are_tokenized_in_pieces_with_the_same_tokens(monkeypatch):
-    text = " ".join(t for t in TEXTS if t and "▁" not in t) * 3
-    aligner = token_alignment.Aligner(*(load(open(path, "rb").read()) for load, path in zip((token_alignment.byte_level_tokenizer, token_alignment.piece_tokenizer), MODELS)))
-    whole = aligner.tokens([text])
-    monkeypatch.setattr(token_alignment, "CHARACTERS_AT_ONCE", 20)
-    assert len(token_alignment._pieces(text)) > 10
-    assert aligner.tokens([text]) == whole
+def test_both_engines_of_a_byte_level_model_agree():
+    from tokenizers import Tokenizer
+
+    parts = ["The", "don't", "'S", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "½", "٣", "é", "東", "👩\u200d🚀", "𐐷", "<|endoftext|>", "1", "_", "\x00", " " * 1200]
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(3000)]
+    plain = Tokenizer.from_file(MODELS[0])
+    plain.encode_special_tokens = True
+    encode, _ = token_alignment.byte_level_tokenizer(open(MODELS[0], "rb").read())
+    assert encode(texts) == [plain.encode(" " + t, add_special_tokens=False).ids for t in texts]
+    assert len(encode([" " * 100_000])[0]) == 100_001
 
 
 def test_documents_get_a_digest_of_their_groups(spark, tmp_path):

@@ -13,9 +13,11 @@ corpus tells which token of one vocabulary stands for a token of the other.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,12 @@ from pyspark.sql import functions as F
 from tidemark.sources.staging import stage
 from tidemark.sources.tables import read_table
 
-#: Characters of text that a task tokenizes at once, about. Longer texts are cut at a single space.
+#: Characters of text that a task aligns at once, about; one longer text is aligned whole.
 CHARACTERS_AT_ONCE = 1 << 20
-#: A single space between other characters: tokens of both kinds start there, never cross it.
-_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: How byte-level vocabularies of this kind cut a text before merging.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Longer runs of white space overflow the stack of the faster engine.
+_LONG_SPACE = re.compile(r"\s{1000}")
 _SPACE_MARK = "▁"
 
 #: Encodes texts without their leading space into lists of token ids.
@@ -37,21 +41,28 @@ Encoder = Callable[[list[str]], list[list[int]]]
 
 def byte_level_tokenizer(model: bytes) -> tuple[Encoder, list[bytes]]:
     """The encoder of a byte-level BPE model (JSON) and each id's bytes. Special tokens in a text are plain text."""
+    import tiktoken
     from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(model.decode("utf-8"))
     tokenizer.encode_special_tokens = True
     # Byte-level vocabularies write visible Latin-1 characters as themselves, the other bytes as characters from 256 on.
     visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b != 173]
     byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
-    pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    spelled = [bytes(byte_of[c] for c in p) if all(c in byte_of for c in p) else p.encode("utf-8") for p in pieces]
+    vocabulary = json.loads(model)["model"]
+    ranks = {bytes(map(byte_of.__getitem__, piece)): i for piece, i in vocabulary["vocab"].items() if set(piece) <= byte_of.keys()}
+    merged = [vocabulary["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in vocabulary["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the vocabulary do not follow the order of its merges")
+    special = {t["content"]: t["id"] for t in json.loads(model)["added_tokens"]}
+    spelled = dict(map(reversed, (ranks | {t.encode("utf-8"): i for t, i in special.items()}).items()))
+    ranks = {token: i for token, i in ranks.items() if i not in special.values()}
+    quick = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids if _LONG_SPACE.search(text) else quick.encode_ordinary(text)
 
-    return encode, spelled
+    return lambda texts: [ids(" " + t) for t in texts], [spelled.get(i, b"") for i in range(max(spelled) + 1)]
 
 
 def piece_tokenizer(model: bytes) -> tuple[Encoder, list[bytes]]:
@@ -101,15 +112,6 @@ def _cut_near_middle(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.nda
     return cut
 
 
-def _pieces(text: str) -> list[str]:
-    """The text cut at single spaces, which are left out, into pieces of about `CHARACTERS_AT_ONCE`."""
-    pieces, start = [], 0
-    while len(text) - start > CHARACTERS_AT_ONCE and (space := _SPACE.search(text, start + CHARACTERS_AT_ONCE)):
-        pieces.append(text[start : space.start()])
-        start = space.end()
-    return [*pieces, text[start:]]
-
-
 class Aligner:
     """Aligns batches of texts for two tokenizers given by their loaders and model files."""
 
@@ -119,30 +121,22 @@ class Aligner:
         # Each id as text with what can follow it: a token of its side, the other side, the next group.
         self.written = [f"{i}{mark}" for i in range(max(map(len, self.lengths))) for mark in ",|;"]
 
-    def tokens(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
-        """Both sides' ids for each text; none for a text that either side does not spell out byte for byte."""
-        pieces = [_pieces(t) if t else [] for t in texts]
-        flat = [p for of_text in pieces for p in of_text]
-        encoded = [self._ids(flat, encode, spelled) for encode, spelled in self.sides]
-        found, start = [], 0
-        for of_text in pieces:
-            first, second = (side[start : start + len(of_text)] for side in encoded)
-            start += len(of_text)
-            whole = None not in first and None not in second
-            found.append(tuple([i for ids in side for i in ids] if whole else [] for side in (first, second)))
-        return found
-
-    @staticmethod
-    def _ids(texts: list[str], encode: Encoder, spelled: list[bytes]) -> list[list[int] | None]:
-        same = lambda text, ids: b"".join(map(spelled.__getitem__, ids)) == b" " + text.encode("utf-8")
-        return [ids if same(text, ids) else None for text, ids in zip(texts, encode(texts))]
+    def tokens(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+        """Each side's ids for each text; none for a text that either side does not spell out byte for byte."""
+        texts = [t or "" for t in texts]
+        sides = [encode(texts) for encode, _ in self.sides]
+        for t, text in enumerate(texts):
+            plain = f" {text}".encode("utf-8")
+            if not text or any(b"".join(map(spelled.__getitem__, ids[t])) != plain for ids, (_, spelled) in zip(sides, self.sides)):
+                sides[0][t] = sides[1][t] = []
+        return tuple(sides)
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
         """For each text: tokens of both sides, groups, the groups as text, the different linked pairs and their links."""
         tokens = self.tokens(texts)
-        ids = [np.array([i for sides in tokens for i in sides[s]], dtype=np.int64) for s in (0, 1)]
+        ids = [np.fromiter(chain.from_iterable(side), dtype=np.int64) for side in tokens]
         ends = [np.concatenate(([0], np.cumsum(self.lengths[s][ids[s]]))) for s in (0, 1)]
-        starts = [np.cumsum([0, *(len(sides[s]) for sides in tokens)]) for s in (0, 1)]
+        starts = [np.cumsum([0, *map(len, side)]) for side in tokens]
         cut = shared_ends(*ends)
         cuts = cut, np.searchsorted(ends[1], ends[0][cut])
         of_text = np.searchsorted(cut, starts[0])
