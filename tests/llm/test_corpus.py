@@ -144,13 +144,15 @@ def test_toxicity_is_learnt_for_held_out_documents(spark):
 
 def test_mix_stays_within_one_block_of_the_weights(spark):
     for weights in ([5, 1, 1, 0.3, 0.01], [9] + [1] * 9, [0.7, 0.2, 0.1], [1]):
-        schedule, sent = mixing.Schedule(weights), [0] * len(weights)
-        order = [place for number in range(200) for place in schedule.cycle(number)]
-        for slot, (source, block) in enumerate(order, 1):
-            assert block == sent[source]
-            sent[source] += 1
-            assert all(abs(n - slot * w / sum(weights)) < 1 + 1e-6 for n, w in zip(sent, weights))
-        assert all(schedule.slot(*order[slot]) == slot for slot in range(0, len(order), 997))
+        blocks = [int(6000 * w / sum(weights)) + 3 for w in weights]
+        order = mixing.block_schedule(spark, [float(w) for w in weights], blocks).orderBy("slot").collect()
+        assert len(order) == sum(blocks) == len({place.slot for place in order})
+        sent = [0] * len(weights)
+        for slot, place in enumerate(order, 1):
+            assert place.block == sent[place.number]
+            sent[place.number] += 1
+            # Sources run out only at the very end.
+            assert slot > 5900 or all(abs(n - slot * w / sum(weights)) < 1 + 1e-6 for n, w in zip(sent, weights))
     sources = ["a"] * 300 + ["b"] * 100 + [None] * 50
     rows = mixing.mix_positions(corpus(spark, ["t"] * 450, sources), {"a": 2, "b": 1, None: 1}, block_rows=4).orderBy("position").collect()
     assert [r.position for r in rows] == list(range(1, 451)) and len({r.doc_id for r in rows}) == 450

@@ -6,89 +6,73 @@ block is a unit job in a proportionate-fair schedule: with weight w, the j-th bl
 ceil((j + 1) / w). Giving each slot to the released block with the earliest deadline
 keeps every source within less than one block of its weight at every moment.
 
-Slots are dealt in cycles. How many blocks of each source are out at the end of a cycle
-follows from the weights and the slots so far alone, by largest remainder, so no rounding
-error adds up and any cycle can be worked out without those before it. Each task does so
-for the cycles of its own rows, at any size of the data, without a sequential pass.
+Slots are dealt in cycles, one row of a table each. How many blocks of each source are out
+at the end of a cycle follows from the weights and the slots so far alone, by largest
+remainder, so no rounding error adds up and every cycle is dealt without those before it.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import global_row_number
 from tidemark.sources.tables import read_table
 
 BLOCK_ROWS = 16
-#: Slots of a cycle for each source; splits the work, not the result's accuracy.
-SLOTS_PER_SOURCE = 64
+#: Slots of a cycle: enough for the lightest source to get a block in most cycles, within these limits.
+CYCLE_SLOTS = 256, 4096
 #: Default weights are the sources' sizes to this power: large sources lead, but less than by their size.
 SIZE_POWER = 0.7
-#: Blocks whose slots a task remembers, about.
-PLACES_HELD = 1 << 18
-
-
-class Schedule:
-    """The slot of every block of every source, for positive weights of any sum."""
-
-    def __init__(self, weights: list[float]) -> None:
-        self.weights = [w / sum(weights) for w in weights]
-        self.cycle_slots = SLOTS_PER_SOURCE * len(weights)
-        self.places: dict[tuple[int, int], int] = {}
-
-    def sent(self, cycles: int) -> list[int]:
-        """Blocks of each source that are out after whole cycles."""
-        slots = cycles * self.cycle_slots
-        exact = [w * slots for w in self.weights]
-        sent = [int(x) for x in exact]
-        by_remainder = sorted(range(len(sent)), key=lambda i: (sent[i] - exact[i], i))
-        for i in by_remainder[: slots - sum(sent)]:
-            sent[i] += 1
-        return sent
-
-    def cycle(self, number: int) -> list[tuple[int, int]]:
-        """For each slot of a cycle, the source and its block."""
-        before, after = self.sent(number), self.sent(number + 1)
-        release = lambda i, j: (int(j / self.weights[i]), i, j)
-        waiting = [release(i, j) for i, j in enumerate(before) if j < after[i]]
-        heapq.heapify(waiting)
-        released: list[tuple[int, int, int]] = []  # deadline, source, block
-        order = []
-        for slot in range(number * self.cycle_slots, (number + 1) * self.cycle_slots):
-            while waiting and (waiting[0][0] <= slot or not released):
-                _, i, j = heapq.heappop(waiting)
-                heapq.heappush(released, (math.ceil((j + 1) / self.weights[i]), i, j))
-            _, i, j = heapq.heappop(released)
-            order.append((i, j))
-            if j + 1 < after[i]:
-                heapq.heappush(waiting, release(i, j + 1))
-        return order
-
-    def slot(self, source: int, block: int) -> int:
-        if (source, block) not in self.places:
-            number = int(block / self.weights[source] / self.cycle_slots)
-            while self.sent(number)[source] > block:
-                number -= 1
-            while self.sent(number + 1)[source] <= block:
-                number += 1
-            if len(self.places) > PLACES_HELD:
-                self.places.clear()
-            self.places.update((place, slot) for slot, place in enumerate(self.cycle(number), number * self.cycle_slots))
-        return self.places[source, block]
-
-
-def _slots(weights: list[float]):
-    @F.pandas_udf("bigint")
-    def slots(sources: pd.Series, blocks: pd.Series) -> pd.Series:
-        schedule = Schedule(weights)
-        return pd.Series([schedule.slot(i, j) for i, j in zip(sources.tolist(), blocks.tolist())], dtype="int64")
-
-    return slots
+
+
+def _sent(cycle: str, slots: int) -> Column:
+    """Blocks of each source that are out when `cycle` begins: whole parts of weight times slots, the rest by largest remainder."""
+    exact = F.transform("weights", lambda w: w * F.col(cycle) * slots)
+    whole = F.transform(exact, lambda x: F.floor(x))
+    open_slots = (F.col(cycle) * slots - F.aggregate(whole, F.lit(0).cast("bigint"), lambda total, x: total + x)).cast("int")
+    by_remainder = F.array_sort(F.transform(exact, lambda x, i: F.struct((F.floor(x) - x).alias("remainder"), i.alias("i"))))
+    favoured = F.transform(F.slice(by_remainder, 1, F.greatest(open_slots, F.lit(0))), lambda r: r["i"])
+    return F.transform(whole, lambda x, i: x + F.array_contains(favoured, i).cast("int"))
+
+
+#: Deals one cycle. `sent` and `due` hold each source's blocks that are out at its beginning and its end.
+_DEAL = """
+aggregate(
+  sequence(1, slots),
+  named_struct('sent', sent, 'due', due, 'weights', weights, 'dealt', cast(array() as array<struct<number: int, block: bigint>>)),
+  (state, slot) -> transform(
+    -- Of the released blocks the one with the earliest deadline; if none is released, the one released next.
+    array(array_min(transform(state.sent, (block, i) -> if(
+      block < state.due[i],
+      named_struct(
+        'early', floor(block / state.weights[i]) > first_slot + slot - 1,
+        'at', if(floor(block / state.weights[i]) > first_slot + slot - 1, floor(block / state.weights[i]), ceil((block + 1) / state.weights[i])),
+        'number', i, 'block', block),
+      null)))),
+    next -> named_struct(
+      'sent', transform(state.sent, (block, i) -> if(i = next.number, block + 1, block)),
+      'due', state.due, 'weights', state.weights,
+      'dealt', array_append(state.dealt, named_struct('number', next.number, 'block', next.block))))[0],
+  state -> state.dealt)
+"""
+
+
+def block_schedule(spark: SparkSession, weights: list[float], blocks: list[int]) -> DataFrame:
+    """(number, block, slot) for all `blocks[i]` blocks of each source i, by positive weights of any sum.
+
+    Sources without blocks left are passed over.
+    """
+    shares = [w / sum(weights) for w in weights]
+    slots = min(max(CYCLE_SLOTS[0], int(2 / min(shares, default=1))), CYCLE_SLOTS[1])
+    cycles = max((int((n + 1) / w / slots) + 2 for n, w in zip(blocks, shares)), default=0)
+    held = lambda sent: F.transform(F.arrays_zip(sent.alias("sent"), F.lit(blocks).alias("blocks")), lambda s: F.least(s["sent"], s["blocks"].cast("bigint")))
+    table = spark.range(cycles).select(F.col("id").alias("cycle"), (F.col("id") + 1).alias("next"), F.lit(shares).alias("weights"))
+    table = table.select("weights", (F.col("cycle") * slots).alias("first_slot"), held(_sent("cycle", slots)).alias("sent"), held(_sent("next", slots)).alias("due"))
+    left = F.aggregate(F.zip_with("due", "sent", lambda due, sent: F.greatest(due - sent, F.lit(0))), F.lit(0).cast("bigint"), lambda total, n: total + n)
+    dealt = table.withColumn("slots", left.cast("int")).where("slots > 0").select("first_slot", F.posexplode(F.expr(_DEAL)).alias("place", "next"))
+    # A source lighter than one block a cycle can be rounded back and dealt its block again; the first time counts.
+    return dealt.groupBy("next.number", "next.block").agg(F.min(F.col("first_slot") + F.col("place")).alias("slot"))
 
 
 def mix_positions(
@@ -105,9 +89,9 @@ def mix_positions(
     repeat an id and source share one position. NULL is a source like any other.
     `weights` are positive numbers of any sum; sources it does not name get the mean
     weight. Without it, sizes to the power `SIZE_POWER` serve. When a source runs
-    out, the others go on in the proportions of their weights. No row is dropped; an
-    empty table gives an empty result. The list of sources, not their rows, is read
-    to the driver.
+    runs out, the others go on in the proportions of their weights. No row is dropped; an
+    empty table gives an empty result. The list of sources, not their rows, is read to the
+    driver, and dealing a block takes time in proportion to it: mix by site, not by address.
     """
     spark, source = docs.sparkSession, docs.schema[source_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source")).distinct()
@@ -116,19 +100,18 @@ def mix_positions(
     if weights is None:
         weights = {s: n**SIZE_POWER for s, n in sizes.items()}
     mean = sum(weights.values()) / len(weights) if weights else 1.0
-    numbers = spark.createDataFrame([(s, i) for i, s in enumerate(names)], f"source {source.simpleString()}, number int")
+    # Sources lie one after the other in the order of their names.
+    first, numbers = 1, []
+    for i, s in enumerate(names):
+        numbers.append((s, i, first))
+        first += sizes[s]
+    starts = spark.createDataFrame(numbers, f"s {source.simpleString()}, number int, first bigint")
 
     ordered = global_row_number(rows, [F.col("source").asc_nulls_first(), F.xxhash64("id"), F.col("id")], "row")
-    first = ordered.groupBy("source").agg(F.min("row").alias("first"))
-    starts = first.join(numbers, first["source"].eqNullSafe(numbers["source"])).select(first["source"].alias("s"), "first", "number")
-    # One row for each source.
-    blocks = (
-        ordered.join(F.broadcast(starts), F.col("source").eqNullSafe(F.col("s")))
-        .withColumn("nth_row", F.col("row") - F.col("first"))
-        .withColumn("block", F.expr(f"nth_row div {int(block_rows)}"))
-    )
-    slot = _slots([weights.get(s, mean) for s in names])("number", "block")
-    scheduled = blocks.select("id", "source", "block", slot.alias("slot"), "nth_row")
+    blocks = ordered.join(F.broadcast(starts), F.col("source").eqNullSafe(F.col("s"))).withColumn("nth_row", F.col("row") - F.col("first"))
+    blocks = blocks.withColumn("block", F.expr(f"nth_row div {int(block_rows)}"))
+    schedule = block_schedule(spark, [float(weights.get(s, mean)) for s in names], [-(-sizes[s] // block_rows) for s in names])
+    scheduled = blocks.join(schedule, ["number", "block"]).select("id", "source", "block", "slot", "nth_row")
     mixed = global_row_number(scheduled, [F.col("slot"), F.col("nth_row")], "position")
     return mixed.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", "slot", "position")
 
