@@ -40,7 +40,7 @@ FIRST_DEPTH, DEEPER = 4, 8
 #: Bits of a filter: 16 MB.
 FILTER_BITS = 1 << 27
 #: Words whose phrases a task counts at once, about; one longer text is held whole.
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 19
 
 # Upper case to lower case, tab to space, all marks that end a piece to a full stop.
 _TEXT_BYTES = bytes(32 if b == 9 else 46 if b in b".,;:!?\n\v\f\r" else b for b in range(256)).lower()
