@@ -41,6 +41,8 @@ FIRST_DEPTH, DEEPER = 4, 8
 FILTER_BITS = 1 << 27
 #: Words whose phrases a task counts at once, about; one longer text is held whole.
 WORDS_AT_ONCE = 1 << 19
+#: Different words that a task remembers from one count to the next.
+WORDS_HELD = 1 << 19
 
 # Upper case to lower case, tab to space, all marks that end a piece to a full stop.
 _TEXT_BYTES = bytes(32 if b == 9 else 46 if b in b".,;:!?\n\v\f\r" else b for b in range(256)).lower()
@@ -100,12 +102,11 @@ def _filter(phrases: DataFrame) -> Broadcast:
     return phrases.sparkSession.sparkContext.broadcast(held)
 
 
-def _starts(words: Words, lang: str, ids: np.ndarray, length: int, parts: dict[int, Broadcast], grown: Broadcast | None) -> np.ndarray:
+def _starts(hashes: np.ndarray, lang: str, ids: np.ndarray, length: int, parts: dict[int, Broadcast], grown: Broadcast | None) -> np.ndarray:
     """Where in `ids` the phrases to count start."""
     starts = np.arange(len(ids) - length + 1)
     for j in range(length):
         starts = starts[ids[starts + j] != _BREAK]
-    hashes = np.array(words.hashes, dtype=np.uint64)
     held = lambda bits, first, size: _holds(bits.value, _keys(lang, [hashes[ids[starts + first + j]] for j in range(size)]))
     for size, bits in parts.items():
         for first in range(length - size + 1):
@@ -126,9 +127,10 @@ def _distinct(ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndar
 
 def _counter(length: int, parts: dict[int, Broadcast], grown: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def counts(words: Words, held: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        hashes = np.array(words.hashes, dtype=np.uint64)
         for lang, texts in held.items():
             ids = np.concatenate([x for text in texts for x in (text, [_BREAK])])
-            starts = _starts(words, lang, ids, length, parts, grown)
+            starts = _starts(hashes, lang, ids, length, parts, grown)
             first, times = _distinct(ids, starts, length)
             phrases = list(map(b" ".join, zip(*(map(words.texts.__getitem__, ids[first + j].tolist()) for j in range(length)))))
             if length == 1:
@@ -146,7 +148,7 @@ def _counter(length: int, parts: dict[int, Broadcast], grown: Broadcast | None)
                 size += len(ids)
                 if size >= WORDS_AT_ONCE:
                     yield from counts(words, held)
-                    words, held, size = Words(), {}, 0
+                    words, held, size = words if len(words) < WORDS_HELD else Words(), {}, 0
         yield from counts(words, held)
 
     return count
@@ -179,15 +181,21 @@ def _score(a: str, left: str, right: str) -> Column:
 def _scored(phrases: DataFrame, length: int, counts: DataFrame) -> DataFrame:
     """Phrases with their weakest cut (l, r, score) and the best score of anything they grow into (bound).
 
-    Phrases with a part that `counts` lacks are left out.
+    Where `counts` lacks the right part of a cut, it is listed in `open` and taken to occur no more
+    often than the phrase, so the score may be too high. Phrases with an unknown left part are left
+    out: they lie below the threshold, or that part would have been grown.
     """
     part = lambda side, n: counts.select("lang", F.col("phrase").alias(side), F.col("a").alias(n))
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(length - 1))))
     cuts = cuts.withColumn("left", _first("k")).withColumn("right", _last(f"{length} - k"))
-    cuts = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
-    weakest = F.min(F.struct(_score("a", "l", "r").alias("score"), "k", "l", "r")).alias("cut")
-    scored = cuts.groupBy("lang", "phrase", "a").agg(weakest, F.max(F.when(F.col("k") == 1, F.col("l"))).alias("head"), F.count("*").alias("cuts"))
-    return stage(scored.where(F.col("cuts") == length - 1).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", _score("a", "head", "a").alias("bound")))
+    cuts = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "known"), ["lang", "right"], "left").withColumn("r", F.coalesce("known", "a"))
+    scored = cuts.groupBy("lang", "phrase", "a").agg(
+        F.min(F.struct(_score("a", "l", "r").alias("score"), "k", "l", "r")).alias("cut"),
+        F.max(F.when(F.col("k") == 1, F.col("l"))).alias("head"),
+        F.collect_list(F.when(F.col("known").isNull(), F.col("right"))).alias("open"),
+        F.count("*").alias("cuts"),
+    )
+    return stage(scored.where(F.col("cuts") == length - 1).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", _score("a", "head", "a").alias("bound"), "open"))
 
 
 def _thresholds(bigrams: DataFrame, depth: int) -> DataFrame:
@@ -205,14 +213,14 @@ def _grow(texts: DataFrame, words: DataFrame, bigrams: DataFrame, frequent: Broa
     for length in range(3, longest + 1):
         frontier = reach(level, "bound")
         counted = _count(texts, length, {2: frequent}, least, grown=_filter(frontier))
-        begun = counted.withColumn("whole", F.col("phrase")).withColumn("phrase", _first(length - 1)).join(frontier, ["lang", "phrase"], "left_semi")
-        for size in range(3, length):
-            # How often the end of a phrase occurs is open if that end lies outside the frontier itself.
-            ends = begun.select("lang", F.expr(f"substring_index(whole, ' ', -{size})").alias("phrase")).distinct()
-            ends = stage(ends.join(counts, ["lang", "phrase"], "left_anti"))
-            if not ends.isEmpty():
-                counts = counts.unionByName(_count(texts, size, {size: _filter(ends)}, least).join(ends, ["lang", "phrase"], "left_semi"))
         level = _scored(counted, length, counts.unionByName(counted))
+        parts = stage(reach(level, "score").select("lang", F.explode("open").alias("phrase")).distinct())
+        for size in range(3, length):
+            of_size = parts.where(F.size(F.split("phrase", " ")) == size)
+            if not of_size.isEmpty():
+                counts = counts.unionByName(_count(texts, size, {size: _filter(of_size)}, least).join(of_size, ["lang", "phrase"], "left_semi"))
+        if not parts.isEmpty():
+            level = _scored(counted, length, counts.unionByName(counted))
         counts = counts.unionByName(counted)
         longer += [counted.select("lang", part(length - 1).alias("phrase"), F.col("a").alias("longer")) for part in (_first, _last)]
         found = found.unionByName(reach(level, "score"))
@@ -221,7 +229,7 @@ def _grow(texts: DataFrame, words: DataFrame, bigrams: DataFrame, frequent: Broa
         covers = covers.unionByName(part)
     covers = covers.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     covered = F.expr(f"100 * cast(longer as decimal(20,0)) >= {COVERED_PERCENT} * cast(a as decimal(20,0))")
-    return stage(found.join(covers, ["lang", "phrase"], "left").where(~F.coalesce(covered, F.lit(False))).drop("longer", "bound"))
+    return stage(found.join(covers, ["lang", "phrase"], "left").where(~F.coalesce(covered, F.lit(False))).drop("longer", "bound", "open"))
 
 
 def mine_phrases(docs: DataFrame, limit: int = LIMIT, least: int = LEAST_COUNT, longest: int = LONGEST, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
