@@ -4,7 +4,7 @@
 `global_row_number` instead range-partitions the rows with a distributed
 sort, numbers rows inside each partition, and adds each partition's offset,
 taken from a running sum over the per-partition sizes (one row per
-partition). `with_neighbour` gives each row the values of the row next to it in
+partition). `running_sums` adds running totals in the same way, and `with_neighbour` gives each row the values of the row next to it in
 that order, across the edges of partitions too.
 """
 
@@ -60,6 +60,23 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
     )
 
 
+def running_sums(df: DataFrame, order_by: Sequence[Column], sums: dict[str, str]) -> DataFrame:
+    """Add, for each new name in `sums`, the running total of its column over all rows up to and including each row.
+
+    Totals inside a sorted partition come from a window over that partition; each partition
+    starts from the totals of those before it (one row per partition, broadcast). Give a total
+    order for a deterministic result. A NULL adds nothing.
+    """
+    numbered = _numbered(df, order_by)
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    parts = numbered.groupBy(_PID).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(f"__sum_{n}") for n, c in sums.items()])
+    starts = parts.select(_PID, *[F.coalesce(F.sum(f"__sum_{n}").over(before), F.lit(0)).alias(f"__start_{n}") for n in sums])
+    within = Window.partitionBy(_PID).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0)
+    local = numbered.withColumns({f"__local_{n}": F.coalesce(F.sum(c).over(within), F.lit(0)) for n, c in sums.items()})
+    totals = [(F.col(f"__start_{n}") + F.col(f"__local_{n}")).alias(n) for n in sums]
+    return local.join(F.broadcast(starts), _PID).select(*df.columns, *totals)
+
+
 def with_neighbour(
     df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], carry: dict[str, str], offset: int
 ) -> DataFrame:
