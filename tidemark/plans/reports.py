@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import safe_divide
 from tidemark.plans import gold, silver
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_raw, read_table
 
 MONEY_SUM = "decimal(31,2)"
 
@@ -295,6 +295,32 @@ def approx_distinct_buyers(fact: DataFrame) -> DataFrame:
     return dated.groupBy("year", "month").agg(buyers.cast("long").alias("buyers_estimate"), F.count("*").cast("long").alias("lines"))
 
 
+def sales_cube(stg: dict[str, DataFrame]) -> DataFrame:
+    """Revenue and estimated buyers by customer country, product category and month, with every subtotal.
+
+    One row per combination for each of the eight ways to split by some, all or none of the
+    three; `by_country`, `by_category` and `by_month` say which way a row belongs to, and a
+    column that it isn't split by is NULL. Every line with an order counts; an unknown country
+    or category is NULL.
+
+    Lines are summed up before they meet customers and products. Buyers are kept in one sketch
+    for each finest combination, and subtotals merge those, so the lines are read once.
+    """
+    orders = stg["stg_orders"].select("order_id", "customer_id", F.trunc("order_date", "month").alias("month"))
+    lines = stg["stg_order_items"].select("order_id", "product_id", (F.col("quantity") * F.col("unit_price")).alias("amount"))
+    sold = lines.join(orders, "order_id").groupBy("customer_id", "product_id", "month").agg(F.sum("amount").alias("revenue"))
+    placed = sold.join(stg["stg_customers"].select("customer_id", "country"), "customer_id", "left").join(
+        stg["stg_products"].select("product_id", "category"), "product_id", "left"
+    )
+    finest = placed.groupBy("country", "category", "month").agg(
+        F.sum("revenue").alias("revenue"), F.theta_sketch_agg("customer_id", SKETCH_LOG_SIZE).alias("buyers")
+    )
+    split = [(F.grouping(c) == 0).alias(f"by_{c}") for c in ("country", "category", "month")]
+    buyers = F.theta_sketch_estimate(F.theta_union_agg("buyers", SKETCH_LOG_SIZE)).cast("long")
+    cube = finest.cube("country", "category", "month").agg(*split, F.sum("revenue").cast(MONEY_SUM).alias("revenue"), buyers.alias("buyers"))
+    return cube.select("by_country", "by_category", "by_month", "country", "category", "month", "revenue", "buyers")
+
+
 # Rank accuracy of the quantile sketch: 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10000
 
@@ -324,6 +350,11 @@ def approx_order_value_quantiles(stg_orders: DataFrame) -> DataFrame:
 # Jobs over the landed tables.
 
 
+def sales_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and buyers by country, category and month, with every subtotal."""
+    return sales_cube(silver.silver_tables(read_raw(spark, source_dir)))
+
+
 def total_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dashboard headline: total sales and the part with a paid order payment."""
     return total_sales(gold.fact_sales_from(spark, source_dir))
@@ -522,3 +553,13 @@ FROM (SELECT p.category, CAST(sum(f.line_amount) AS DECIMAL(31,2)) AS revenue,
              CAST(coalesce(sum(CASE WHEN f.payment_status = 'REFUNDED' THEN f.line_amount END), 0) AS DECIMAL(31,2)) AS refunded_revenue
       FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key GROUP BY p.category)
 """)
+
+# Counts buyers exactly, as the estimate does up to the size of its sketch.
+SALES_CUBE_SQL = silver.with_silver_sql("""
+SELECT grouping(c.country) = 0 AS by_country, grouping(p.category) = 0 AS by_category, grouping(m.month) = 0 AS by_month,
+       c.country, p.category, m.month, CAST(sum(l.quantity * l.unit_price) AS DECIMAL(31,2)) AS revenue, count(DISTINCT o.customer_id) AS buyers
+FROM stg_order_items l JOIN stg_orders o USING (order_id)
+JOIN (SELECT order_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM stg_orders) m USING (order_id)
+LEFT JOIN stg_customers c ON c.customer_id = o.customer_id LEFT JOIN stg_products p ON p.product_id = l.product_id
+GROUP BY CUBE (c.country, p.category, m.month)
+""")
