@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -277,6 +278,36 @@ def test_minimum_cut_equals_brute_force():
         assert cost(html_text.minimum_cut(gain, edges)) == pytest.approx(best)
 
 
+STORY = ["A first paragraph of the story, long enough to count.", "The second paragraph follows it, and ends here."]
+OFFER = "Buy the new thing now, it is long enough to look like text, really. " * 9
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article>{a}<aside>{x}</aside>{b}</article>",
+        "<article>{a}<div class='cookie-notice'>{x}</div>{b}<section id=comments>{x}{x}</section></article>",
+        "<div><div class=advert>{x}</div>{a}<div class=advert>{x}</div>{b}<div class=advert>{x}</div></div>",
+        "<body class='page has-header'><main class='with-sidebar'>{a}{b}</main><div class='sidebar left'>{x}</div></body>",
+        "<form action='/'>{a}{b}</form>",
+        "<form><article>{a}{b}</article><p>Your name</p></form>",
+        "<div>{a}{b}</div><form><p>{x}</p></form>",
+    ],
+)
+def test_parts_beside_the_main_text_are_left_out(spark, page):
+    html = page.format(x=f"<p>{OFFER}</p>", a=f"<p>{STORY[0]}</p>", b=f"<p>{STORY[1]}</p>")
+    marked = f"<nav><a>Home</a></nav><article><p>{STORY[0]}</p><p>{STORY[1]}</p></article><footer>{OFFER}</footer>"
+    pages = spark.createDataFrame([(1, html), (2, marked)], "page_id bigint, html string")
+    assert {r[0] for r in pages.select(html_text.main_text(pages)).collect()} == {"\n\n".join(STORY)}
+
+
+@pytest.mark.parametrize("broken", ["<a ", '<a "', "<!", "<script ", f"<p>{STORY[0]}</p><li><a>x</a></li>"])
+def test_broken_pages_take_time_in_proportion(broken):
+    start = time.process_time()
+    html_text.main_blocks(broken * (1_000_000 // len(broken)), html_text.fit_costs([]))
+    assert time.process_time() - start < 10
+
+
 def test_language_evidence_is_fused(spark):
     words = {"aa": "kaban lodor mifil", "bb": "rahex sojot tigum"}
     docs = spark.createDataFrame([(i, f"{words[x]} " * 5, x) for i, x in enumerate(["aa", "bb"] * 10)] + [(99, None, None)], "doc_id bigint, text string, lang string")
