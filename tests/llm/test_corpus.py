@@ -308,6 +308,12 @@ def test_broken_pages_take_time_in_proportion(broken):
     assert time.process_time() - start < 10
 
 
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, "kaban lodor mifil " * 3, "aa") for i in range(3000)] + [(3000 + i, "rahex sojot tigum " * 3, "bb") for i in range(3)]
+    model = language_id.fit_text_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample_documents=20)
+    assert model.languages == ["aa", "bb"] and np.argmax(model.evidence("sojot rahex")) == 1
+
+
 def test_language_evidence_is_fused(spark):
     words = {"aa": "kaban lodor mifil", "bb": "rahex sojot tigum"}
     docs = spark.createDataFrame([(i, f"{words[x]} " * 5, x) for i, x in enumerate(["aa", "bb"] * 10)] + [(99, None, None)], "doc_id bigint, text string, lang string")

@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.sampling import hashed_sample
 from tidemark.sources.staging import stage
 from tidemark.sources.tables import read_table
 
@@ -34,10 +33,11 @@ TRIPLE_CODES = 1 << 14
 TEXT_WEIGHT = 60.0
 #: Pages' worth of its parent's prior that a host or suffix starts with.
 PARENT_WEIGHT = 5.0
+HASH_SLOTS = 1 << 30
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[^>]*>", re.IGNORECASE | re.DOTALL)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[^<>]*>", re.IGNORECASE | re.DOTALL)
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/:?#]+)"
-_DECLARED = r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b"
+_DECLARED = r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b"
 
 
 def triple_counts(text: str) -> np.ndarray:
@@ -62,7 +62,10 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> TextModel:
-    """Learn from rows (doc_id, text, lang); rows with a NULL in either do not count."""
+    """Learn from rows (doc_id, text, lang); rows without text or language do not count.
+
+    Every language of the rows is learnt, each from an equal part of the sample or from all it has.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -73,8 +76,13 @@ def fit_text_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
             codes = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(codes)), pa.array(codes), pa.array(counts[codes])], ["lang", "code", "n"])
 
-    sample = hashed_sample(docs, "doc_id", sample_documents).select("text", "lang").where("text is not null and lang is not null")
-    rows = sample.mapInArrow(count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
+    known = docs.where("text is not null and lang is not null")
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    shares = F.lit(0.0)
+    for language, n in sizes.items():
+        shares = F.when(F.col("lang") == language, sample_documents / len(sizes) / n).otherwise(shares)
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_SLOTS)) / HASH_SLOTS < shares)
+    rows = sample.select("text", "lang").mapInArrow(count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
     counts = np.full((TRIPLE_CODES, len(languages)), 0.5)
     counts[rows["code"].to_numpy(dtype=np.int64), [languages.index(x) for x in rows["lang"]]] += rows["n"].to_numpy(dtype=np.float64)
