@@ -39,3 +39,12 @@ def check_key_types(schema: T.StructType, cols: list[str]) -> None:
     for name in cols:
         if isinstance(schema[name].dataType, _FLOAT_TYPES):
             raise TypeError(f"surrogate key field {name!r} is floating point")
+
+
+def content_digest(*columns: str) -> Column:
+    """128 bits that are equal for rows with equal values, as a struct of two hashes.
+
+    NULL is a value of its own: it has no hash, so each value is hashed with whether it is NULL.
+    """
+    values = [x for c in columns for x in (F.col(c), F.isnull(c))]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))

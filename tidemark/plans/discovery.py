@@ -7,10 +7,11 @@ from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tidemark.functions.keys import content_digest
 from tidemark.schemas import LOAD_COLUMNS, RAW_TABLES
 from tidemark.sources.staging import stage
 from tidemark.sources.tables import read_table
@@ -68,13 +69,8 @@ def _shared(rows: DataFrame, sets: list[tuple[str, ...]]) -> set[tuple[str, ...]
     if not sets:
         return set()
 
-    def key(i: int, columns: tuple[str, ...]) -> Column:
-        # NULL has no hash of its own, so each value is hashed with whether it is NULL. Two hashes make 128 bits.
-        parts = [x for c in columns for x in (F.col(c), F.isnull(c))]
-        return F.struct(F.lit(i).alias("i"), F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(i), *parts).alias("b"))
-
-    keys = rows.select(F.inline(F.array(*[key(i, s) for i, s in enumerate(sets)])))
-    repeated = keys.groupBy("i", "a", "b").agg(F.count("*").alias("n")).where("n > 1").select("i").distinct()
+    keys = rows.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), content_digest(*s).alias("digest")) for i, s in enumerate(sets)])))
+    repeated = keys.groupBy("i", "digest").agg(F.count("*").alias("n")).where("n > 1").select("i").distinct()
     return {sets[r["i"]] for r in repeated.collect()}
 
 

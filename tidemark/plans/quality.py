@@ -12,12 +12,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import content_digest
 from tidemark.operators import checks as C
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.suite import Check, failing_rows, summarize_written
 from tidemark.plans import gold, silver
 from tidemark.plans.bronze_audit import load_audit
-from tidemark.schemas import RAW_TABLES
+from tidemark.schemas import LOAD_COLUMNS, RAW_TABLES
 from tidemark.sources.lake import Lake
 from tidemark.sources.tables import read_raw, read_table
 
@@ -407,41 +408,28 @@ def duplicate_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Per raw table: rows, distinct keys, repeated keys, keys whose versions
     differ in a source column, exact copies and NULL keys.
 
-    Two passes per table, both partially aggregated on the map side (so a key
-    holding a third of a table is reduced before the shuffle): the distinct
-    source versions with their row counts, rolled up per key; and the
-    distinct rows over all columns. The one-row results are folded, not
-    joined.
+    Each table is read once. Its rows are shuffled as their key and two digests, of the
+    source columns and of the load columns, and counted in three steps that each shrink on
+    the map side, so neither wide rows nor a key with a third of them travel far.
     """
-    from tidemark.operators.reshape import fold_one_row
-
     parts = []
     for name, table in RAW_TABLES.items():
-        df = raw[name]
-        versions = df.groupBy(*table.source_columns).agg(F.count("*").alias("c"))
-        per_key = versions.where(F.col(table.key).isNotNull()).groupBy(table.key).agg(
-            F.sum("c").alias("n"), F.count("*").alias("v")
-        )
-        keyed = per_key.agg(
-            F.count("*").alias("distinct_keys"),
-            F.count_if(F.col("n") > 1).alias("repeated_keys"),
-            F.count_if(F.col("v") > 1).alias("conflicting_keys"),
-        )
-        totals = versions.agg(
-            F.coalesce(F.sum("c"), F.lit(0)).alias("rows"),
-            F.coalesce(F.sum(F.when(F.col(table.key).isNull(), F.col("c"))), F.lit(0)).alias("null_keys"),
-        )
-        distinct_rows = df.distinct().agg(F.count("*").alias("distinct_rows"))
-        row = fold_one_row([totals, keyed, distinct_rows])
+        key = F.col(table.key).alias("key")
+        digests = raw[name].select(key, content_digest(*table.source_columns).alias("version"), content_digest(*LOAD_COLUMNS).alias("load"))
+        distinct_rows = digests.groupBy("key", "version", "load").agg(F.count("*").alias("n"))
+        versions = distinct_rows.groupBy("key", "version").agg(F.sum("n").alias("n"), F.count("*").alias("d"))
+        keys = versions.groupBy("key").agg(F.sum("n").alias("n"), F.sum("d").alias("d"), F.count("*").alias("v"))
+        count = lambda condition: F.count_if(F.col("key").isNotNull() & condition)
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0))
         parts.append(
-            row.select(
+            keys.agg(
                 F.lit(name).alias("table_name"),
-                F.col("rows").cast("long"),
-                F.col("distinct_keys").cast("long"),
-                F.col("repeated_keys").cast("long"),
-                F.col("conflicting_keys").cast("long"),
-                (F.col("rows") - F.col("distinct_rows")).cast("long").alias("exact_copies"),
-                F.col("null_keys").cast("long"),
+                total("n").alias("rows"),
+                F.count("key").alias("distinct_keys"),
+                count(F.col("n") > 1).alias("repeated_keys"),
+                count(F.col("v") > 1).alias("conflicting_keys"),
+                (total("n") - total("d")).alias("exact_copies"),
+                total(F.when(F.col("key").isNull(), F.col("n"))).alias("null_keys"),
             )
         )
     out = parts[0]
