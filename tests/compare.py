@@ -18,6 +18,7 @@ RAW_VIEWS = (
     "order_item_edits",
     "customer_locations",
     "depots",
+    "events",
 )
 
 

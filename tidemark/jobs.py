@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans import bronze, bronze_audit, customers, delivery, differences, discovery, drift, feed_fields, gold
 from tidemark.plans import maintenance, products, quality, reconcile, refresh, reports, silver, transforms, workload
 from tidemark.sources import customer_csv, product_feed
-from tidemark.streaming import upsert
+from tidemark.streaming import upsert, visits
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "order_items_stream": upsert.order_items_stream,
     "payments_stream": upsert.payments_stream,
     "customers_stream": upsert.customers_stream,
+    "visits_stream": visits.visits_from_landing,
     # Data tests, audits and reconciliation
     "check_expression_is_true": quality.check_expression_is_true_job,
     "check_unique_combination": quality.check_unique_combination_job,

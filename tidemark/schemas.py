@@ -229,6 +229,13 @@ DIM_CUSTOMER = _struct(
     ("signup_date", T.DateType()),
 )
 
+EVENTS = _struct(
+    ("event_id", T.LongType()),
+    ("ts", T.TimestampNTZType()),
+    ("user_id", T.LongType()),
+    ("event_type", T.StringType()),
+)
+
 DIM_PRODUCT = _struct(
     ("product_key", T.StringType()),
     ("product_id", T.LongType()),

@@ -68,6 +68,11 @@ def read_log_below(lake: Lake, layer: str, log_name: str, below: int | None = No
     return rows
 
 
+def write_compacted(lake: Lake, layer: str, log_name: str, rows: DataFrame, through: int) -> None:
+    """Store `rows` as what the change log holds up to batch `through`."""
+    lake.append(rows.withColumn(THROUGH_COL, F.lit(through).cast("long")), layer, _compacted(log_name), through)
+
+
 def compact_log(
     lake: Lake, log_name: str, key: str, cursor: str | None, through: int, layer: str = STREAM_LAYER
 ) -> None:
@@ -81,7 +86,7 @@ def compact_log(
         return
     order = (silver.LANDING_ORDER if cursor else ("_generation_id", *silver.LANDING_ORDER)) + (BATCH_COL,)
     newest = latest_per_key(rows, key, cursor, *order)
-    lake.append(newest.withColumn(THROUGH_COL, F.lit(through).cast("long")), layer, _compacted(log_name), through)
+    write_compacted(lake, layer, log_name, newest, through)
 
 
 def read_maintained(lake: Lake, log_name: str) -> DataFrame | None:
