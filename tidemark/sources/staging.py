@@ -30,6 +30,15 @@ def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop(df: DataFrame) -> None:
+    """Delete the folder of one staged table, once all that was made from it is written."""
+    files = df.inputFiles()
+    for path in [p for p in _staged if files and f"/{p.rsplit('/', 1)[1]}/" in files[0]]:
+        _staged.remove(path)
+        fs, folder = _fs(df.sparkSession, path)
+        fs.delete(folder, True)
+
+
 def drop_staged(spark: SparkSession) -> None:
     """Delete the tables this process staged. DataFrames still reading them fail afterwards."""
     while _staged:
