@@ -161,7 +161,8 @@ def test_mix_stays_within_one_block_of_the_weights(spark):
     assert abs(first["a"] - 80) <= 4 and abs(first["b"] - 40) <= 4
 
 
-def test_backoff_scores_equal_brute_force(spark):
+@pytest.mark.parametrize("frequent_share", [lm_score.FREQUENT_SHARE, 1e-4, 2])
+def test_backoff_scores_equal_brute_force(spark, frequent_share):
     draw = random.Random(8)
     # The long text makes every other word rare: a few in a hundred thousand.
     texts = [prose(draw, draw.randrange(60)) for _ in range(40)] + ["rare " + WORDS[0], "rare " + WORDS[0], "common " * 200_000]
@@ -169,7 +170,7 @@ def test_backoff_scores_equal_brute_force(spark):
     single = collections.Counter(w for t in words for w in t)
     total = sum(single.values())
     pairs = collections.Counter(p for t in words for p in zip(t, t[1:]))
-    got = {r.doc_id: r.log_score for r in lm_score.backoff_scores(corpus(spark, texts)).collect()}
+    got = {r.doc_id: r.log_score for r in lm_score.backoff_scores(corpus(spark, texts), frequent_share=frequent_share).collect()}
     for i, text in enumerate(words):
         own, want = collections.Counter(zip(text, text[1:])), 0.0
         for k, w in enumerate(text):

@@ -7,27 +7,36 @@ vouches for itself: its own pairs are taken out of the counts.
 Every word and every pair counts, at any corpus size. Both are n-grams with a 64-bit hash,
 counted in one table that is partitioned by hash and joined to each document's own n-grams;
 what they add to the score is summed per document. N-grams that occur once add nothing and
-are left out of the table. It is staged, so an n-gram that most documents hold is split by
-the join.
+are left out of the table.
+
+N-grams with at least `FREQUENT_SHARE` of all words are sent to every task and scored where
+the text is read, so no frequent one gathers its documents in a task. There are at most
+2 / `FREQUENT_SHARE` of them in a corpus of any size, and they make up about half of what
+documents hold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.staging import stage
+from tidemark.sources.staging import drop, stage
 from tidemark.sources.tables import read_table
 
 BACKOFF = 0.4
 #: Words whose n-grams a task holds at once, about; one longer text is held whole.
 WORDS_AT_ONCE = 1 << 20
+#: Least share of all words at which an n-gram counts as frequent: at most 1,000,000 words and as many pairs.
+FREQUENT_SHARE = 1e-6
 _TURN = 21
+# An odd number that spreads small ones over all hashes.
+_SPREAD = 0x1E3779B97F4A7C15
 
 
 def words_of(text: str | None) -> list[str]:
@@ -72,67 +81,100 @@ def _hashed_texts(batch: pa.RecordBatch, column: int, hashes: WordHashes) -> Ite
         yield start, held
 
 
-def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(words_of(t.as_py())) for t in batch.column(1)], pa.int64())], ["id", "n_words"])
-
-
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (first, second, n) of pairs, and of single words with 0 as second."""
+    """Rows (first, second, n) of pairs, of single words with 0 as second, and of all words together with 0 as both."""
     hashes = WordHashes()
     for batch in batches:
         for _, texts in _hashed_texts(batch, 0, hashes):
             words, n_words = np.unique(np.concatenate(texts), return_counts=True)
             first, second = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
             _, at, n_pairs = np.unique(_pair_hashes(first, second), return_index=True, return_counts=True)
-            columns = (np.concatenate(x) for x in ((words, first[at]), (np.zeros_like(words), second[at]), (n_words, n_pairs)))
+            none = np.zeros(1, np.int64)
+            columns = (np.concatenate(x) for x in ((none, words, first[at]), (none, np.zeros_like(words), second[at]), ([n_words.sum()], n_words, n_pairs)))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "second", "n"])
 
 
-def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (id, gram, times): the different words and pairs of each document."""
-    hashes = WordHashes()
-    for batch in batches:
-        for start, texts in _hashed_texts(batch, 1, hashes):
-            found = [np.unique(x, return_counts=True) for t in texts for x in (t, _pair_hashes(t[:-1], t[1:]))]
-            rows = np.repeat(start + np.arange(len(found)) // 2, [len(grams) for grams, _ in found])
-            grams, times = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(grams), pa.array(times.astype(np.int32))], ["id", "gram", "times"])
-
-
-def gram_counts(docs: DataFrame, total: int, text_col: str = "text") -> DataFrame:
-    """(gram, n, par) for each word and pair that occurs more than once in the `total` words of `docs`.
+def _gains(grams: np.ndarray, times: np.ndarray, frequent: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which of `grams` are frequent, and what each of them adds to the score (0 for the others)."""
+    known, n, par = frequent
+    gains = np.zeros(len(grams))
+    if not len(known):
+        return gains > 0, gains
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    is_frequent = known[at] == grams
+    at, times = at[is_frequent], times[is_frequent]
+    others = np.where(np.isnan(par[at]), n[at], n[at] - times)
+    gains[is_frequent] = np.where(others > 0, times * (np.log(np.maximum(others, 1)) - np.nan_to_num(par[at])), 0.0)
+    return is_frequent, gains
+
+
+def _held(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (id, gram, times, n_words, part): the different words and pairs of each document that are not
+    frequent, and one row for its length and what its frequent ones add to the score. That row holds its
+    gram 0 times, so it adds nothing whatever the gram is; the grams only spread these rows."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for start, texts in _hashed_texts(batch, 1, hashes):
+                found = [np.unique(x, return_counts=True) for t in texts for x in (t, _pair_hashes(t[:-1], t[1:]))]
+                rows = np.repeat(np.arange(len(found)) // 2, [len(grams) for grams, _ in found])
+                grams, times = (np.concatenate(x) for x in zip(*found))
+                is_frequent, gains = _gains(grams, times, frequent.value)
+                parts = np.bincount(rows, weights=gains, minlength=len(texts))
+                rare, each = ~is_frequent, np.arange(len(texts))
+                unset = pa.nulls(int(rare.sum()))
+                columns = [
+                    batch.column(0).take(pa.array(start + np.concatenate([rows[rare], each]))),
+                    pa.array(np.concatenate([grams[rare], (start + each) * _SPREAD])),
+                    pa.array(np.concatenate([times[rare], np.zeros_like(each)]).astype(np.int32)),
+                    pa.concat_arrays([unset.cast(pa.int64()), pa.array([len(t) for t in texts], pa.int64())]),
+                    pa.concat_arrays([unset.cast(pa.float64()), pa.array(parts, pa.float64())]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "gram", "times", "n_words", "part"])
+
+    return held
+
+
+def gram_counts(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, int]:
+    """(gram, n, par) for each word and pair that occurs more than once in `docs`, and the number of all words.
 
     `par` is the logarithm of the count at which a pair scores no more than backing off; NULL for words.
     """
     counted = docs.select(text_col).mapInArrow(_counts, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    counted = stage(counted.where("n > 1"))
-    words = counted.where("second = 0").select(F.col("first").alias("gram"), "n", F.lit(None).cast("double").alias("par"))
+    counted = stage(counted.where("n > 1 or first = 0 and second = 0"))
+    total = counted.where("first = 0 and second = 0").agg(F.sum("n")).first()[0] or 0
+    words = counted.where("first != 0 and second = 0").select(F.col("first").alias("gram"), "n", F.lit(None).cast("double").alias("par"))
     log_count = lambda side: words.select(F.col("gram").alias(side), F.log("n").alias(f"log_{side}"))
     pairs = counted.where("second != 0").join(log_count("first"), "first").join(log_count("second"), "second")
     par = F.col("log_first") + F.col("log_second") + float(np.log(BACKOFF / max(total, 1)))
-    return stage(words.unionByName(pairs.select(_pair_hash("first", "second").alias("gram"), "n", par.alias("par"))))
+    grams = stage(words.unionByName(pairs.select(_pair_hash("first", "second").alias("gram"), "n", par.alias("par"))))
+    drop(counted)
+    return grams, total
 
 
-def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """(id, n_words, log_score, perplexity) for each id of `docs`.
 
     `log_score` is the sum of the natural logarithms of the words' scores; `perplexity` is
     exp(-log_score / n_words), NULL without words. NULL and empty texts have no words and a
-    score of 0. Rows that repeat an id are scored together.
+    score of 0. Rows that repeat an id are scored together. `frequent_share` changes where an
+    n-gram is scored, not how.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), text_col)
-    lengths = stage(texts.mapInArrow(_lengths, f"id {kind}, n_words bigint"))
-    total = lengths.agg(F.sum("n_words")).first()[0] or 0
-
-    seen = texts.mapInArrow(_held, f"id {kind}, gram bigint, times int").join(gram_counts(docs, total, text_col), "gram").where("par is null or n > times")
-    gain = F.when(F.col("par").isNull(), F.log("n")).otherwise(F.log(F.col("n") - F.col("times")) - F.col("par"))
-    gains = seen.select("id", F.lit(0).cast("bigint").alias("n_words"), (F.col("times") * gain).alias("part"))
+    grams, total = gram_counts(docs, text_col)
+    is_frequent = F.col("n") >= frequent_share * total
+    frequent = grams.where(is_frequent).toArrow().sort_by("gram")
+    frequent = docs.sparkSession.sparkContext.broadcast(tuple(frequent.column(name).to_numpy() for name in ("gram", "n", "par")))
+
+    held = texts.mapInArrow(_held(frequent), f"id {kind}, gram bigint, times int, n_words bigint, part double")
+    seen = held.join(grams.where(~is_frequent), "gram", "left").where("n_words is not null or par is null and n is not null or n > times")
+    gain = F.when(F.col("par").isNull(), F.log("n")).when(F.col("n") > F.col("times"), F.log(F.col("n") - F.col("times")) - F.col("par"))
     # The score if every word occurred once and backed off; the first word of a text has nothing to back off from.
     alone = F.greatest(F.col("n_words") - 1, F.lit(0)) * float(np.log(BACKOFF)) - F.col("n_words") * float(np.log(max(total, 1)))
-    parts = gains.unionByName(lengths.select("id", "n_words", alone.alias("part")))
-    scores = parts.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("part").alias("log_score"))
+    part = F.coalesce(F.col("part") + alone, F.col("times") * gain)
+    scores = seen.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum(part).alias("log_score"))
     perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words")))
     return scores.select(F.col("id").alias(id_col), "n_words", "log_score", perplexity.alias("perplexity"))
 
