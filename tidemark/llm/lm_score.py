@@ -31,7 +31,9 @@ from tidemark.sources.tables import read_table
 
 BACKOFF = 0.4
 #: Words whose n-grams a task holds at once, about; one longer text is held whole.
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 19
+#: Different words whose hashes a task remembers.
+WORDS_KNOWN = 1 << 18
 #: Least share of all words at which an n-gram counts as frequent: at most 1,000,000 words and as many pairs.
 FREQUENT_SHARE = 1e-6
 _TURN = 21
@@ -52,7 +54,7 @@ class WordHashes(dict):
         return value
 
     def of(self, text: str | None) -> np.ndarray:
-        if len(self) > WORDS_AT_ONCE:
+        if len(self) > WORDS_KNOWN:
             self.clear()
         words = words_of(text)
         return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
@@ -89,6 +91,9 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, n_words = np.unique(np.concatenate(texts), return_counts=True)
             first, second = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
             _, at, n_pairs = np.unique(_pair_hashes(first, second), return_index=True, return_counts=True)
+            # Pairs with the same first word lie together, so the shuffle files compress better.
+            order = np.argsort(first[at])
+            at, n_pairs = at[order], n_pairs[order]
             none = np.zeros(1, np.int64)
             columns = (np.concatenate(x) for x in ((none, words, first[at]), (none, np.zeros_like(words), second[at]), ([n_words.sum()], n_words, n_pairs)))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "second", "n"])
