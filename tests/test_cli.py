@@ -1,5 +1,6 @@
 """The command line runs a job and writes its result."""
 
+import os
 import tempfile
 
 from tidemark.__main__ import main
@@ -28,3 +29,10 @@ def test_a_failed_stage_gives_an_exit_code_and_reports_find_the_tables(spark, sf
 def test_explain_prints_the_plan(spark, sf001, capsys):
     assert main(["explain", "total_sales", "--source", sf001]) == 0
     assert "Physical Plan" in capsys.readouterr().out
+
+
+def test_a_run_leaves_no_intermediate_tables(spark, sf001, scratch):
+    out = tempfile.mkdtemp(prefix="cli-") + "/groups"
+    assert main(["run", "customer_identity_groups", "--source", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert os.listdir(f"{scratch}/checkpoints/staged") == []

@@ -1,11 +1,12 @@
 """Connected components and staged tables."""
 
+import os
 import random
 
 import pytest
 
 from tidemark.operators.components import connected_components
-from tidemark.sources.staging import drop_staged, stage
+from tidemark.sources.staging import drop, drop_staged, stage
 
 
 def expected(links):
@@ -42,3 +43,10 @@ def test_staged_tables_hold_their_rows_until_dropped(spark):
     drop_staged(spark)
     with pytest.raises(Exception, match="FILE_NOT_EXIST|FileNotFound|does not exist"):
         staged.collect()
+
+
+def test_one_staged_table_is_dropped_alone(spark):
+    first, second = stage(spark.range(5)), stage(spark.range(7))
+    folder = os.path.dirname(first.inputFiles()[0].removeprefix("file://"))
+    drop(first)
+    assert not os.path.exists(folder) and second.count() == 7

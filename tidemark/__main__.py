@@ -7,8 +7,8 @@
 
 `--out` writes the job's result as Parquet (a new folder); without it the
 result is shown. `explain` prints the formatted physical plan (jobs that
-write still write their tables first). Spark settings come from
-spark-submit or the environment.
+write still write their tables first). Intermediate tables of the run are
+deleted at its end. Spark settings come from spark-submit or the environment.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import sys
 
 from tidemark.jobs import JOBS
 from tidemark.session import build_session
+from tidemark.sources.staging import drop_staged
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -42,16 +43,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     conf = {"spark.tidemark.lake.dir": args.lake} if args.lake else {}
     spark = build_session(args.master or "local[*]", f"tidemark-{args.job}", **conf)
-    result = JOBS[args.job](spark, args.source)
-    if args.command == "explain":
-        result.explain("formatted")
-        return 0
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
-    else:
-        result.show(50, truncate=False)
-    # A summary of stages tells a scheduler that one of them failed.
-    return int({"stage", "status"} <= set(result.columns) and bool(result.where("status = 'failed'").count()))
+    try:
+        result = JOBS[args.job](spark, args.source)
+        if args.command == "explain":
+            result.explain("formatted")
+            return 0
+        if args.out:
+            result.write.mode("errorifexists").parquet(args.out)
+        else:
+            result.show(50, truncate=False)
+        # A summary of stages tells a scheduler that one of them failed.
+        return int({"stage", "status"} <= set(result.columns) and bool(result.where("status = 'failed'").count()))
+    finally:
+        drop_staged(spark)
 
 
 if __name__ == "__main__":
