@@ -62,3 +62,18 @@ def test_references_equal_plain_python(spark, dataset):
                 want.add((name, column, other, len(held), orphans, round(len(ids & set(held)) / len(ids), 12)))
     found = {(*tuple(r)[:5], round(r["used_share"], 12)) for r in discovery.discover_references_job(spark, f"{DATA_DIR}/{dataset}").collect()}
     assert found == want and ("raw_payments", "order_id", "raw_orders") in {r[:3] for r in want}
+
+
+def test_only_sets_that_may_be_keys_are_counted_over_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "SAMPLE_ROWS", 100)
+    shared, counted = discovery._shared, []
+
+    def watched(rows, sets, one_in=1):
+        if one_in == 1 and rows.count() == 6000:
+            counted.extend(sets)
+        return shared(rows, sets, *[one_in][: one_in > 1])
+
+    monkeypatch.setattr(discovery, "_shared", watched)
+    # Only 300 pairs of rows agree in b, too few for a small sample to hold both rows of one.
+    df = spark.range(6000).selectExpr("id AS a", "if(id < 600, id div 2, id) AS b", "id % 7 AS c")
+    assert discovery.smallest_keys(df) == counted == [("a",), ("b", "c")]

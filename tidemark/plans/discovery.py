@@ -62,40 +62,46 @@ def discover_references(tables: dict[str, DataFrame], excluded: Collection[str]
 
 #: Rows of the sample that rules out most sets of columns before the whole table is read.
 SAMPLE_ROWS = 20_000
+#: One in so many values of a set of columns is counted before all of them are.
+VALUE_SHARE = 50
 
 
-def _shared(rows: DataFrame, sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
-    """Those of `sets` in which two rows agree."""
+def _shared(rows: DataFrame, sets: list[tuple[str, ...]], one_in: int = 1) -> set[tuple[str, ...]]:
+    """Those of `sets` in which two rows agree, looking at one in `one_in` of the values that a set has."""
     if not sets:
         return set()
 
     keys = rows.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), content_digest(*s).alias("digest")) for i, s in enumerate(sets)])))
-    repeated = keys.groupBy("i", "digest").agg(F.count("*").alias("n")).where("n > 1").select("i").distinct()
+    keys = keys.select("i", "digest.*").where(F.pmod("a", F.lit(one_in)) == 0)
+    repeated = keys.groupBy("i", "a", "b").agg(F.count("*").alias("n")).where("n > 1").select("i").distinct()
     return {sets[r["i"]] for r in repeated.collect()}
 
 
 def smallest_keys(rows: DataFrame) -> list[tuple[str, ...]]:
     """All smallest sets of columns that tell any two different rows apart; none for fewer than two different rows.
 
-    Sets are tried by size, and a set that holds a known key is passed over. Two rows of a
-    sample that agree rule a set out for the whole table, so only the few sets that stand the
-    sample are counted over all rows. NULL is a value like any other.
+    Sets are tried by size, and a set that holds a known key is passed over. Two rows that agree
+    rule a set out, so those of a sample are compared first. Rows that agree seldom both get into
+    a sample of a large table. So the sets that stand it are then tried on a share of their own
+    values, with all rows that have them, and only the few that stand this too are counted over
+    all rows. NULL is a value like any other.
     """
     distinct = stage(rows.distinct())
     total = distinct.count()
     if total < 2:
         return []
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(total // SAMPLE_ROWS + 1)) == 0
-    sample = distinct.where(part).cache()
+    parts = total // SAMPLE_ROWS + 1
+    sample = distinct.where(F.pmod(F.xxhash64(*rows.columns), F.lit(parts)) == 0).cache()
     keys: list[tuple[str, ...]] = []
     for size in range(1, len(rows.columns) + 1):
-        sets = [s for s in combinations(rows.columns, size) if not any(set(k) <= set(s) for k in keys)]
-        if not sets:
+        standing = [s for s in combinations(rows.columns, size) if not any(set(k) <= set(s) for k in keys)]
+        if not standing:
             break
-        ruled_out = _shared(sample, sets)
-        standing = [s for s in sets if s not in ruled_out]
-        shared = _shared(distinct, standing)
-        keys += [s for s in standing if s not in shared]
+        # A table of one part is its own sample.
+        for tried, one_in in ((sample, 1), (distinct, min(parts, VALUE_SHARE)), (distinct, 1))[: 3 if parts > 1 else 1]:
+            shared = _shared(tried, standing, one_in)
+            standing = [s for s in standing if s not in shared]
+        keys += standing
     sample.unpersist()
     return keys
 
