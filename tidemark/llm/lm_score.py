@@ -5,9 +5,10 @@ word; any other word scores `BACKOFF` times its own share of the corpus. A docum
 vouches for itself: its own pairs are taken out of the counts.
 
 Every word and every pair counts, at any corpus size. Both are n-grams with a 64-bit hash,
-counted in one table that is partitioned by hash and joined to each document's own n-grams;
-what they add to the score is summed per document. N-grams that occur once add nothing and
-are left out of the table.
+counted in one table. That table and the documents' own n-grams are dealt into buckets by hash,
+whose number grows with the corpus, and meet there; what they add to the score is summed per
+document. N-grams that occur once add nothing and are left out of the table. The n-grams of many
+documents travel as one row per bucket, which takes less room than a row for each.
 
 N-grams with at least `FREQUENT_SHARE` of all words are sent to every task and scored where
 the text is read, so no frequent one gathers its documents in a task. There are at most
@@ -21,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +38,10 @@ WORDS_AT_ONCE = 1 << 19
 WORDS_KNOWN = 1 << 18
 #: Least share of all words at which an n-gram counts as frequent: at most 1,000,000 words and as many pairs.
 FREQUENT_SHARE = 1e-6
+#: Words of the corpus for each bucket of n-grams, and the least number of buckets.
+WORDS_A_BUCKET = 1 << 21
+LEAST_BUCKETS = 64
 _TURN = 21
-# An odd number that spreads small ones over all hashes.
-_SPREAD = 0x1E3779B97F4A7C15
 
 
 def words_of(text: str | None) -> list[str]:
@@ -99,24 +102,28 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "second", "n"])
 
 
-def _gains(grams: np.ndarray, times: np.ndarray, frequent: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Which of `grams` are frequent, and what each of them adds to the score (0 for the others)."""
-    known, n, par = frequent
+def _gains(grams: np.ndarray, times: np.ndarray, counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which of `grams` are in `counts` (gram in rising order, n, par), and what each of them adds to the score (0 for the others)."""
+    known, n, par = counts
     gains = np.zeros(len(grams))
     if not len(known):
         return gains > 0, gains
     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    is_frequent = known[at] == grams
-    at, times = at[is_frequent], times[is_frequent]
+    is_known = known[at] == grams
+    at, times = at[is_known], times[is_known]
     others = np.where(np.isnan(par[at]), n[at], n[at] - times)
-    gains[is_frequent] = np.where(others > 0, times * (np.log(np.maximum(others, 1)) - np.nan_to_num(par[at])), 0.0)
-    return is_frequent, gains
+    gains[is_known] = np.where(others > 0, times * (np.log(np.maximum(others, 1)) - np.nan_to_num(par[at])), 0.0)
+    return is_known, gains
 
 
-def _held(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (id, gram, times, n_words, part): the different words and pairs of each document that are not
-    frequent, and one row for its length and what its frequent ones add to the score. That row holds its
-    gram 0 times, so it adds nothing whatever the gram is; the grams only spread these rows."""
+def _lists(ends: np.ndarray, *columns: pa.Array) -> list[pa.Array]:
+    return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), c) for c in columns]
+
+
+def _held(frequent: Broadcast, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row per bucket for each run of texts: `holders`, `grams` and `times` list the different words and pairs
+    of each document that fall into the bucket and are not frequent. `ids`, `n_words` and `parts` list a share of
+    the documents, with their lengths and what their frequent n-grams add to the score."""
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -127,20 +134,36 @@ def _held(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 grams, times = (np.concatenate(x) for x in zip(*found))
                 is_frequent, gains = _gains(grams, times, frequent.value)
                 parts = np.bincount(rows, weights=gains, minlength=len(texts))
-                rare, each = ~is_frequent, np.arange(len(texts))
-                unset = pa.nulls(int(rare.sum()))
+                rare = np.flatnonzero(~is_frequent)
+                bucket = (grams[rare] % buckets).astype(np.min_scalar_type(buckets))
+                rare = rare[np.argsort(bucket, kind="stable")]
+                ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+                holders = batch.column(0).take(pa.array(start + rows[rare]))
                 columns = [
-                    batch.column(0).take(pa.array(start + np.concatenate([rows[rare], each]))),
-                    pa.array(np.concatenate([grams[rare], (start + each) * _SPREAD])),
-                    pa.array(np.concatenate([times[rare], np.zeros_like(each)]).astype(np.int32)),
-                    pa.concat_arrays([unset.cast(pa.int64()), pa.array([len(t) for t in texts], pa.int64())]),
-                    pa.concat_arrays([unset.cast(pa.float64()), pa.array(parts, pa.float64())]),
+                    pa.array(np.arange(buckets, dtype=np.int32)),
+                    *_lists(ends, holders, pa.array(grams[rare]), pa.array(times[rare].astype(np.int32))),
+                    *_lists(
+                        np.arange(buckets + 1) * len(texts) // buckets,
+                        batch.column(0).slice(start, len(texts)),
+                        pa.array([len(t) for t in texts], pa.int64()),
+                        pa.array(parts, pa.float64()),
+                    ),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "gram", "times", "n_words", "part"])
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "holders", "grams", "times", "ids", "n_words", "parts"])
 
     return held
 
 
+def _bucket_scores(held: pa.Table, counts: pa.Table) -> pa.Table:
+    """Rows (id, n_words, part) of one bucket: its share of the documents, and what each n-gram adds to its holder's score."""
+    holders, grams, times, ids, n_words, parts = (pc.list_flatten(held[c]) for c in ("holders", "grams", "times", "ids", "n_words", "parts"))
+    counts = counts.sort_by("gram")
+    _, gains = _gains(grams.to_numpy(), times.to_numpy(), tuple(counts[c].to_numpy() for c in ("gram", "n", "par")))
+    adds = gains != 0
+    added = pa.table({"id": holders.filter(pa.array(adds)), "n_words": pa.nulls(int(adds.sum()), pa.int64()), "part": gains[adds]})
+    return pa.concat_tables([pa.table({"id": ids, "n_words": n_words, "part": parts}), added])
+
+
 def gram_counts(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, int]:
     """(gram, n, par) for each word and pair that occurs more than once in `docs`, and the number of all words.
 
@@ -173,13 +196,17 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     frequent = grams.where(is_frequent).toArrow().sort_by("gram")
     frequent = docs.sparkSession.sparkContext.broadcast(tuple(frequent.column(name).to_numpy() for name in ("gram", "n", "par")))
 
-    held = texts.mapInArrow(_held(frequent), f"id {kind}, gram bigint, times int, n_words bigint, part double")
-    seen = held.join(grams.where(~is_frequent), "gram", "left").where("n_words is not null or par is null and n is not null or n > times")
-    gain = F.when(F.col("par").isNull(), F.log("n")).when(F.col("n") > F.col("times"), F.log(F.col("n") - F.col("times")) - F.col("par"))
+    buckets = max(LEAST_BUCKETS, total // WORDS_A_BUCKET)
+    held = texts.mapInArrow(
+        _held(frequent, buckets),
+        f"bucket int, holders array<{kind}>, grams array<bigint>, times array<int>, ids array<{kind}>, n_words array<bigint>, parts array<double>",
+    )
+    rare = grams.where(~is_frequent).withColumn("bucket", F.pmod("gram", F.lit(buckets)).cast("int"))
+    parts = held.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInArrow(_bucket_scores, f"id {kind}, n_words bigint, part double")
+    sums = parts.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("part").alias("part"), F.count_if(F.col("n_words") > 0).alias("texts"))
     # The score if every word occurred once and backed off; the first word of a text has nothing to back off from.
-    alone = F.greatest(F.col("n_words") - 1, F.lit(0)) * float(np.log(BACKOFF)) - F.col("n_words") * float(np.log(max(total, 1)))
-    part = F.coalesce(F.col("part") + alone, F.col("times") * gain)
-    scores = seen.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum(part).alias("log_score"))
+    alone = (F.col("n_words") - F.col("texts")) * float(np.log(BACKOFF)) - F.col("n_words") * float(np.log(max(total, 1)))
+    scores = sums.select("id", "n_words", (F.col("part") + alone).alias("log_score"))
     perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words")))
     return scores.select(F.col("id").alias(id_col), "n_words", "log_score", perplexity.alias("perplexity"))
 
