@@ -5,10 +5,10 @@ word; any other word scores `BACKOFF` times its own share of the corpus. A docum
 vouches for itself: its own pairs are taken out of the counts.
 
 Every word and every pair counts, at any corpus size. Both are n-grams with a 64-bit hash,
-counted in one table. That table and the documents' own n-grams are dealt into buckets by hash,
-whose number grows with the corpus, and meet there; what they add to the score is summed per
-document. N-grams that occur once add nothing and are left out of the table. The n-grams of many
-documents travel as one row per bucket, which takes less room than a row for each.
+dealt into buckets by hash, whose number grows with the corpus. They are counted there, and there
+the counts meet each document's own n-grams; what they add to the score is summed per document.
+N-grams that occur once add nothing and are left out of the counts. The n-grams of many documents
+travel as one row per bucket, which takes less room and time than a row for each.
 
 N-grams with at least `FREQUENT_SHARE` of all words are sent to every task and scored where
 the text is read, so no frequent one gathers its documents in a task. There are at most
@@ -38,9 +38,9 @@ WORDS_AT_ONCE = 1 << 19
 WORDS_KNOWN = 1 << 18
 #: Least share of all words at which an n-gram counts as frequent: at most 1,000,000 words and as many pairs.
 FREQUENT_SHARE = 1e-6
-#: Words of the corpus for each bucket of n-grams, and the least number of buckets.
-WORDS_A_BUCKET = 1 << 21
-LEAST_BUCKETS = 64
+#: Bytes of text for each bucket of n-grams, and the least number of buckets.
+BYTES_A_BUCKET = 1 << 23
+LEAST_BUCKETS = 16
 _TURN = 21
 
 
@@ -86,20 +86,48 @@ def _hashed_texts(batch: pa.RecordBatch, column: int, hashes: WordHashes) -> Ite
         yield start, held
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (first, second, n) of pairs, of single words with 0 as second, and of all words together with 0 as both."""
-    hashes = WordHashes()
-    for batch in batches:
-        for _, texts in _hashed_texts(batch, 0, hashes):
-            words, n_words = np.unique(np.concatenate(texts), return_counts=True)
-            first, second = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
-            _, at, n_pairs = np.unique(_pair_hashes(first, second), return_index=True, return_counts=True)
-            # Pairs with the same first word lie together, so the shuffle files compress better.
-            order = np.argsort(first[at])
-            at, n_pairs = at[order], n_pairs[order]
-            none = np.zeros(1, np.int64)
-            columns = (np.concatenate(x) for x in ((none, words, first[at]), (none, np.zeros_like(words), second[at]), ([n_words.sum()], n_words, n_pairs)))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "second", "n"])
+def _dealt(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts `grams` bucket by bucket, and where each bucket ends in it, after a 0."""
+    bucket = (grams % buckets).astype(np.min_scalar_type(buckets))
+    return np.argsort(bucket, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+
+
+def _bucket_rows(buckets: int, **columns: tuple[np.ndarray, pa.Array]) -> pa.RecordBatch:
+    """One row per bucket, with a list of each column's values; a column is given by its lists' ends and its values."""
+    lists = {name: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values) for name, (ends, values) in columns.items()}
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(np.arange(buckets, dtype=np.int32)), **lists})
+
+
+def _counts(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lists (first, second, n) per bucket of pairs, of single words with 0 as second, and of all words together with 0 as both."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for _, texts in _hashed_texts(batch, 0, hashes):
+                words, n_words = np.unique(np.concatenate(texts), return_counts=True)
+                first, second = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
+                pairs, at, n_pairs = np.unique(_pair_hashes(first, second), return_index=True, return_counts=True)
+                # Pairs with the same first word lie together, so the shuffle files compress better.
+                order = np.argsort(first[at])
+                pairs, at, n_pairs = pairs[order], at[order], n_pairs[order]
+                none = np.zeros(1, np.int64)
+                order, ends = _dealt(np.concatenate([none, words, pairs]), buckets)
+                columns = (np.concatenate(x)[order] for x in ((none, words, first[at]), (none, np.zeros_like(words), second[at]), ([n_words.sum()], n_words, n_pairs)))
+                yield _bucket_rows(buckets, **{name: (ends, pa.array(c, pa.int64())) for name, c in zip(("first", "second", "n"), columns)})
+
+    return counts
+
+
+def _bucket_counts(rows: pa.Table) -> pa.Table:
+    """(first, second, n) of the words and pairs of one bucket that occur more than once, and of all words together."""
+    first, second, n = (pc.list_flatten(rows[c]).to_numpy() for c in ("first", "second", "n"))
+    grams = _pair_hashes(first, second)
+    order = np.argsort(grams)
+    starts = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]))
+    at, n = order[starts], np.add.reduceat(n[order], starts) if len(starts) else n
+    kept = (n > 1) | (first[at] == 0) & (second[at] == 0)
+    return pa.table({"first": first[at][kept], "second": second[at][kept], "n": n[kept]})
 
 
 def _gains(grams: np.ndarray, times: np.ndarray, counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +144,6 @@ def _gains(grams: np.ndarray, times: np.ndarray, counts: tuple[np.ndarray, np.nd
     return is_known, gains
 
 
-def _lists(ends: np.ndarray, *columns: pa.Array) -> list[pa.Array]:
-    return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), c) for c in columns]
-
-
 def _held(frequent: Broadcast, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A row per bucket for each run of texts: `holders`, `grams` and `times` list the different words and pairs
     of each document that fall into the bucket and are not frequent. `ids`, `n_words` and `parts` list a share of
@@ -135,21 +159,18 @@ def _held(frequent: Broadcast, buckets: int) -> Callable[[Iterator[pa.RecordBatc
                 is_frequent, gains = _gains(grams, times, frequent.value)
                 parts = np.bincount(rows, weights=gains, minlength=len(texts))
                 rare = np.flatnonzero(~is_frequent)
-                bucket = (grams[rare] % buckets).astype(np.min_scalar_type(buckets))
-                rare = rare[np.argsort(bucket, kind="stable")]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-                holders = batch.column(0).take(pa.array(start + rows[rare]))
-                columns = [
-                    pa.array(np.arange(buckets, dtype=np.int32)),
-                    *_lists(ends, holders, pa.array(grams[rare]), pa.array(times[rare].astype(np.int32))),
-                    *_lists(
-                        np.arange(buckets + 1) * len(texts) // buckets,
-                        batch.column(0).slice(start, len(texts)),
-                        pa.array([len(t) for t in texts], pa.int64()),
-                        pa.array(parts, pa.float64()),
-                    ),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "holders", "grams", "times", "ids", "n_words", "parts"])
+                order, ends = _dealt(grams[rare], buckets)
+                rare = rare[order]
+                shares = np.arange(buckets + 1) * len(texts) // buckets
+                yield _bucket_rows(
+                    buckets,
+                    holders=(ends, batch.column(0).take(pa.array(start + rows[rare]))),
+                    grams=(ends, pa.array(grams[rare])),
+                    times=(ends, pa.array(times[rare].astype(np.int32))),
+                    ids=(shares, batch.column(0).slice(start, len(texts))),
+                    n_words=(shares, pa.array([len(t) for t in texts], pa.int64())),
+                    parts=(shares, pa.array(parts, pa.float64())),
+                )
 
     return held
 
@@ -164,13 +185,17 @@ def _bucket_scores(held: pa.Table, counts: pa.Table) -> pa.Table:
     return pa.concat_tables([pa.table({"id": ids, "n_words": n_words, "part": parts}), added])
 
 
-def gram_counts(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, int]:
+def _buckets(docs: DataFrame, text_col: str) -> int:
+    return max(LEAST_BUCKETS, (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BYTES_A_BUCKET)
+
+
+def gram_counts(docs: DataFrame, buckets: int, text_col: str = "text") -> tuple[DataFrame, int]:
     """(gram, n, par) for each word and pair that occurs more than once in `docs`, and the number of all words.
 
     `par` is the logarithm of the count at which a pair scores no more than backing off; NULL for words.
     """
-    counted = docs.select(text_col).mapInArrow(_counts, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    counted = stage(counted.where("n > 1 or first = 0 and second = 0"))
+    runs = docs.select(text_col).mapInArrow(_counts(buckets), "bucket int, first array<bigint>, second array<bigint>, n array<bigint>")
+    counted = stage(runs.groupBy("bucket").applyInArrow(_bucket_counts, "first bigint, second bigint, n bigint"))
     total = counted.where("first = 0 and second = 0").agg(F.sum("n")).first()[0] or 0
     words = counted.where("first != 0 and second = 0").select(F.col("first").alias("gram"), "n", F.lit(None).cast("double").alias("par"))
     log_count = lambda side: words.select(F.col("gram").alias(side), F.log("n").alias(f"log_{side}"))
@@ -191,12 +216,12 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), text_col)
-    grams, total = gram_counts(docs, text_col)
+    buckets = _buckets(docs, text_col)
+    grams, total = gram_counts(docs, buckets, text_col)
     is_frequent = F.col("n") >= frequent_share * total
     frequent = grams.where(is_frequent).toArrow().sort_by("gram")
     frequent = docs.sparkSession.sparkContext.broadcast(tuple(frequent.column(name).to_numpy() for name in ("gram", "n", "par")))
 
-    buckets = max(LEAST_BUCKETS, total // WORDS_A_BUCKET)
     held = texts.mapInArrow(
         _held(frequent, buckets),
         f"bucket int, holders array<{kind}>, grams array<bigint>, times array<int>, ids array<{kind}>, n_words array<bigint>, parts array<double>",
