@@ -8,6 +8,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import decontaminate, html_text, language_id, line_dedup, lm_score, mixing, personal_data, simhash, toxicity, vector_search
@@ -179,6 +180,17 @@ def test_backoff_scores_equal_brute_force(spark, frequent_share):
         assert got[i] == pytest.approx(want)
 
 
+def test_ngrams_of_many_texts_travel_as_one_row_per_bucket():
+    draw = random.Random(9)
+    texts = [prose(draw, 200) for _ in range(50)] + [None, ""]
+    (rows,) = lm_score._counts(8)(iter([pa.RecordBatch.from_pydict({"text": texts})]))
+    assert rows.num_rows == 8
+    counted = {(a, b): n for r in rows.to_pylist() for a, b, n in zip(r["first"], r["second"], r["n"])}
+    words = [(t or "").lower().split() for t in texts]
+    different = {w for t in words for w in t} | {p for t in words for p in zip(t, t[1:])}
+    assert len(counted) == len(different) + 1 and counted[0, 0] == sum(map(len, words))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=40)]) for i in range(300)] + [(300 + i, [1.0] * 40) for i in range(30)]
